@@ -11,6 +11,7 @@ from cardsieve.functions.sqltext import literal
 
 # Field contents that stand for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+TYPE_WITHOUT_VALUES = "double"
 
 # Possessive quantifiers keep matching linear and off the JVM stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -45,8 +46,8 @@ def typed(field: str, data_type: str) -> str:
     raise ValueError(f"a CSV column is bigint, double or string, not {data_type}")
 
 
-def inferred_type(field: str, counted: str = "true") -> str:
-    """Aggregate: the narrowest type that holds the field in all ``counted`` rows.
+def inferred_type(field: str) -> str:
+    """Aggregate: the narrowest type that holds the field in all rows.
 
     An integer column with gaps is ``double``, as is a column without values, so that a median can fill it.
     """
@@ -56,4 +57,4 @@ def inferred_type(field: str, counted: str = "true") -> str:
         WHEN {typed(field, "double")} IS NOT NULL THEN 1
         ELSE 2
     END"""
-    return f"array('bigint', 'double', 'string')[coalesce(max({width}) FILTER (WHERE {counted}), 1)]"
+    return f"array('bigint', 'double', 'string')[max({width})]"

@@ -11,6 +11,8 @@ from cardsieve.sources.schemas import LABEL
 # Score column of each detector: isolation forest, autoencoder, Gaussian mixture.
 DETECTOR_SCORES = {"iso": "iso_score", "ae": "ae_score", "gmm": "gmm_score"}
 SCORE_COLUMNS = tuple(DETECTOR_SCORES.values())
+ENSEMBLE_SCORE = "ensemble_score"
+WEIGHT_COLUMNS = tuple(f"w_{detector}" for detector in DETECTOR_SCORES)
 
 HAS_SCORES = " AND ".join(map(is_finite, SCORE_COLUMNS))
 HAS_LABEL = f"{LABEL} IN (0, 1)"
@@ -39,4 +41,4 @@ class Weights(NamedTuple):
 
     def columns(self) -> list[str]:
         """The weights as the constant columns ``w_iso``, ``w_ae`` and ``w_gmm``."""
-        return [f"{literal(float(weight))} AS w_{detector}" for detector, weight in self._asdict().items()]
+        return [f"{literal(float(weight))} AS {name}" for name, weight in zip(WEIGHT_COLUMNS, self)]

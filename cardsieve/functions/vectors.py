@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -9,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TILE_ROWS = 384
-
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long Arrow lists as the rows of a matrix."""
@@ -40,12 +39,11 @@ def matrix_udf(function: Callable, return_type: str) -> Callable[[Column | str],
     return F.arrow_udf(on_batch, return_type)
 
 
-def stable_product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``rows @ weights``, with the same bits for a row whatever batch it is in.
+def by_tiles(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, tile_rows: int = 384) -> np.ndarray:
+    """Apply a row-wise function in tiles of one size, so that a row gives the same bits whatever batch it is in.
 
-    BLAS picks its kernel, and so its rounding, by the shape of the matrices. Tiles of one size pin that choice.
+    BLAS picks its kernel, and so its rounding, by the shape of the matrices. A tile also fits the processor's cache.
     """
-    padded = np.zeros((-(-len(rows) // _TILE_ROWS) * _TILE_ROWS, weights.shape[0]))
+    padded = np.zeros((max(1, math.ceil(len(rows) / tile_rows)) * tile_rows, rows.shape[1]), rows.dtype)
     padded[: len(rows)] = rows
-    tiles = padded.reshape(-1, _TILE_ROWS, weights.shape[0]) @ np.ascontiguousarray(weights)
-    return tiles.reshape(-1, weights.shape[1])[: len(rows)]
+    return np.concatenate([function(tile) for tile in padded.reshape(-1, tile_rows, rows.shape[1])])[: len(rows)]

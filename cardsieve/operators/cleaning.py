@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from cardsieve.functions.sqltext import literal, literal_array, quoted
 from cardsieve.operators.quantiles import exact_medians
 from cardsieve.operators.reshape import (
     Table,
+    column_groups,
     column_name,
     floating_columns,
     melt,
@@ -20,6 +22,7 @@ from cardsieve.operators.reshape import (
     text_columns,
     with_expressions,
 )
+from cardsieve.session import concurrently
 from cardsieve.sources.model_store import load_part, save_part
 
 # The level that stands for null text.
@@ -49,6 +52,11 @@ def narrow_integers(rows: DataFrame) -> DataFrame:
     return with_expressions(rows, {name: f"int({quoted(name)})" for name, fit in zip(wide, fits) if fit})
 
 
+def widen_integers(rows: DataFrame) -> DataFrame:
+    """Undo ``narrow_integers``, for results whose schema must not depend on the data."""
+    return with_expressions(rows, {name: f"bigint({quoted(name)})" for name, kind in rows.dtypes if kind == "int"})
+
+
 def narrowing_report(rows: DataFrame) -> DataFrame:
     """For each 64-bit column: the type that narrowing gives it, its finite range and how many values would change."""
     types = {name: kind for name, kind in rows.dtypes if kind in ("bigint", "double")}
@@ -78,6 +86,13 @@ def fill_text(rows: DataFrame, level: str = MISSING_LEVEL) -> DataFrame:
     return with_expressions(rows, {name: filled_text(quoted(name), level) for name in text_columns(rows)})
 
 
+def _as_type(value: float, data_type: str) -> float:
+    """The nearest number that a column of this type can hold."""
+    if data_type == "float":
+        return float(np.float32(value))
+    return float(round(value)) if data_type.endswith("int") else value
+
+
 @dataclass(frozen=True)
 class MedianImputer:
     """Replaces null, NaN and infinite numbers by the median that their column had when it was fitted."""
@@ -87,8 +102,10 @@ class MedianImputer:
     @classmethod
     def fit(cls, table: Table, columns: Sequence[str] | None = None, if_empty: float | None = 0.0) -> MedianImputer:
         """Fit the given or all numeric columns. One without a finite value is filled with ``if_empty``."""
+        types = {name: kind for group in column_groups(table) for name, kind in group.dtypes}
         medians = exact_medians(table, numeric_columns(table) if columns is None else columns)
-        return cls({name: median.value if median.n_values else if_empty for name, median in medians.items()})
+        found = {name: _as_type(median.value, types[name]) for name, median in medians.items() if median.n_values}
+        return cls(dict.fromkeys(medians, if_empty) | found)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill those of the fitted columns that ``rows`` has. Every column keeps its type."""
@@ -100,10 +117,21 @@ class MedianImputer:
         return with_expressions(rows, filled)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        columns = {"column_name": list(self.fills), "fill_value": list(self.fills.values())}
-        save_part(spark, model_dir, "model_median", columns)
+        save_part(spark, model_dir, "model_median", self.fills.items())
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> MedianImputer:
         table = load_part(spark, model_dir, "model_median").to_pydict()
         return cls(dict(zip(table["column_name"], table["fill_value"])))
+
+
+def clean(rows: DataFrame) -> tuple[DataFrame, MedianImputer]:
+    """Narrow the types of ``rows`` and fill its gaps from its own medians, which are returned too.
+
+    A numeric column without any finite value stays null.
+    """
+    rounded = narrow_floats(rows)
+    narrowed, imputer = concurrently(
+        rows.sparkSession, lambda: narrow_integers(rounded), lambda: MedianImputer.fit(rounded, if_empty=None)
+    )
+    return fill_text(imputer.transform(narrowed)), imputer

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from cardsieve.sources.schemas import ID
 from cardsieve.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 << 20
-_SALTS = 1024
+_SALT = "_salt"
+_N_SALTS = 1024
 
 
 def enrich(transactions: DataFrame, facts: DataFrame, key: str = ID) -> DataFrame:
@@ -40,14 +42,26 @@ def row_bytes(table: DataFrame) -> str:
     return " + ".join([f"{24 + 8 * len(table.columns)}L", *text])
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a summary table once, measuring it, and mark it for broadcast only if it is small.
+class Lookup(NamedTuple):
+    """A table with one row per value of ``keys``, and whether it is known to be small enough to broadcast."""
 
-    Spark cannot foresee that an aggregate of a large table is small, and would shuffle the large side to find out.
-    """
-    size = Observation()
-    stored = checkpoint(table.observe(size, F.expr(f"coalesce(sum({row_bytes(table)}), 0) AS n_bytes")))
-    return F.broadcast(stored) if size.get["n_bytes"] <= BROADCAST_BYTES else stored
+    table: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def measured(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``table`` once, and measure it on the way.
+
+        Spark cannot foresee that an aggregate of a large table is small, and would shuffle the large side to find out.
+        """
+        size = Observation()
+        stored = checkpoint(table.observe(size, F.expr(f"coalesce(sum({row_bytes(table)}), 0) AS n_bytes")))
+        return cls(stored, keys, size.get["n_bytes"] <= BROADCAST_BYTES)
+
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,22 +71,33 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return rows.join(summary.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())
 
 
-def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows in each row's group, without sending a group through one task as a window would."""
-    if not by:
-        return rows.withColumn(name, F.lit(rows.count()).cast("bigint"))
-    return join_groups(rows, broadcast_if_small(rows.groupBy(*by).agg(F.count("*").alias(name))), by)
+def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner", spread_by: str = ID) -> DataFrame:
+    """Join each lookup to ``rows``: by broadcast if it is small, else by a salted shuffle.
+
+    Salting scatters the rows of one key by their ``spread_by``. The table is repeated only for the pairs of key and
+    salt that occur, so it never grows beyond the number of rows.
+    """
+    joined = salted = rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({quoted(spread_by)}), {_N_SALTS})"))
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = join_groups(joined, lookup.hinted(), lookup.keys, how)
+        else:
+            keys = [*lookup.keys, _SALT]
+            answers = join_groups(salted.select(*map(quoted, keys)).distinct(), lookup.table, lookup.keys)
+            joined = join_groups(joined, answers, keys, how)
+    return joined.drop(_SALT)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str = ID) -> DataFrame:
-    """Left-join a table with one row per ``key`` that is too large to broadcast.
+def with_group_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a one-row-per-group ``summary``, without sending a group through one task as a window would.
 
-    Rows of one key, null included, are scattered over many salts. The table is repeated only for the pairs of key
-    and salt that occur, so it never grows beyond the number of rows.
+    Rows of a group without a summary are left out. Without ``by``, all rows are one group.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({quoted(spread_by)}), {_SALTS})"))
-    answers = salted.select(quoted(key), "_salt").distinct().join(table, key)
-    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+    if by:
+        return look_up(rows, Lookup.measured(summary, by))
+    values = summary.first()
+    constants = {name: F.lit(values and values[name]).cast(kind) for name, kind in summary.dtypes}
+    return rows.where(F.lit(values is not None)).withColumns(constants)
 
 
 def match_counts(transactions: DataFrame, identities: DataFrame) -> DataFrame:

@@ -27,8 +27,15 @@ _UNBOUNDED = (-math.inf, math.inf)
 
 
 class Median(NamedTuple):
+    """The number of finite values, and the middle two, which are the same for an odd number."""
+
     n_values: int = 0
-    value: float | None = None
+    low: float | None = None
+    high: float | None = None
+
+    @property
+    def value(self) -> float | None:
+        return float((Fraction(self.low) + Fraction(self.high)) / 2) if self.n_values else None
 
 
 def _neighbours(values: DataFrame, share: Fraction, by: Sequence[str], weight: str = "1") -> DataFrame:
@@ -101,10 +108,15 @@ def medians_within(
     clamped = f"least(greatest(value, {literal_array(floors)}[column_no]), {literal_array(ceilings)}[column_no])"
     counts = stage(finite_values(table, columns).groupBy("column_no", F.expr(f"{clamped} AS value")).count())
     medians = dict.fromkeys(columns, Median())
-    for middle in _neighbours(counts, Fraction(1, 2), ["column_no"], weight="count").collect():
-        name = columns[middle.column_no]
-        if floors[middle.column_no] < middle.low and middle.high < ceilings[middle.column_no]:
-            medians[name] = Median(middle.n_values, float((Fraction(middle.low) + Fraction(middle.high)) / 2))
+    for column_no, median in medians_of_counts(counts).items():
+        if floors[column_no] < median.low and median.high < ceilings[column_no]:
+            medians[columns[column_no]] = median
         else:
-            del medians[name]
+            del medians[columns[column_no]]
     return medians
+
+
+def medians_of_counts(counts: DataFrame) -> dict[int, Median]:
+    """The median per ``column_no`` of a stored table that gives the ``count`` of each finite ``value``."""
+    middles = _neighbours(counts, Fraction(1, 2), ["column_no"], weight="count").collect()
+    return {middle.column_no: Median(middle.n_values, middle.low, middle.high) for middle in middles}

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sqltext import literal
-from cardsieve.operators.joins import broadcast_if_small, join_groups
-from cardsieve.sources.tables import local_table
+from cardsieve.operators.joins import Lookup, join_groups
 
 # Up to this many rows in all, a plain window per group is no larger than a range would be.
 PLAIN_WINDOW_ROWS = 50_000
@@ -35,6 +36,28 @@ def covers(position: str) -> str:
     return f"({position} BETWEEN cum_n - n + 1 AND cum_n)"
 
 
+def running_totals(totals: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+    """Add ``cum_x`` and ``total_x`` for each column ``x`` of ``sums``, in groups that are known to be small."""
+    group = f"PARTITION BY {', '.join(by)}"
+    return totals.selectExpr(
+        "*",
+        *(f"sum({x}) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS cum_{x}" for x in sums),
+        *(f"sum({x}) OVER ({group}) AS total_{x}" for x in sums),
+    )
+
+
+class Edge(NamedTuple):
+    """The last row of a top set."""
+
+    score: float
+    tiebreak: int
+
+    def admits(self, score: str, tiebreak: str) -> str:
+        """True for the rows of the set."""
+        bound = literal(self.score)
+        return f"({score} > {bound} OR {score} = {bound} AND {tiebreak} <= {literal(self.tiebreak)})"
+
+
 class Ranking:
     """Rows in descending order of ``score``, ties by ascending ``tiebreak``, separately in each group of ``by``.
 
@@ -73,33 +96,22 @@ class Ranking:
         """
         n_rows = self._rows.count()
         if self._by and n_rows <= PLAIN_WINDOW_ROWS:
-            entries = self._accumulate(self._total(self._rows.repartition(*self._by), self._entry_key), self._order)
+            totals = self._total(self._rows.repartition(*self._by), self._entry_key)
+            entries = running_totals(totals, self._by, self._order, self._sums)
         else:
             entries = self._entries_by_range(self._with_ranges(n_rows), where)
         return entries.where(where) if where else entries
 
-    def leading(self, position: str) -> dict[tuple, str]:
-        """For each group, a SQL condition that is true for its rows up to ``position``. Meant for a few groups."""
-        conditions = {}
-        for edge in self.entries(covers(position)).collect():
-            score = literal(edge[self._score])
-            within_tie = f"{self._tiebreak} <= {literal(edge[self._tiebreak])}" if self._tiebreak else "true"
-            group = tuple(edge[column] for column in self._by)
-            conditions[group] = f"({self._score} > {score} OR {self._score} = {score} AND {within_tie})"
-        return conditions
+    def edges(self, position: str) -> dict[tuple, Edge]:
+        """The row at ``position`` in each group that has one. The result is collected, so it suits a few groups."""
+        return {
+            tuple(entry[column] for column in self._by): Edge(entry[self._score], entry[self._tiebreak])
+            for entry in self.entries(covers(position)).collect()
+        }
 
     def _total(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
 
-    def _accumulate(self, totals: DataFrame, order: str) -> DataFrame:
-        """Running and overall sums in each group, for groups of a known small size."""
-        group = f"PARTITION BY {', '.join(self._by)}"
-        return totals.selectExpr(
-            "*",
-            *(f"sum({x}) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS cum_{x}" for x in self._sums),
-            *(f"sum({x}) OVER ({group}) AS total_{x}" for x in self._sums),
-        )
-
     def _entries_by_range(self, ranged: DataFrame, where: str | None) -> DataFrame:
         key = [*self._by, _RANGE]
         offsets = self._range_offsets(ranged, where or "true")
@@ -121,14 +133,15 @@ class Ranking:
         columns = [*self._by, _RANGE]
         columns += [sql for x in self._sums for sql in (f"cum_{x} - {x} AS before_{x}", f"total_{x}")]
         if self._by:
-            return broadcast_if_small(self._accumulate(totals, _RANGE).where(where).selectExpr(*columns))
+            offsets = running_totals(totals, self._by, _RANGE, self._sums).where(where).selectExpr(*columns)
+            return Lookup.measured(offsets, [*self._by, _RANGE]).hinted()
 
         # A single group has at most _MAX_RANGES totals.
         collected = totals.toArrow().sort_by(_RANGE)
         table = {name: collected[name].to_numpy() for name in collected.column_names}
         for x in self._sums:
             table |= {f"cum_{x}": table[x].cumsum(), f"total_{x}": np.full_like(table[x], table[x].sum())}
-        accumulated = local_table(ranged.sparkSession, table, dict.fromkeys(table, "bigint"))
+        accumulated = ranged.sparkSession.createDataFrame(pa.table(table))
         return F.broadcast(accumulated.where(where).selectExpr(*columns))
 
     def _with_ranges(self, n_rows: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from cardsieve.functions.numbers import is_finite
@@ -77,6 +78,13 @@ def column_name(columns: Sequence[str], alias: str = "column_name") -> str:
     return f"{literal_array(columns)}[column_no] AS {alias}"
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str], alias: str = "column_name") -> DataFrame:
+    """Name the rows of a summary with one row per ``column_no``, and add a row of nulls for each column it lacks."""
+    numbers = summary.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
+    measures = [name for name in summary.columns if name != "column_no"]
+    return numbers.join(F.broadcast(summary), "column_no", "left").selectExpr(column_name(columns, alias), *measures)
+
+
 def pack_families(rows: DataFrame) -> DataFrame:
     """Show each complete run of numbered columns as one list, in the place of its first member."""
     names = set(rows.columns)

@@ -10,16 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def build_session(app_name: str = "cardsieve") -> SparkSession:
-    """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
-        .getOrCreate()
-    )
 
 
 def tune_for_wide_rows(spark: SparkSession) -> None:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import csv_fields
-from cardsieve.functions.scores import SCORE_COLUMNS
 from cardsieve.functions.sqltext import array_of, quoted
-from cardsieve.sources.schemas import ID, LABEL, require_columns
-from cardsieve.sources.workspace import stage
+from cardsieve.sources.schemas import CSV_COLUMNS, require_columns
+from cardsieve.sources.tables import read_table, table_path
+from cardsieve.sources.workspace import exists, stage
 
 # Inner quotes are doubled, a backslash means nothing, and text keeps its spaces.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -42,13 +42,13 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     if types is None:
         values = fields.selectExpr(f"posexplode({array_of(map(quoted, fields.columns))}) AS (column_no, field)")
         inferred = dict(values.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
-        types = {name: inferred.get(column_no, "double") for column_no, name in enumerate(fields.columns)}
+        types = {name: inferred.get(no, csv_fields.TYPE_WITHOUT_VALUES) for no, name in enumerate(fields.columns)}
     return _typed(require_columns(fields, types, path), types)
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     """The id, label and three scores of a scored CSV; raises ``ValueError`` if one of these columns is absent."""
-    types = {ID: "bigint", LABEL: "bigint", **dict.fromkeys(SCORE_COLUMNS, "double")}
+    types = CSV_COLUMNS["scored"]
     return _typed(require_columns(_read_fields(spark, path, multi_line=True), types, path), types)
 
 
@@ -84,3 +84,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr(*split, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_read AS shift")
     )
     return lines.join(shifts, split).selectExpr("file_name", "read_order + shift AS line_no", "line_text")
+
+
+def read_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``csv_line`` or, without it, the lines of the files in the folder ``csv``."""
+    if exists(spark, table_path(data_dir, "csv_line")):
+        return read_table(spark, data_dir, "csv_line")
+    return read_lines(spark, f"{data_dir}/csv")

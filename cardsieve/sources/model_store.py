@@ -7,23 +7,27 @@ they may be collected and sent to every task.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.scores import Weights
-from cardsieve.sources.schemas import SCHEMAS
-from cardsieve.sources.tables import local_table, read_table, table_path
+from cardsieve.sources.schemas import SCHEMAS, ddl
+from cardsieve.sources.tables import local_table, read_table, table_path, write_table
 from cardsieve.sources.workspace import exists
 
 
-def save_part(spark: SparkSession, model_dir: str, name: str, columns: Mapping[str, Any]) -> None:
-    """Write one model table as a single file, replacing an earlier one."""
-    table = local_table(spark, columns, SCHEMAS[name])
-    table.coalesce(1).write.mode("overwrite").parquet(table_path(model_dir, name))
+def model_folder(work_dir: str) -> str:
+    """Where a training run keeps its model."""
+    return f"{work_dir}/model"
+
+
+def save_part(spark: SparkSession, model_dir: str, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Write one model table as a single file, replacing an earlier one, and return the stored rows."""
+    return write_table(local_table(spark, rows, ddl(SCHEMAS[name])).coalesce(1), model_dir, name)
 
 
 def load_part(spark: SparkSession, model_dir: str, name: str) -> pa.Table:
@@ -43,8 +47,7 @@ def load_settings(spark: SparkSession, model_dir: str) -> dict[str, float]:
 def update_settings(spark: SparkSession, model_dir: str, changes: Mapping[str, float]) -> None:
     """Replace some named numbers and keep the others."""
     settings = {**load_settings(spark, model_dir), **changes}
-    columns = {"setting_name": list(settings), "setting_value": [float(value) for value in settings.values()]}
-    save_part(spark, model_dir, "model_setting", columns)
+    save_part(spark, model_dir, "model_setting", settings.items())
 
 
 def load_weights(spark: SparkSession, model_dir: str) -> Weights:
@@ -61,6 +64,4 @@ def save_weights(spark: SparkSession, model_dir: str, weights: Weights) -> None:
 
 def save_config(spark: SparkSession, model_dir: str, config: Any) -> None:
     """Record the settings that a model was fitted with: one row per field of the dataclass, its value as JSON."""
-    options = asdict(config)
-    columns = {"option_name": list(options), "option_value": [json.dumps(value) for value in options.values()]}
-    save_part(spark, model_dir, "model_config", columns)
+    save_part(spark, model_dir, "model_config", [(name, json.dumps(value)) for name, value in asdict(config).items()])

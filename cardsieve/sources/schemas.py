@@ -93,11 +93,25 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "model_scaler": {
         "feature_no": "int",
         "feature_name": "string",
-        **dict.fromkeys(("mean_value", "std_value", "z_min", "z_max"), "double"),
+        **dict.fromkeys(("mean_value", "std_value", "min_value", "max_value"), "double"),
     },
     "model_config": {"option_name": "string", "option_value": "string"},
 }
 
+# The columns that each kind of dropped CSV file supplies. A file's name starts with its kind.
+CSV_COLUMNS = {
+    "transaction": {
+        ID: "bigint",
+        LABEL: "bigint",
+        **{
+            name: _PAYMENT[name]
+            for name in (TIME_OFFSET, "transaction_amt", "product_cd", "card1", "card4", "addr1", "p_emaildomain")
+        },
+    },
+    "identity": {name: _IDENTITY[name] for name in (ID, "id_01", "device_type", "device_info")},
+    "scored": {ID: "bigint", LABEL: "bigint", **dict.fromkeys(("iso_score", "ae_score", "gmm_score"), "double")},
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""

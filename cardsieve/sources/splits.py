@@ -63,3 +63,9 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:
         lambda: read_raw_table(spark, data_dir, f"{split}_identity"),
     )
     return Split(transactions, identities)
+
+
+def read_payments(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """One joined row per payment, ready for costly per-row work. Only the training split is free of copies."""
+    raw = read_split(spark, data_dir, split).spread()
+    return (raw if split == "train" else raw.distinct()).joined()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardsieve.sources.schemas import SCHEMAS, ddl
 
@@ -28,9 +29,14 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def local_table(spark: SparkSession, columns: Mapping[str, Any], types: Mapping[str, str]) -> DataFrame:
-    """A DataFrame of fitted values, given column by column. Their number never depends on the number of rows."""
-    return spark.createDataFrame(pa.table({name: columns[name] for name in types}), ddl(types))
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of fitted values, whose number never depends on the number of payments.
+
+    They travel as Arrow, so numpy values are accepted and reading them starts no Python worker.
+    """
+    columns = StructType.fromDDL(schema)
+    values = [list(column) for column in zip(*rows)] or [[] for _ in columns]
+    return spark.createDataFrame(pa.table(values, schema=to_arrow_schema(columns)), columns)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
