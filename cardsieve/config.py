@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -15,6 +17,10 @@ class ForestConfig:
     contamination: float = 0.03
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 < self.n_trees * self.sample_size <= 2**22:
+            raise ValueError("every task holds the forest, so n_trees * sample_size must be from 1 to 2**22")
+
 
 @dataclass(frozen=True)
 class MixtureConfig:
@@ -31,7 +37,7 @@ class MixtureConfig:
 class AutoencoderConfig:
     """Autoencoder. Training ends after ``patience`` epochs that gain no more than ``min_improvement``."""
 
-    hidden_widths: tuple[int, ...] = (256, 128, 64)
+    hidden_widths: Sequence[int] = (256, 128, 64)
     latent_width: int = 32
     dropout: float = 0.2
     learning_rate: float = 1e-3
@@ -45,11 +51,23 @@ class AutoencoderConfig:
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """The whole run: preprocessing, the three detectors and the search for ensemble weights."""
+    """The whole run: preprocessing, the three detectors and the search for ensemble weights.
+
+    A level that holds no more than ``rare_share`` of a column is rare.
+    """
 
     rare_share: float = 0.01
+    excluded_features: Sequence[str] = ()
     n_components: int = 64
     grid_step: float = 0.05
     forest: ForestConfig = ForestConfig()
     mixture: MixtureConfig = MixtureConfig()
     autoencoder: AutoencoderConfig = AutoencoderConfig()
+
+    def with_changes(self, changes: Mapping[str, Any]) -> TrainingConfig:
+        """A copy with some settings replaced. Those of a detector are nested: ``{"forest": {"n_trees": 100}}``."""
+        values = {
+            name: replace(getattr(self, name), **value) if isinstance(value, Mapping) else value
+            for name, value in changes.items()
+        }
+        return replace(self, **values)

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from cardsieve.config import ForestConfig
-from cardsieve.detectors.forest import IsolationForest
+from cardsieve.detectors.forest import grow_forests
 from cardsieve.detectors.trees import TILE_ROWS, ForestWalk
 from cardsieve.evaluation.metrics import precision_at
 from cardsieve.functions.sqltext import literal_array
 from cardsieve.functions.vectors import by_tiles, matrix_udf
-from cardsieve.session import concurrently
 from cardsieve.sources.schemas import ID, LABEL
 from cardsieve.sources.workspace import stage
 
@@ -32,7 +30,7 @@ def search_forests(
     A smaller forest is the first trees of a larger one, so only the largest are grown, and one pass scores them all.
     """
     configs = [ForestConfig(max(tree_counts), size, share) for size, share in product(sample_sizes, feature_shares)]
-    forests = concurrently(rows.sparkSession, *(partial(IsolationForest.grow, rows, vector, c) for c in configs))
+    forests = grow_forests(rows, vector, configs)
     walks, counts = [ForestWalk(forest.trees) for forest in forests], np.array(tree_counts)
 
     def on_tile(tile):

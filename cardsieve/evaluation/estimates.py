@@ -1,7 +1,7 @@
-"""Ranking metrics within a guaranteed error, from two scans and without shuffling any payment.
+"""Ranking metrics within a stated error, without sorting or shuffling any payment.
 
-The first scan sketches the frauds' scores. The second counts all rows in buckets whose edges are quantiles of those
-scores, so that a bucket holds either one score or less than 1/5000 of the frauds, however rare frauds are.
+All rows are counted exactly, in buckets whose edges are estimated quantiles of the frauds' scores. A bucket therefore
+holds either a single score or less than 1/5000 of the frauds, however rare frauds are.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from cardsieve.operators.reshape import column_name
 from cardsieve.sources.schemas import LABEL
 
 _N_QUANTILES = 8_192
-_SKETCH_ACCURACY = 40_000
+_SKETCH_ACCURACY = 50_000
+
+# One task merges a score's sketches. This many frauds put every bucket's share within a few percent.
+_MOST_SKETCHED = 8_000_000
 
 
 def _bucket_edges(rows: DataFrame, scores: Mapping[str, str]) -> list[np.ndarray]:
     """For each score, its quantiles among frauds and the next number above each, which sets ties apart."""
     shares = ",".join(str(step / _N_QUANTILES) for step in range(_N_QUANTILES + 1))
     quantiles = f"percentile_approx(value, CAST(split('{shares}', ',') AS array<double>), {_SKETCH_ACCURACY})"
-    frauds = long_scores(rows.where(f"{LABEL} = 1"), scores, keep=[])
-    found = dict(frauds.groupBy("column_no").agg(F.expr(f"array_distinct({quantiles}) AS edges")).collect())
+    frauds = rows.where(f"{LABEL} = 1")
+    sample = long_scores(frauds.sample(_MOST_SKETCHED / max(_MOST_SKETCHED, frauds.count()), seed=0), scores, keep=[])
+    found = dict(sample.groupBy("column_no").agg(F.expr(f"array_distinct({quantiles}) AS edges")).collect())
     edges = (found.get(column_no, []) for column_no in range(len(scores)))
     return [np.union1d(values, np.nextafter(values, np.inf)) for values in edges]
 

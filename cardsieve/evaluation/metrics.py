@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numbers import finite_or, top_size
+from cardsieve.functions.numbers import top_size
 from cardsieve.functions.scores import WEIGHT_COLUMNS, Weights
 from cardsieve.functions.sqltext import array_of, literal, literal_array
 from cardsieve.operators.quantiles import medians_of_counts
 from cardsieve.operators.ranking import Ranking, covers
-from cardsieve.operators.reshape import Table, column_name, for_every_column, melt
+from cardsieve.operators.reshape import Table, column_name, for_every_column, numbers_or_nulls
 from cardsieve.session import concurrently
 from cardsieve.sources.schemas import ID, LABEL
 from cardsieve.sources.workspace import stage
@@ -71,7 +71,8 @@ def precision_at(
     """
     sizes = {share: top_size("total_n", share) for share in shares}
     depths = array_of(f"struct({literal(float(share))} AS top_share, {k} AS k)" for share, k in sizes.items())
-    entries = _ranking(rows, scores, by, tiebreak).entries(" OR ".join(map(covers, sizes.values())))
+    at_a_cut = " OR ".join(map(covers, sizes.values()))
+    entries = _ranking(rows, scores, by, tiebreak).entries(at_a_cut, n_cuts=len(shares) * len(scores))
     return _at_cuts(entries.selectExpr("*", f"inline({depths})").where(covers("k")), scores, by, "top_share")
 
 
@@ -86,7 +87,7 @@ def precision_curve(
     rows: DataFrame, scores: Mapping[str, str], by: Sequence[str] = (), tiebreak: str = ID
 ) -> DataFrame:
     """Like ``precision_at``, for every ``per_mille`` from 1 to 1000."""
-    entries = _ranking(rows, scores, by, tiebreak).entries(_HAS_POINTS)
+    entries = _ranking(rows, scores, by, tiebreak).entries(_HAS_POINTS, n_cuts=1000 * len(scores))
     return _at_cuts(curve_points(entries), scores, by, "per_mille")
 
 
@@ -148,7 +149,7 @@ def column_average_precisions(table: Table, columns: Sequence[str]) -> DataFrame
 
     The table is read once. Its value counts give the medians, and one ranking of them serves both directions.
     """
-    values = melt(table, columns, finite_or("double({0})"), keep=[LABEL])
+    values = numbers_or_nulls(table, columns, keep=[LABEL])
     counts = stage(values.groupBy("column_no", "value").agg(F.count("*").alias("count"), F.sum(LABEL).alias("frauds")))
     medians = medians_of_counts(counts.where("value IS NOT NULL"))
     fills = literal_array(medians[no].value if no in medians else 0.0 for no in range(len(columns)))

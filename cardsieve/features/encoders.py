@@ -13,7 +13,15 @@ from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.sqltext import literal, mapped, quoted
 from cardsieve.operators.cleaning import fill_text, filled_text
 from cardsieve.operators.joins import BROADCAST_BYTES, Lookup, look_up, row_bytes
-from cardsieve.operators.reshape import Table, column_groups, column_name, melt, text_columns, with_expressions
+from cardsieve.operators.reshape import (
+    Table,
+    column_groups,
+    column_name,
+    melt,
+    text_columns,
+    union_all,
+    with_expressions,
+)
 from cardsieve.sources.model_store import load_part, save_part
 from cardsieve.sources.tables import table_path, write_table
 from cardsieve.sources.workspace import stage
@@ -28,12 +36,11 @@ def frequency_column(name: str) -> str:
 
 def _count_values(table: Table, columns: Sequence[str]) -> dict[str, int]:
     """The number of values other than null in each column."""
-    counts = {}
-    for group in column_groups(table):
-        own = [name for name in group.columns if name in columns]
-        if own:
-            counts |= zip(own, group.selectExpr(*(f"count({quoted(name)})" for name in own)).first())
-    return counts
+    groups, counts = column_groups(table), {}
+    for group in groups:
+        if nullable := [field.name for field in group.schema if field.nullable and field.name in columns]:
+            counts |= zip(nullable, group.selectExpr(*(f"count({quoted(name)})" for name in nullable)).first())
+    return counts if len(counts) == len(columns) else dict.fromkeys(columns, groups[0].count()) | counts
 
 
 @dataclass(frozen=True)
@@ -106,45 +113,46 @@ class FrequencyEncoder:
     Missing values and unseen levels give 0. A column may have any number of levels, so the counts stay a table.
 
     Args:
-        counts: A stored table of ``column_name``, ``column_no``, ``level`` (null for missing values) and ``n_rows``.
+        counts: A stored table of ``column_no``, ``column_name``, ``column_type``, ``level_text`` and ``n_rows``. The
+            level is null for missing values.
     """
 
     _TABLE = "model_frequency"
 
     def __init__(self, counts: DataFrame) -> None:
-        sizes = counts.groupBy("column_name").agg(
-            F.expr("min(column_no) AS column_no"),
-            F.expr("sum(if(level IS NULL, 0, n_rows)) AS n_values"),
-            F.expr(f"sum({row_bytes(counts.select('level', 'n_rows'))}) AS n_bytes"),
+        sizes = counts.groupBy("column_no", "column_name", "column_type").agg(
+            F.expr("sum(if(level_text IS NULL, 0, n_rows)) AS n_values"),
+            F.expr(f"sum({row_bytes(counts.select('level_text', 'n_rows'))}) AS n_bytes"),
         )
-        columns = sorted(sizes.collect(), key=lambda column: column.column_no)
-        n_values = mapped("column_name", {column.column_name: column.n_values for column in columns}, None)
-        self._n_bytes = {column.column_name: column.n_bytes for column in columns}
-        self._shares = counts.withColumn("level_share", F.expr(f"if(level IS NULL, 0D, n_rows / {n_values})"))
+        self._columns = sorted(sizes.collect())
+        n_values = mapped("column_no", {column.column_no: column.n_values for column in self._columns}, None)
+        self._shares = counts.withColumn("level_share", F.expr(f"if(level_text IS NULL, 0D, n_rows / {n_values})"))
 
     @classmethod
     def fit(cls, table: Table, columns: Sequence[str] | None = None) -> FrequencyEncoder:
-        """Fit all text columns, or the given ones: either all text or all numeric codes."""
-        texts = text_columns(table)
-        columns = texts if columns is None else columns
-        is_text = {name in texts for name in columns}
-        if len(is_text) != 1:
-            raise ValueError("one encoder takes either text columns or numeric ones")
-        levels = melt(table, columns, "{}" if True in is_text else finite_or("double({0})"))
-        counts = levels.groupBy("column_no", F.col("value").alias("level")).agg(F.count("*").alias("n_rows"))
-        return cls(stage(counts.selectExpr(column_name(columns), "*")))
+        """Fit all text columns, or the given ones, which may also hold numeric codes."""
+        columns = text_columns(table) if columns is None else columns
+        counts = []
+        for group in column_groups(table):
+            for kind in sorted({kind for name, kind in group.dtypes if name in columns}):
+                cells = melt(group.select(*(quoted(name) for name, own in group.dtypes if own == kind)), columns)
+                level = F.expr(finite_or("value") if kind in ("float", "double") else "value").alias("level")
+                described = f"{literal(kind)} AS column_type", "string(level) AS level_text", "count AS n_rows"
+                counts.append(cells.groupBy("column_no", level).count().selectExpr("column_no", *described))
+        return cls(stage(union_all(counts).selectExpr(column_name(columns), "*")))
 
     @property
     def output_columns(self) -> list[str]:
-        return [frequency_column(name) for name in self._n_bytes]
+        return [frequency_column(column.column_name) for column in self._columns]
 
     def transform(self, rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Add the frequencies. Columns are broadcast, smallest first, until they fill ``broadcast_bytes``."""
         lookups = []
-        for name in sorted(self._n_bytes, key=self._n_bytes.get):
-            broadcast_bytes -= self._n_bytes[name]
-            shares = self._shares.where(f"column_name = {literal(name)}").selectExpr(
-                f"level AS {quoted(name)}", f"float(level_share) AS {quoted(frequency_column(name))}"
+        for column_no, name, kind, _, n_bytes in sorted(self._columns, key=lambda column: column.n_bytes):
+            broadcast_bytes -= n_bytes
+            shares = self._shares.where(f"column_no = {column_no}").selectExpr(
+                f"try_cast(level_text AS {kind}) AS {quoted(name)}",
+                f"float(level_share) AS {quoted(frequency_column(name))}",
             )
             lookups.append(Lookup(shares, [name], is_small=broadcast_bytes >= 0))
         added = (f"coalesce({name}, float(0)) AS {name}" for name in map(quoted, self.output_columns))

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.config import TrainingConfig
 from cardsieve.functions.numbers import share_of
 from cardsieve.operators.cleaning import fill_text
 from cardsieve.operators.reshape import Table, column_groups, column_name, melt, text_columns
 from cardsieve.sources.batch_log import BatchLog
 
-# A level that holds no more than this share of a column is rare.
-RARE_SHARE = 0.01
-
+RARE_SHARE = TrainingConfig.rare_share
 LEVEL_KEY = ["column_name", "level_text"]
 COUNTS_SCHEMA = "column_name string, level_text string, n_rows bigint"
 

@@ -6,7 +6,8 @@ needs no shuffle, so the same code serves batches and streams. The id and the la
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,10 @@ class FeatureEncoder:
         narrowed = frozenset(name for group in groups for name, kind in group.dtypes if kind == "float")
         return cls((*fills, *TIME_FEATURES, *levels.frequencies()), fills, narrowed, levels)
 
+    def without(self, names: Collection[str]) -> FeatureEncoder:
+        """The encoder with the named features left out."""
+        return replace(self, names=tuple(name for name in self.names if name not in names))
+
     def expressions(self) -> dict[str, str]:
         """The SQL of each feature, by name."""
         features = {**time_expressions(), **self.levels.frequencies()}

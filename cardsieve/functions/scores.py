@@ -16,6 +16,7 @@ WEIGHT_COLUMNS = tuple(f"w_{detector}" for detector in DETECTOR_SCORES)
 
 HAS_SCORES = " AND ".join(map(is_finite, SCORE_COLUMNS))
 HAS_LABEL = f"{LABEL} IN (0, 1)"
+IS_MEASURABLE = f"{HAS_LABEL} AND {HAS_SCORES}"
 
 
 class Weights(NamedTuple):

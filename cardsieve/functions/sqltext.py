@@ -46,5 +46,5 @@ def mapped(expression: str, mapping: Mapping[Scalar, Scalar], default: Scalar) -
     """Look an expression up in a small mapping. The search is linear, so list common keys first."""
     if not mapping:
         return literal(default)
-    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
-    return f"coalesce(try_element_at(map({entries}), {expression}), {literal(default)})"
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
+    return f"CASE {expression} {cases} ELSE {literal(default)} END"

@@ -29,10 +29,19 @@ def to_arrow(values: np.ndarray | Mapping[str, np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def reuse_freed_memory() -> None:
+    """Make the C allocator keep freed arrays of a few megabytes, which saves a third of a task's time in page faults.
+
+    glibc returns such blocks to the system at once, until it has seen a larger one of up to 32 MB being freed.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def matrix_udf(function: Callable, return_type: str) -> Callable[[Column | str], Column]:
     """Turn a function of a matrix, with one result per row, into a function of a vector column."""
 
     def on_batch(vectors):
+        reuse_freed_memory()
         return to_arrow(function(to_matrix(vectors)))
 
     on_batch.__name__ = function.__name__

@@ -17,7 +17,7 @@ from cardsieve.operators.reshape import (
     column_groups,
     column_name,
     floating_columns,
-    melt,
+    numbers_or_nulls,
     numeric_columns,
     text_columns,
     with_expressions,
@@ -60,7 +60,7 @@ def widen_integers(rows: DataFrame) -> DataFrame:
 def narrowing_report(rows: DataFrame) -> DataFrame:
     """For each 64-bit column: the type that narrowing gives it, its finite range and how many values would change."""
     types = {name: kind for name, kind in rows.dtypes if kind in ("bigint", "double")}
-    values = melt(rows, list(types), "double({})").selectExpr("column_no", f"{finite_or('value')} AS value")
+    values = numbers_or_nulls(rows, list(types))
     ranges = values.groupBy("column_no").agg(
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),

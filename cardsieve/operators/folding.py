@@ -20,14 +20,14 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.vectors import to_matrix
+from cardsieve.functions.vectors import reuse_freed_memory, to_matrix
 from cardsieve.sources.schemas import ID
 
 Summarise = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
 Merge = Callable[[tuple, tuple], tuple]
 
-# With more partitions than this, executors merge the summaries before they are collected.
-_MAX_COLLECTED = 32
+# How many summaries one task merges, and how many are collected at most.
+_FAN_IN = 32
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -37,10 +37,12 @@ def add(left: tuple, right: tuple) -> tuple:
 def fold(rows: DataFrame, summarise: Summarise, merge: Merge = add, n_partitions: int | None = None) -> tuple:
     """Merge all summaries that ``summarise`` makes of each partition's batches. Pass ``n_partitions`` if known."""
     parts = _fold_partitions(rows, summarise, merge)
-    if n_partitions is None or n_partitions > _MAX_COLLECTED:
-        n_mergers = math.isqrt(n_partitions or rows.sparkSession.sparkContext.defaultParallelism)
-        parts = _fold_partitions(parts.repartition(n_mergers, "part_no").sortWithinPartitions("part_no"), _read, merge)
-    summaries = [pickle.loads(summary) for _, summary in sorted(parts.collect())]
+    while n_partitions is None or n_partitions > _FAN_IN:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_partitions = math.ceil(n_partitions / _FAN_IN) if n_partitions else math.isqrt(cores)
+        gathered = parts.repartition(n_partitions, "part_no").sortWithinPartitions("part_no")
+        parts = _fold_partitions(gathered, _read, merge)
+    summaries = list(_read(parts.toArrow().sort_by("part_no").to_batches()))
     if not summaries:
         raise ValueError("there are no rows to fit on")
     return reduce(merge, summaries)
@@ -48,6 +50,7 @@ def fold(rows: DataFrame, summarise: Summarise, merge: Merge = add, n_partitions
 
 def _fold_partitions(rows: DataFrame, summarise: Summarise, merge: Merge) -> DataFrame:
     def fold_partition(batches):
+        reuse_freed_memory()
         summaries = iter(summarise(batches))
         if (first := next(summaries, None)) is not None:
             merged = pickle.dumps(tuple(reduce(merge, summaries, first)))
@@ -56,16 +59,15 @@ def _fold_partitions(rows: DataFrame, summarise: Summarise, merge: Merge) -> Dat
     return rows.mapInArrow(fold_partition, "part_no bigint, summary binary")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    return (pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (pickle.loads(summary.as_buffer()) for batch in batches for summary in batch["summary"])
 
 
-class Shard(NamedTuple):
-    """A random part of a table as matrices, in order of id."""
+class Block(NamedTuple):
+    """Some vectors of a shard as a matrix, in order of id."""
 
-    shard_no: int
+    held_out: bool
     rows: np.ndarray
-    held_out: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -75,42 +77,40 @@ class Shards:
     blocks: DataFrame
     n_shards: int
 
-    def total(self, summarise: Callable[[Shard], tuple], where: str = "true") -> tuple:
-        """The sum of all shards' summaries. ``where`` is a condition on ``shard_no`` and ``held_out``."""
+    def total(self, summarise: Callable[[int, Iterator[Block]], Iterable[tuple]], where: str = "true") -> tuple:
+        """The sum of all summaries that ``summarise`` makes of each shard's number and blocks.
+
+        ``where`` chooses blocks by ``shard_no`` and ``held_out``.
+        """
 
         def on_shard(batches):
-            parts = {False: [], True: []}
-            for batch in batches:
-                for held_out, block in zip(batch["held_out"].to_pylist(), batch["block"]):
-                    matrix = pickle.loads(block.as_buffer())
-                    parts[held_out].append(matrix)
-                    parts[not held_out].append(matrix[:0])
-            if parts[False]:
-                yield summarise(Shard(TaskContext.get().partitionId(), *map(np.concatenate, parts.values())))
+            return summarise(TaskContext.get().partitionId(), _unpacked(batches))
 
         return fold(self.blocks.where(where), on_shard, add, self.n_shards)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for held_out, block in zip(batch["held_out"].to_pylist(), batch["block"]):
+            yield Block(held_out, pickle.loads(block.as_buffer()))
+
+
 @contextmanager
 def sharded(
     rows: DataFrame, vector: Column | str, n_shards: int, dtype: type = np.float64, held_out: str = "false"
 ) -> Iterator[Shards]:
-    """Deal rows with unique ids into shards for the duration of a fit.
-
-    A shard's content and order depend only on the ids, so a fit does not depend on how its input was partitioned, and
-    a block that is lost with its executor is rebuilt exactly.
-    """
+    """Deal the vectors of rows with unique ids into shards, for the duration of a fit."""
 
     def pack(batches):
         shard_no = TaskContext.get().partitionId()
         for batch in batches:
             matrix, flags = to_matrix(batch[0]).astype(dtype), batch[1].to_numpy(zero_copy_only=False)
             for flag in np.unique(flags).tolist():
-                block = pickle.dumps(matrix[flags == flag])
+                block = pickle.dumps(matrix[flags == flag], protocol=5)
                 yield pa.record_batch({"shard_no": [shard_no], "held_out": [flag], "block": [block]})
 
-    dealt = rows.repartition(n_shards, ID).sortWithinPartitions(ID).select(vector, F.expr(held_out))
-    blocks = dealt.toDF("vector", "held_out").mapInArrow(pack, "shard_no bigint, held_out boolean, block binary")
+    vectors = dealt(rows, n_shards).select(vector, F.expr(held_out)).toDF("vector", "held_out")
+    blocks = vectors.mapInArrow(pack, "shard_no bigint, held_out boolean, block binary")
     blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield Shards(blocks, n_shards)
@@ -118,6 +118,14 @@ def sharded(
         blocks.unpersist()
 
 
-def shard_count(n_rows: int, least_rows: int, most_rows: int, wanted: int = 8) -> int:
+def dealt(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Rows with unique ids in partitions whose content and order depend only on the ids.
+
+    What is fitted on them does not depend on how the input was partitioned, and a lost partition is rebuilt exactly.
+    """
+    return rows.repartition(n_shards, ID).sortWithinPartitions(ID)
+
+
+def shard_count(n_rows: int, least_rows: int = 8_192, most_rows: int = 262_144, wanted: int = 8) -> int:
     """The number nearest to ``wanted`` that keeps shards within the given sizes, whatever the cluster's size."""
     return max(1, min(wanted, n_rows // least_rows), math.ceil(n_rows / most_rows))

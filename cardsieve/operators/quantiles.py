@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import exact_share, finite_or, share_of
 from cardsieve.functions.sqltext import literal_array
-from cardsieve.operators.ranking import Ranking, covers
+from cardsieve.operators.ranking import SMALL_GROUP_ROWS, Ranking, covers
 from cardsieve.operators.reshape import Table, column_groups, finite_values
 from cardsieve.sources.workspace import stage
 
 _SAMPLE_RATE = 0.01
+_MOST_SAMPLE_ROWS = 8_000_000
 _SKETCH_ACCURACY = 10_000
-_HALF_WIDTHS = [2.0**-power for power in range(11, 1, -1)]
-_UNBOUNDED = (-math.inf, math.inf)
+_HALF_WIDTHS = [0.25 * 0.7**step for step in reversed(range(16))]
 
 
 class Median(NamedTuple):
@@ -38,13 +38,21 @@ class Median(NamedTuple):
         return float((Fraction(self.low) + Fraction(self.high)) / 2) if self.n_values else None
 
 
-def _neighbours(values: DataFrame, share: Fraction, by: Sequence[str], weight: str = "1") -> DataFrame:
+class Bracket(NamedTuple):
+    """An open interval that should hold a column's middle values, and about how many values it holds."""
+
+    floor: float = -math.inf
+    ceiling: float = math.inf
+    n_inside: float = math.inf
+
+
+def _neighbours(ranking: Ranking, share: Fraction, largest_group: float = math.inf) -> DataFrame:
     """Per group, the values ``low`` and ``high`` around ascending position ``share * (n - 1)``, counted from 0."""
     remainder = f"(total_n - 1) * {share.numerator} % {share.denominator}"
     low_rank = f"total_n - {share_of('total_n - 1', share)}"
     high_rank = f"{low_rank} - least({remainder}, 1)"
-    entries = Ranking(values, "value", by=by, sums={"n": weight}).entries(f"{covers(low_rank)} OR {covers(high_rank)}")
-    return entries.groupBy(*by).agg(
+    entries = ranking.entries(f"{covers(low_rank)} OR {covers(high_rank)}", largest_group=largest_group)
+    return entries.groupBy(*ranking.by).agg(
         F.expr("coalesce(max(total_n), 0) AS n_values"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
@@ -61,7 +69,7 @@ def percentile(values: DataFrame, share: float | Fraction, by: Sequence[str] = (
     """
     between = finite_or("low + (high - low) * toward_high", "low * (1 - toward_high) + high * toward_high")
     return (
-        _neighbours(values, exact_share(share), by)
+        _neighbours(Ranking(values, "value", by=by), exact_share(share))
         .withColumn("threshold", F.expr(between))
         .selectExpr(*by, "n_values", "threshold", "if(threshold < high, n_from_high, n_above_high) AS n_above")
     )
@@ -76,39 +84,43 @@ def exact_medians(table: Table, columns: Sequence[str]) -> dict[str, Median]:
     """
     if not columns:
         return {}
-    medians = medians_within(table, columns, _median_brackets(table, columns))
-    missed = [name for name in columns if name not in medians]
-    if missed:
-        medians |= medians_within(table, missed, {})
+    medians = medians_within(table, _median_brackets(table, columns))
+    if missed := {name: Bracket() for name in columns if name not in medians}:
+        medians |= medians_within(table, missed)
     return {name: medians[name] for name in columns}
 
 
-def _median_brackets(table: Table, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Open intervals that reach six standard errors to either side of the sample's medians."""
-    sample = [group.sample(_SAMPLE_RATE, seed=0) for group in column_groups(table)]
+def _median_brackets(table: Table, columns: Sequence[str]) -> dict[str, Bracket]:
+    """Brackets that reach five standard errors to either side of a bounded sample's medians."""
+    n_rows = column_groups(table)[0].count()
+    if n_rows <= SMALL_GROUP_ROWS:
+        return dict.fromkeys(columns, Bracket(n_inside=n_rows))
+    rate = min(_SAMPLE_RATE, _MOST_SAMPLE_ROWS / n_rows)
+    sample = finite_values([group.sample(rate, seed=0) for group in column_groups(table)], columns)
     shares = literal_array(0.5 + side * width for width in _HALF_WIDTHS for side in (-1, 1))
     ladder = F.expr(f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})")
-    brackets = {}
-    for column_no, n_values, bounds in (
-        finite_values(sample, columns).groupBy("column_no").agg(F.count("*"), ladder).collect()
-    ):
-        needed = 3 / math.sqrt(n_values) + 1 / _SKETCH_ACCURACY
-        for width, low, high in zip(_HALF_WIDTHS, bounds[::2], bounds[1::2]):
-            if width >= needed:
-                brackets[columns[column_no]] = (math.nextafter(low, -math.inf), math.nextafter(high, math.inf))
-                break
+    brackets = dict.fromkeys(columns, Bracket(n_inside=1 / rate))
+    for column_no, n_sampled, bounds in sample.groupBy("column_no").agg(F.count("*"), ladder).collect():
+        brackets[columns[column_no]] = _narrowest_bracket(bounds, n_sampled, n_sampled / rate)
     return brackets
 
 
-def medians_within(
-    table: Table, columns: Sequence[str], brackets: Mapping[str, tuple[float, float]]
-) -> dict[str, Median]:
-    """The exact medians of the columns, leaving out those whose middle values are not inside their open bracket."""
-    floors, ceilings = zip(*(brackets.get(name, _UNBOUNDED) for name in columns))
+def _narrowest_bracket(bounds: Sequence[float], n_sampled: int, n_values: float) -> Bracket:
+    for width, low, high in zip(_HALF_WIDTHS, bounds[::2], bounds[1::2]):
+        if width >= 2.5 / math.sqrt(n_sampled) + 1 / _SKETCH_ACCURACY:
+            return Bracket(math.nextafter(low, -math.inf), math.nextafter(high, math.inf), 2 * width * n_values)
+    return Bracket(n_inside=n_values)
+
+
+def medians_within(table: Table, brackets: Mapping[str, Bracket]) -> dict[str, Median]:
+    """The exact median of each bracketed column, leaving out those whose middle values are not inside the bracket."""
+    columns = list(brackets)
+    floors, ceilings, sizes = zip(*brackets.values())
     clamped = f"least(greatest(value, {literal_array(floors)}[column_no]), {literal_array(ceilings)}[column_no])"
-    counts = stage(finite_values(table, columns).groupBy("column_no", F.expr(f"{clamped} AS value")).count())
+    counts = finite_values(table, columns).groupBy("column_no", F.expr(f"{clamped} AS value")).count()
+    found = medians_of_counts(counts if max(sizes) <= SMALL_GROUP_ROWS else stage(counts), max(sizes))
     medians = dict.fromkeys(columns, Median())
-    for column_no, median in medians_of_counts(counts).items():
+    for column_no, median in found.items():
         if floors[column_no] < median.low and median.high < ceilings[column_no]:
             medians[columns[column_no]] = median
         else:
@@ -116,7 +128,8 @@ def medians_within(
     return medians
 
 
-def medians_of_counts(counts: DataFrame) -> dict[int, Median]:
-    """The median per ``column_no`` of a stored table that gives the ``count`` of each finite ``value``."""
-    middles = _neighbours(counts, Fraction(1, 2), ["column_no"], weight="count").collect()
+def medians_of_counts(counts: DataFrame, most_per_column: float = math.inf) -> dict[int, Median]:
+    """The median per ``column_no`` of a table that gives the ``count`` of each finite ``value``."""
+    ranking = Ranking(counts, "value", by=["column_no"], sums={"n": "count"})
+    middles = _neighbours(ranking, Fraction(1, 2), most_per_column).collect()
     return {middle.column_no: Median(middle.n_values, middle.low, middle.high) for middle in middles}

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sqltext import literal
 from cardsieve.operators.joins import Lookup, join_groups
 
-# Up to this many rows in all, a plain window per group is no larger than a range would be.
-PLAIN_WINDOW_ROWS = 50_000
+# A group of up to this many rows is no larger than a range would be, so a plain window can rank it.
+SMALL_GROUP_ROWS = 65_536
 
 _MAX_RANGES = 32_768
+_LEAST_RANGE_ROWS = 1_024
 _SAMPLE_ROWS_PER_RANGE = 16
 _RANGE = "range_no"
 
@@ -83,29 +84,32 @@ class Ranking:
         carry: Sequence[str] = (),
     ) -> None:
         sums = {"n": "1", **(sums or {})}
-        self._score, self._tiebreak, self._by, self._sums = score, tiebreak, list(by), list(sums)
+        self._score, self._tiebreak, self.by, self._sums = score, tiebreak, list(by), list(sums)
         self._entry_key = [*by, score, *filter(None, [tiebreak]), *carry]
         self._order = f"{score} DESC, {tiebreak}" if tiebreak else f"{score} DESC"
         self._rows = rows.selectExpr(*self._entry_key, *(f"bigint({sql}) AS {name}" for name, sql in sums.items()))
 
-    def entries(self, where: str | None = None) -> DataFrame:
+    def entries(self, where: str | None = None, n_cuts: int = 1, largest_group: float = math.inf) -> DataFrame:
         """The entries, with three columns for each sum ``x``: ``x``, ``cum_x`` (itself included) and ``total_x``.
 
-        ``where`` is a condition on ``n``, ``cum_n``, ``total_n`` and the group, such as ``covers("10")``. It also
-        selects the ranges to sort, so it must hold for a range whenever it holds for an entry in it.
+        Args:
+            where: A condition on ``n``, ``cum_n``, ``total_n`` and the group, such as ``covers("10")``. It also selects
+                the ranges to sort, so it must hold for a range whenever it holds for an entry in it.
+            n_cuts: At about how many places ``where`` holds. More of them call for narrower ranges.
+            largest_group: About how many rows the largest group has, if known. If they are few, nothing is measured.
         """
-        n_rows = self._rows.count()
-        if self._by and n_rows <= PLAIN_WINDOW_ROWS:
-            totals = self._total(self._rows.repartition(*self._by), self._entry_key)
-            entries = running_totals(totals, self._by, self._order, self._sums)
+        n_rows = largest_group if largest_group <= SMALL_GROUP_ROWS else self._rows.count()
+        if self.by and n_rows <= SMALL_GROUP_ROWS:
+            totals = self._total(self._rows.repartition(*self.by), self._entry_key)
+            entries = running_totals(totals, self.by, self._order, self._sums)
         else:
-            entries = self._entries_by_range(self._with_ranges(n_rows), where)
+            entries = self._entries_by_range(self._with_ranges(int(n_rows), n_cuts), where)
         return entries.where(where) if where else entries
 
     def edges(self, position: str) -> dict[tuple, Edge]:
         """The row at ``position`` in each group that has one. The result is collected, so it suits a few groups."""
         return {
-            tuple(entry[column] for column in self._by): Edge(entry[self._score], entry[self._tiebreak])
+            tuple(entry[column] for column in self.by): Edge(entry[self._score], entry[self._tiebreak])
             for entry in self.entries(covers(position)).collect()
         }
 
@@ -113,7 +117,7 @@ class Ranking:
         return rows.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
 
     def _entries_by_range(self, ranged: DataFrame, where: str | None) -> DataFrame:
-        key = [*self._by, _RANGE]
+        key = [_RANGE, *self.by]
         offsets = self._range_offsets(ranged, where or "true")
         if where:
             ranged = join_groups(ranged, offsets, key, "left_semi")
@@ -129,12 +133,12 @@ class Ranking:
 
     def _range_offsets(self, ranged: DataFrame, where: str) -> DataFrame:
         """For each wanted range of each group, the sums before it and over the whole group."""
-        totals = self._total(ranged, [*self._by, _RANGE])
-        columns = [*self._by, _RANGE]
+        totals = self._total(ranged, [*self.by, _RANGE])
+        columns = [*self.by, _RANGE]
         columns += [sql for x in self._sums for sql in (f"cum_{x} - {x} AS before_{x}", f"total_{x}")]
-        if self._by:
-            offsets = running_totals(totals, self._by, _RANGE, self._sums).where(where).selectExpr(*columns)
-            return Lookup.measured(offsets, [*self._by, _RANGE]).hinted()
+        if self.by:
+            offsets = running_totals(totals, self.by, _RANGE, self._sums).where(where).selectExpr(*columns)
+            return Lookup.measured(offsets, [*self.by, _RANGE]).hinted()
 
         # A single group has at most _MAX_RANGES totals.
         collected = totals.toArrow().sort_by(_RANGE)
@@ -144,10 +148,10 @@ class Ranking:
         accumulated = ranged.sparkSession.createDataFrame(pa.table(table))
         return F.broadcast(accumulated.where(where).selectExpr(*columns))
 
-    def _with_ranges(self, n_rows: int) -> DataFrame:
+    def _with_ranges(self, n_rows: int, n_cuts: int) -> DataFrame:
         """Add a range number that never falls along the order. Ranges grow in both number and size with the rows."""
         key, tiebreak = f"0D - {self._score}", f"double({self._tiebreak or 0})"
-        n_ranges = min(_MAX_RANGES, 8 + math.isqrt(n_rows) // 16)
+        n_ranges = min(_MAX_RANGES, 8 + min(math.isqrt(n_rows * n_cuts) // 16, n_rows // _LEAST_RANGE_ROWS))
         rate = min(1.0, n_ranges * _SAMPLE_ROWS_PER_RANGE / max(1, n_rows))
         sample = self._rows.selectExpr(f"{key} AS key", f"{tiebreak} AS tiebreak").sample(rate, seed=0).toArrow()
         sample = sample.sort_by([("key", "ascending"), ("tiebreak", "ascending")])

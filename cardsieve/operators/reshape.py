@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
-from cardsieve.functions.numbers import is_finite
+from cardsieve.functions.numbers import finite_or, is_finite
 from cardsieve.functions.sqltext import array_of, literal_array, quoted
 from cardsieve.sources.schemas import COLUMN_FAMILIES, ID, LABEL
 
@@ -73,6 +73,11 @@ def finite_values(table: Table, columns: Sequence[str], keep: Sequence[str] = ()
     return melt(table, columns, "double({})", keep).where(is_finite("value"))
 
 
+def numbers_or_nulls(table: Table, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The melted numbers as doubles, with null for the missing ones."""
+    return melt(table, columns, "double({})", keep).selectExpr(*keep, "column_no", f"{finite_or('value')} AS value")
+
+
 def column_name(columns: Sequence[str], alias: str = "column_name") -> str:
     """The name behind the ``column_no`` of melted rows. Numbers group faster, so name them after aggregating."""
     return f"{literal_array(columns)}[column_no] AS {alias}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import finite_or
-from cardsieve.functions.scores import HAS_LABEL, HAS_SCORES, SCORE_COLUMNS, Weights
+from cardsieve.functions.scores import HAS_SCORES, IS_MEASURABLE, SCORE_COLUMNS, Weights
 from cardsieve.operators.csv_lines import CsvLines
 from cardsieve.operators.joins import enrich
 from cardsieve.operators.upsert import upsert_scores
@@ -25,7 +25,6 @@ from cardsieve.sources.workspace import new_folder, stage
 logger = logging.getLogger(__name__)
 
 _REPORT_COLUMNS = sorted([LABEL, *SCORE_COLUMNS])
-_IS_USABLE = f"{HAS_LABEL} AND {HAS_SCORES}"
 
 
 def _files(spark: SparkSession, data_dir: str, name_prefix: str = "") -> CsvLines:
@@ -74,7 +73,7 @@ def scored_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         files.parsed(CSV_COLUMNS["scored"])
         .groupBy("file_name")
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"count_if({_IS_USABLE}) AS n_usable"))
+        .agg(F.expr("count(*) AS n_lines"), F.expr(f"count_if({IS_MEASURABLE}) AS n_usable"))
     )
     checked = files.lacking(_REPORT_COLUMNS).selectExpr("file_name", "lacking = '' AS accepted", "lacking")
     return checked.join(counts, "file_name", "left").fillna(0)
@@ -105,14 +104,14 @@ def dashboard_report(
     """
     work_dir = work_dir or new_folder(spark, "dashboard")
     files = _files(spark, data_dir, "scored_")
-    usable = files.parsed(CSV_COLUMNS["scored"]).where(_IS_USABLE).select("file_name", "line_no", *_REPORT_COLUMNS)
+    usable = files.parsed(CSV_COLUMNS["scored"]).where(IS_MEASURABLE).select("file_name", "line_no", *_REPORT_COLUMNS)
     rows, weights, _ = concurrently(
         spark,
         lambda: stage(usable),
         lambda: weights or load_weights(spark, data_dir),
         lambda: _report_refused(files, work_dir),
     )
-    return write_dashboard(rows, weights, work_dir, by=["file_name"], tiebreak="line_no")
+    return write_dashboard(rows, weights.normalised(), work_dir, by=["file_name"], tiebreak="line_no")
 
 
 def _report_refused(files: CsvLines, work_dir: str) -> None:

@@ -20,14 +20,14 @@ from cardsieve.operators.reshape import text_columns
 from cardsieve.operators.sketches import approx_frequent, approx_level_counts
 from cardsieve.session import concurrently
 from cardsieve.sources.schemas import CODE_COLUMNS, ID
-from cardsieve.sources.splits import read_raw_table, read_split
+from cardsieve.sources.splits import read_payments, read_raw_table, read_split
 from cardsieve.sources.tables import table_path
 from cardsieve.sources.workspace import new_folder
 
 
 def _new_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and the text columns of each distinct test payment."""
-    rows = read_split(spark, data_dir, "test").distinct().joined()
+    rows = read_payments(spark, data_dir, "test")
     return rows.select(ID, *text_columns(rows))
 
 

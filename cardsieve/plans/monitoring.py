@@ -12,7 +12,8 @@ from cardsieve.functions.scores import DETECTOR_SCORES
 from cardsieve.operators.reshape import numeric_columns
 from cardsieve.sources.schemas import ID
 from cardsieve.sources.scored import by_detector, read_scores
-from cardsieve.sources.splits import read_split
+from cardsieve.sources.splits import read_payments, read_split
+from cardsieve.sources.workspace import stage
 
 
 def feature_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,12 @@ def feature_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric column's distribution among distinct new payments lies from the training split's."""
     train = read_split(spark, data_dir, "train").column_groups()
-    distances = ks_by_column(train, read_split(spark, data_dir, "test").distinct().joined(), numeric_columns(train))
+    distances = ks_by_column(train, read_payments(spark, data_dir, "test"), numeric_columns(train))
     return distances.withColumnsRenamed({"n_baseline": "n_train", "n_current": "n_test"})
 
 
 def score_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each detector's scores of every payment week lie from those of its first week."""
     scores = by_detector(read_scores(spark, data_dir)).withColumn("week_start", F.expr(week_start()))
-    payments = scores.select(ID, "week_start", *DETECTOR_SCORES).distinct()
+    payments = stage(scores.select(ID, "week_start", *DETECTOR_SCORES).distinct().drop(ID))
     return ks_by_period(payments, list(DETECTOR_SCORES), "week_start").withColumnRenamed("column_name", "detector")

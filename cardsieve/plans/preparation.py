@@ -19,7 +19,7 @@ from cardsieve.plans.etl import build_cleaned
 from cardsieve.session import concurrently
 from cardsieve.sources.model_store import model_folder
 from cardsieve.sources.schemas import ID, LABEL
-from cardsieve.sources.splits import Split, read_raw_table, read_split
+from cardsieve.sources.splits import Split, read_payments, read_raw_table, read_split
 from cardsieve.sources.tables import local_table, write_table
 from cardsieve.sources.workspace import new_folder
 
@@ -67,7 +67,7 @@ def minmax_scaling(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """The numeric columns of new payments, filled and scaled by the training split's ranges, without clipping."""
     train = read_split(spark, data_dir, "train")
     imputer, scaler = _fit_numeric_scaler(spark, train, work_dir or new_folder(spark, "scaler"))
-    new_rows = read_split(spark, data_dir, "test").distinct().joined().select(ID, *scaler.columns)
+    new_rows = read_payments(spark, data_dir, "test").select(ID, *scaler.columns)
     return pack_families(scaler.to_unit_range(imputer.transform(new_rows)))
 
 
@@ -147,6 +147,6 @@ def prepare_training_features(
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both detector inputs for each distinct new payment, from the saved preprocessors alone."""
     preprocessor = Preprocessor.load(spark, data_dir)
-    return preprocessor.transform(read_split(spark, data_dir, "test").distinct().joined()).select(
+    return preprocessor.transform(read_payments(spark, data_dir, "test")).select(
         ID, preprocessor.minmax_features().alias("minmax_features"), preprocessor.components().alias("components")
     )

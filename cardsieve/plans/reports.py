@@ -16,7 +16,7 @@ from cardsieve.evaluation import estimates, metrics
 from cardsieve.functions.calendar import payment_date
 from cardsieve.functions.numbers import exact_share, finite_or, top_size
 from cardsieve.functions.scores import DETECTOR_SCORES, ENSEMBLE_SCORE, HAS_SCORES, SCORE_COLUMNS, Weights
-from cardsieve.functions.sqltext import literal_array
+from cardsieve.functions.sqltext import array_of, literal_array
 from cardsieve.operators.quantiles import percentile
 from cardsieve.operators.ranking import Ranking, number_rows
 from cardsieve.operators.reshape import finite_values, for_every_column
@@ -125,6 +125,23 @@ def card_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_amount_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the money lost to fraud each detector's top 1% of the distinct labelled payments would catch."""
+    scores = _all_scores(spark, data_dir)
+    rows = stage(read_labelled_scores(spark, data_dir).select(ID, LABEL, "transaction_amt", *SCORE_COLUMNS).distinct())
+    verdicts = (f"struct('{name}', {is_top})" for name, is_top in metrics.top_sets(rows, scores).items())
+    frauds = rows.where(f"{LABEL} = 1").selectExpr(
+        f"{finite_or('transaction_amt', '0')} AS amount", f"inline({array_of(verdicts)}) AS (detector, is_caught)"
+    )
+    totals = frauds.groupBy("detector").agg(
+        F.expr("count(*) AS n_frauds"),
+        F.expr("count_if(is_caught) AS n_caught"),
+        F.expr("sum(amount) AS fraud_amount"),
+        F.expr("sum(if(is_caught, amount, 0)) AS caught_amount"),
+    )
+    return totals.withColumn("caught_share", F.try_divide("caught_amount", "fraud_amount"))
+
+
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and frauds by which detectors have them in their top 1%: where these agree, and what each adds."""
     rows = stage(read_labelled_scores(spark, data_dir).select(ID, LABEL, *SCORE_COLUMNS).distinct())
@@ -158,9 +175,9 @@ def write_dashboard(
 ) -> DataFrame:
     """Write ``precision_curves`` and ``precision_table`` for stored labelled scores, and return the table.
 
-    The weights are normalised first. The table's depths are points of the curves, so the rows are ranked once.
+    The table's depths are points of the curves, so the rows are ranked once.
     """
-    curves = metrics.precision_curve(rows, weights.normalised().all_scores(), by, tiebreak)
+    curves = metrics.precision_curve(rows, weights.all_scores(), by, tiebreak)
     stored = write_table(curves, out_dir, "precision_curves")
     key_points = stored.where(F.col("per_mille").isin([round(1000 * share) for share in metrics.KEY_SHARES]))
     table = metrics.with_lift(key_points).selectExpr(

@@ -90,6 +90,17 @@ SELECT card1, count(*) AS n_rows, count(*) FILTER (is_alert) AS n_alerts,
 FROM {_REVIEWED} GROUP BY card1
 """
 
+CAUGHT_AMOUNTS = f"""
+WITH scores AS (
+    SELECT transaction_id, is_fraud, if(isfinite(transaction_amt), transaction_amt, 0) AS amount, {FOUR_SCORES}
+    FROM (SELECT DISTINCT * FROM {LABELLED}), {SAVED_WEIGHTS}
+),
+verdicts AS (SELECT *, rank_no <= greatest(1, n_rows // 100) AS is_caught FROM {ranked("scores", "detector")})
+SELECT detector, count(*) AS n_frauds, count(*) FILTER (is_caught) AS n_caught, sum(amount) AS fraud_amount,
+    sum(if(is_caught, amount, 0)) AS caught_amount, caught_amount / nullif(fraud_amount, 0) AS caught_share
+FROM verdicts WHERE is_fraud = 1 GROUP BY detector
+"""
+
 DETECTOR_OVERLAP = f"""
 SELECT in_iso, in_ae, in_gmm, count(*) AS n_rows, sum(is_fraud)::BIGINT AS n_frauds, avg(is_fraud) AS fraud_rate
 FROM (SELECT is_fraud, {each(_IN_TOP, ["iso", "ae", "gmm"])} FROM (SELECT DISTINCT * FROM {LABELLED})) GROUP BY ALL

@@ -1,25 +1,32 @@
-"""Session set-up, and running independent Spark jobs side by side."""
+"""Session settings, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_WIDE_ROW_DEFAULTS = {"spark.sql.codegen.maxFields": "30", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has no value of its own for, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Keep generated methods under 8000 bytes, unless the session has its own limit.
+    """Have Spark compile operators on wide rows one by one rather than fused. Results do not depend on this.
 
-    The JVM only interprets longer methods, and rows of about a hundred columns produce them: joins and
-    projections then take twice as long. Results do not depend on this setting.
+    Fusing them gives methods too long, or with too many parameters, for the JVM to optimise: on a million payments,
+    building features and dropping copies then take four to eight times as long.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+    set_defaults(spark, _WIDE_ROW_DEFAULTS)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

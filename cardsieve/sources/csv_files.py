@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import csv_fields
+from cardsieve.functions.scores import IS_MEASURABLE
 from cardsieve.functions.sqltext import array_of, quoted
-from cardsieve.sources.schemas import CSV_COLUMNS, require_columns
+from cardsieve.sources.schemas import CSV_COLUMNS, ID, require_columns
 from cardsieve.sources.tables import read_table, table_path
-from cardsieve.sources.workspace import exists, stage
+from cardsieve.sources.workspace import exists, is_complete, stage
 
 # Inner quotes are doubled, a backslash means nothing, and text keeps its spaces.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 
 
 def snake_case(name: str) -> str:
@@ -23,9 +25,12 @@ def snake_case(name: str) -> str:
     return re.sub(r"\W+", "_", re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name)).lower()
 
 
-def _read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """All columns as text, null where missing. Files whose headers differ are refused, not read by position."""
-    text = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **_DIALECT)
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, null where missing. Files whose headers differ are refused, not read by position.
+
+    Only the task-sized parts that Spark wrote may hold line breaks in a field. Any other file stays splittable.
+    """
+    text = spark.read.csv(path, enforceSchema=False, multiLine=is_complete(spark, path), **_DIALECT)
     return text.selectExpr(*(f"{csv_fields.present(quoted(c))} AS {quoted(snake_case(c))}" for c in text.columns))
 
 
@@ -36,20 +41,27 @@ def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, with column names in snake case.
 
-    Without ``types``, one extra pass infers each column's type from all its values.
+    Without ``types``, one extra pass infers each column's type from all its values. Infinite numbers are missing.
     """
     fields = _read_fields(spark, path)
     if types is None:
         values = fields.selectExpr(f"posexplode({array_of(map(quoted, fields.columns))}) AS (column_no, field)")
-        inferred = dict(values.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
+        finite = values.withColumn("field", F.when(~F.col("field").rlike(_INFINITY), F.col("field")))
+        inferred = dict(finite.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
         types = {name: inferred.get(no, csv_fields.TYPE_WITHOUT_VALUES) for no, name in enumerate(fields.columns)}
     return _typed(require_columns(fields, types, path), types)
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The id, label and three scores of a scored CSV; raises ``ValueError`` if one of these columns is absent."""
+    """The rows of a scored CSV that have a label and three scores, parsed once into a scratch table.
+
+    Raises ``ValueError`` if one of these columns is absent. Without an id column, rows are numbered as they are read.
+    """
+    fields = _read_fields(spark, path)
+    if ID not in fields.columns:
+        fields = fields.withColumn(ID, F.monotonically_increasing_id().cast("string"))
     types = CSV_COLUMNS["scored"]
-    return _typed(require_columns(_read_fields(spark, path, multi_line=True), types, path), types)
+    return stage(_typed(require_columns(fields, types, path), types)).where(IS_MEASURABLE)
 
 
 def csv_path(folder: str, name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.functions.scores import DETECTOR_SCORES, HAS_LABEL, HAS_SCORES
+from cardsieve.functions.scores import DETECTOR_SCORES, IS_MEASURABLE
 from cardsieve.sources.tables import read_table
 
 
@@ -14,7 +14,7 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that precision can be measured on: those with a settled label and three finite scores."""
-    return read_scores(spark, data_dir).where(f"{HAS_LABEL} AND {HAS_SCORES}")
+    return read_scores(spark, data_dir).where(IS_MEASURABLE)
 
 
 def by_detector(scores: DataFrame) -> DataFrame:

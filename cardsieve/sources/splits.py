@@ -33,9 +33,9 @@ class Split:
         """The rows with the lowest ids of each table, for quick experiments."""
         return Split(self.transactions.orderBy(ID).limit(n_rows), self.identities.orderBy(ID).limit(n_rows))
 
-    def spread(self) -> Split:
+    def spread(self, *keys: str) -> Split:
         """The split with its payments shared among all cores, even if they lie in one small file."""
-        return Split(spread(self.transactions, ID), self.identities)
+        return Split(spread(self.transactions, *keys), self.identities)
 
     def column_groups(self) -> list[DataFrame]:
         """The joined rows as two tables side by side, for a split without repeated ids.
@@ -67,5 +67,5 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:
 
 def read_payments(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """One joined row per payment, ready for costly per-row work. Only the training split is free of copies."""
-    raw = read_split(spark, data_dir, split).spread()
-    return (raw if split == "train" else raw.distinct()).joined()
+    raw = read_split(spark, data_dir, split)
+    return (raw.spread(ID) if split == "train" else raw.distinct()).joined()

@@ -39,7 +39,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(values, schema=to_arrow_schema(columns)), columns)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share a scan among all cores if its files cannot be split that far; call it before costly per-row work.
 
     A table with enough files or row groups, as every large one has, is returned as it is.
@@ -48,4 +48,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     if 2 * len(scan.inputFiles()) > cores:
         return scan
     busy_tasks = scan.select(F.spark_partition_id()).distinct().take(cores)
-    return scan if 2 * len(busy_tasks) > cores else scan.repartition(cores, key)
+    return scan if 2 * len(busy_tasks) > cores else scan.repartition(cores, *keys)

@@ -11,20 +11,25 @@ from cardsieve.functions.calendar import hour_start
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.scores import ENSEMBLE_SCORE, HAS_LABEL, SCORE_COLUMNS
 from cardsieve.operators.cleaning import without_nans
-from cardsieve.operators.joins import enrich, one_per_id
-from cardsieve.operators.reshape import column_name, for_every_column, melt, numeric_columns, pack_families, union_all
+from cardsieve.operators.reshape import (
+    column_name,
+    for_every_column,
+    numbers_or_nulls,
+    numeric_columns,
+    pack_families,
+    union_all,
+)
 from cardsieve.sources.schemas import ID, LABEL
-from cardsieve.sources.tables import read_table, table_path
+from cardsieve.sources.tables import table_path
 from cardsieve.sources.workspace import new_folder
-from cardsieve.streaming.runner import catch_up, maintain, read_stream
+from cardsieve.streaming.runner import catch_up, maintain, read_new_payments, read_stream
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score each new payment once with the saved model, however late or often it arrives, into ``stream_scores``."""
     work_dir = work_dir or new_folder(spark, "stream")
-    payments = read_stream(spark, data_dir, "test_transaction").dropDuplicates([ID])
-    joined = enrich(payments, one_per_id(read_table(spark, data_dir, "test_identity")))
-    scores = Ensemble.load(spark, data_dir).score(joined).select(ID, *SCORE_COLUMNS, ENSEMBLE_SCORE)
+    scored = Ensemble.load(spark, data_dir).score(read_new_payments(spark, data_dir))
+    scores = scored.select(ID, *SCORE_COLUMNS, ENSEMBLE_SCORE)
     path = table_path(work_dir, "stream_scores")
     catch_up(spark, scores.writeStream.format("parquet").option("path", path), work_dir, "stream_scores")
     return spark.read.schema(scores.schema).parquet(path)
@@ -56,7 +61,7 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str |
     payments = read_stream(spark, data_dir, "train_transaction")
     columns = numeric_columns(payments)
     statistics = (
-        melt(payments, columns, finite_or("double({0})"))
+        numbers_or_nulls(payments, columns)
         .groupBy("column_no")
         .agg(
             F.expr("count(value) AS n_values"),

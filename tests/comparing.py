@@ -12,6 +12,7 @@ from cardsieve.sources.schemas import SCHEMAS
 def run_sql(data_dir, sql):
     """The result as an Arrow table."""
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
