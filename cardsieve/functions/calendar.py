@@ -6,11 +6,14 @@ nor daylight saving can move a payment to another hour.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sqltext import literal_array
 from cardsieve.sources.schemas import TIME_OFFSET
 
 # The moment from which payment offsets count.
@@ -38,15 +41,17 @@ def hour_start(offset: str = TIME_OFFSET) -> str:
 def time_expressions(offset: str = TIME_OFFSET, epoch: datetime = EPOCH, decimals: int | None = None) -> dict[str, str]:
     """Weekday (Monday is 0), hour, month, and the hour as a point on a circle, so that 23:00 lies next to 00:00."""
     time = payment_time(offset, epoch)
-    angle = f"2 * pi() * hour({time}) / 24"
-    circle = {"hour_sin": f"sin({angle})", "hour_cos": f"cos({angle})"}
-    if decimals is not None:
-        circle = {name: f"round({value}, {decimals})" for name, value in circle.items()}
+
+    def by_hour(function: Callable[[float], float]) -> str:
+        values = (function(2 * math.pi * hour / 24) for hour in range(24))
+        return f"{literal_array(x if decimals is None else round(x, decimals) + 0.0 for x in values)}[hour({time})]"
+
     return {
         "dow": f"tinyint(weekday({time}))",
         "hour": f"tinyint(hour({time}))",
         "month": f"tinyint(month({time}))",
-        **circle,
+        "hour_sin": by_hour(math.sin),
+        "hour_cos": by_hour(math.cos),
     }
 
 

@@ -39,11 +39,11 @@ def covers(position: str) -> str:
 
 def running_totals(totals: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
     """Add ``cum_x`` and ``total_x`` for each column ``x`` of ``sums``, in groups that are known to be small."""
-    group = f"PARTITION BY {', '.join(by)}"
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
     return totals.selectExpr(
         "*",
-        *(f"sum({x}) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS cum_{x}" for x in sums),
-        *(f"sum({x}) OVER ({group}) AS total_{x}" for x in sums),
+        *(f"sum({x}) OVER ({window} AND CURRENT ROW) AS cum_{x}" for x in sums),
+        *(f"sum({x}) OVER ({window} AND UNBOUNDED FOLLOWING) AS total_{x}" for x in sums),
     )
 
 

@@ -79,16 +79,14 @@ def holdout_weight_validation(spark: SparkSession, data_dir: str, holdout_share:
     return precisions.selectExpr("subset", *weights.columns(), "n_rows", *_RESULT)
 
 
-def run_metrics_log(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
+def run_metrics_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Choose and save the weights, and add the run's metrics to the table ``run_metrics``."""
     work_dir = work_dir or new_folder(spark, "runs")
     rows = read_labelled_scores(spark, data_dir)
     weights = choose_weights(rows) or Weights()
     recorded, _ = concurrently(
         spark,
-        lambda: record_run(spark, work_dir, run_metrics(rows, weights), run_id),
+        lambda: record_run(spark, work_dir, run_metrics(rows, weights)),
         lambda: save_weights(spark, work_dir, weights),
     )
     return recorded

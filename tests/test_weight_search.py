@@ -45,17 +45,17 @@ def hits_by_point(precisions):
 
 
 @pytest.mark.parametrize("alter", [with_tie_at_the_cut, with_copies_at_the_cut, with_extreme_and_constant_scores])
-def test_narrowing_brackets_gives_the_hits_of_a_full_sort(spark, alter):
+def test_narrowing_brackets_gives_the_hits_of_a_full_sort_at_the_first_try(spark, caplog, alter):
     rows = alter(scored(20_000))
     precisions = grid_precisions(to_spark(spark, rows), step=0.1, share=0.05, sample_rows=2000).collect()
-    assert len(precisions) == 66
+    assert len(precisions) == 66 and "missed" not in caplog.text
     assert hits_by_point(precisions) == grid_hits(rows, 10, len(rows) // 20)
 
 
-def test_brackets_that_miss_do_not_change_the_result(spark):
+def test_brackets_that_miss_do_not_change_the_result(spark, caplog):
     rows = scored(5000)
     precisions = grid_precisions(to_spark(spark, rows), step=0.1, share=0.1, sample_rows=1000, margin=0).collect()
-    assert hits_by_point(precisions) == grid_hits(rows, 10, 500)
+    assert hits_by_point(precisions) == grid_hits(rows, 10, 500) and "missed" in caplog.text
 
 
 def test_groups_of_very_different_sizes_are_searched_apart(spark):
