@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.vectors import reuse_freed_memory, to_matrix
+from cardsieve.operators.joins import ID_HASH
 from cardsieve.sources.schemas import ID
 
 Summarise = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
@@ -123,7 +124,7 @@ def dealt(rows: DataFrame, n_shards: int) -> DataFrame:
 
     What is fitted on them does not depend on how the input was partitioned, and a lost partition is rebuilt exactly.
     """
-    return rows.repartition(n_shards, ID).sortWithinPartitions(ID)
+    return rows.repartition(n_shards, F.expr(ID_HASH)).sortWithinPartitions(ID)
 
 
 def shard_count(n_rows: int, least_rows: int = 8_192, most_rows: int = 262_144, wanted: int = 8) -> int:

@@ -12,13 +12,19 @@ from cardsieve.functions.sqltext import quoted
 from cardsieve.sources.schemas import ID
 from cardsieve.sources.workspace import checkpoint
 
+# A key to partition by that no join shares, so that Spark never drops such a repartition as redundant.
+ID_HASH = f"xxhash64(bigint({ID}))"
+
 BROADCAST_BYTES = 32 << 20
 _SALT = "_salt"
 _N_SALTS = 1024
 
 
 def enrich(transactions: DataFrame, facts: DataFrame, key: str = ID) -> DataFrame:
-    """Left-join ``facts`` on ``key``. A column that both sides have is kept twice, with ``_x`` and ``_y`` appended."""
+    """Left-join ``facts`` on ``key``. A column that both sides have is kept twice, with ``_x`` and ``_y`` appended.
+
+    Copies of a payment stay. If there are very many, adaptive execution splits their partition as a skewed one.
+    """
     shared = (set(transactions.columns) & set(facts.columns)) - {key}
     if shared:
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})

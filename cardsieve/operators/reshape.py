@@ -61,7 +61,10 @@ def melt(table: Table, columns: Sequence[str], value: str = "{}", keep: Sequence
         own = {column_no: name for column_no, name in enumerate(columns) if name in names}
         if own:
             cells = array_of(value.format(quoted(name)) for name in own.values())
-            cell_rows = group.selectExpr(*keep, f"posexplode({cells}) AS (slot, value)")
+            # Packed first, the rows are narrow enough for Spark to fuse the explosion with the aggregate after it.
+            # An inner explosion would build each list a second time, to test whether it is empty.
+            packed = group.selectExpr(*keep, f"{cells} AS cells")
+            cell_rows = packed.selectExpr(*keep, "posexplode_outer(cells) AS (slot, value)")
             melted.append(cell_rows.selectExpr(*keep, f"{literal_array(own)}[slot] AS column_no", "value"))
     if not melted:
         raise ValueError("none of the requested columns is in the table")

@@ -1,4 +1,4 @@
-"""Estimates per column from mergeable sketches: one pass, and one small sketch per column and task to shuffle."""
+"""Estimates per column from mergeable sketches: one pass, and one sketch per column and task to shuffle."""
 
 from __future__ import annotations
 
@@ -14,15 +14,14 @@ from cardsieve.operators.reshape import (
     Table,
     column_groups,
     column_name,
-    finite_values,
     floating_columns,
     for_every_column,
     melt,
     with_expressions,
 )
 
-# A rank error of at most 0.02%, and a standard error of 0.8% for distinct counts.
-_QUANTILE_ACCURACY = 5_000
+# These give standard errors below 0.01% for a quantile's rank, and of 0.8% for a distinct count.
+_KLL_SIZE = 16_384
 _LOG2_REGISTERS = 14
 
 
@@ -30,17 +29,25 @@ def approx_quantiles(
     table: Table, columns: Sequence[str], shares: Sequence[float], alias: str = "column_name"
 ) -> DataFrame:
     """Per column, the exact ``n_values`` of finite values and the list ``quantiles``, null if there is no value."""
-    summary = (
-        finite_values(table, columns)
-        .groupBy("column_no")
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr(f"percentile_approx(value, {literal_array(shares)}, {_QUANTILE_ACCURACY}) AS quantiles"),
-        )
+    sketches = melt([_quantile_sketches(group, columns) for group in column_groups(table)], columns)
+    merged = sketches.groupBy("column_no").agg(F.expr("kll_merge_agg_double(value) AS sketch"))
+    summary = merged.withColumn("n_values", F.kll_sketch_get_n_double("sketch")).selectExpr(
+        "column_no",
+        "n_values",
+        f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {literal_array(shares)}), NULL) AS quantiles",
     )
     return for_every_column(summary, columns, alias).fillna(0, "n_values")
 
 
+def _quantile_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row of sketches per core. They are large, so no single task should merge those of all input partitions."""
+    own = [quoted(name) for name in rows.columns if name in columns]
+    merger = f"spark_partition_id() % {rows.sparkSession.sparkContext.defaultParallelism} AS _merger"
+    finite = rows.selectExpr(merger, *(f"{finite_or(f'double({name})')} AS {name}" for name in own))
+    sketches = (F.expr(f"kll_sketch_agg_double({name}, {_KLL_SIZE}) AS {name}") for name in own)
+    return finite.groupBy("_merger").agg(F.count("*"), *sketches)
+
+
 def approx_level_counts(table: Table, columns: Sequence[str]) -> DataFrame:
     """Per column of text or codes, the exact ``n_values`` that are not missing and their estimated ``n_levels``."""
     present = [

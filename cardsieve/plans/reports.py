@@ -163,7 +163,7 @@ def contamination_thresholds(
 def approx_score_thresholds(
     spark: SparkSession, data_dir: str, top_percents: Sequence[int] = (1, 3, 5, 10)
 ) -> DataFrame:
-    """Each detector's alert thresholds for several review depths from a single pass, within 0.02% of their rank."""
+    """Each detector's alert thresholds for several review depths from a single pass, within 0.1% of their rank."""
     shares = [(100 - percent) / 100 for percent in top_percents]
     sketches = approx_quantiles(by_detector(read_scores(spark, data_dir)), list(DETECTOR_SCORES), shares, "detector")
     depths = sketches.selectExpr("*", f"posexplode({literal_array(top_percents)}) AS (place, top_pct)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -12,21 +12,15 @@ from pyspark.sql import SparkSession
 _WIDE_ROW_DEFAULTS = {"spark.sql.codegen.maxFields": "30", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those settings that the session has no value of its own for, and return their keys."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
-
-
 def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Have Spark compile operators on wide rows one by one rather than fused. Results do not depend on this.
+    """Have Spark compile operators on wide rows one by one rather than fused, unless the session says otherwise.
 
     Fusing them gives methods too long, or with too many parameters, for the JVM to optimise: on a million payments,
-    building features and dropping copies then take four to eight times as long.
+    building features and dropping copies then take four to eight times as long. Results do not depend on this.
     """
-    set_defaults(spark, _WIDE_ROW_DEFAULTS)
+    for key, value in _WIDE_ROW_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import enrich, one_per_id
+from cardsieve.operators.joins import ID_HASH, enrich, one_per_id
 from cardsieve.session import concurrently, tune_for_wide_rows
 from cardsieve.sources.csv_files import csv_path, read_csv
 from cardsieve.sources.schemas import ID, LABEL, require_columns
@@ -33,7 +34,7 @@ class Split:
         """The rows with the lowest ids of each table, for quick experiments."""
         return Split(self.transactions.orderBy(ID).limit(n_rows), self.identities.orderBy(ID).limit(n_rows))
 
-    def spread(self, *keys: str) -> Split:
+    def spread(self, *keys: Column) -> Split:
         """The split with its payments shared among all cores, even if they lie in one small file."""
         return Split(spread(self.transactions, *keys), self.identities)
 
@@ -68,4 +69,4 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:
 def read_payments(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """One joined row per payment, ready for costly per-row work. Only the training split is free of copies."""
     raw = read_split(spark, data_dir, split)
-    return (raw.spread(ID) if split == "train" else raw.distinct()).joined()
+    return (raw.spread(F.expr(ID_HASH)) if split == "train" else raw.distinct()).joined()

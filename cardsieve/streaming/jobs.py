@@ -11,48 +11,69 @@ from cardsieve.functions.calendar import hour_start
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.scores import ENSEMBLE_SCORE, HAS_LABEL, SCORE_COLUMNS
 from cardsieve.operators.cleaning import without_nans
-from cardsieve.operators.reshape import (
-    column_name,
-    for_every_column,
-    numbers_or_nulls,
-    numeric_columns,
-    pack_families,
-    union_all,
-)
-from cardsieve.sources.schemas import ID, LABEL
-from cardsieve.sources.tables import table_path
+from cardsieve.operators.joins import enrich
+from cardsieve.operators.reshape import column_name, numbers_or_nulls, numeric_columns, pack_families, union_all
+from cardsieve.sources.batch_log import BatchLog
+from cardsieve.sources.schemas import ID, LABEL, SCHEMAS, ddl
+from cardsieve.sources.tables import read_table, table_path
 from cardsieve.sources.workspace import new_folder
-from cardsieve.streaming.runner import catch_up, maintain, read_new_payments, read_stream
+from cardsieve.streaming.runner import catch_up, first_deliveries, id_span, maintain, new_payments, read_stream
+
+_IS_ALERT = f"{finite_or('iso_score')} > 0"
+_HOURLY_COUNTS = {
+    "n_rows": "true",
+    "n_alerts": _IS_ALERT,
+    "n_settled": f"{_IS_ALERT} AND {HAS_LABEL}",
+    "hits": f"{_IS_ALERT} AND {LABEL} = 1",
+}
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score each new payment once with the saved model, however late or often it arrives, into ``stream_scores``."""
     work_dir = work_dir or new_folder(spark, "stream")
-    scored = Ensemble.load(spark, data_dir).score(read_new_payments(spark, data_dir))
-    scores = scored.select(ID, *SCORE_COLUMNS, ENSEMBLE_SCORE)
-    path = table_path(work_dir, "stream_scores")
-    catch_up(spark, scores.writeStream.format("parquet").option("path", path), work_dir, "stream_scores")
-    return spark.read.schema(scores.schema).parquet(path)
+    model, identities = Ensemble.load(spark, data_dir), read_table(spark, data_dir, "test_identity")
+    columns = {ID: "bigint", **dict.fromkeys([*SCORE_COLUMNS, ENSEMBLE_SCORE], "double")}
+    scores = BatchLog(spark, table_path(work_dir, "stream_scores"), ddl(columns))
+
+    def score(batch: DataFrame, batch_no: int) -> None:
+        payments = new_payments(batch, scores.read(before=batch_no), identities)
+        scores.write(model.score(payments).select(*columns), batch_no)
+
+    catch_up(read_stream(spark, data_dir, "test_transaction"), score, work_dir, "stream_scores")
+    return scores.read()
 
 
 def stream_identity_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``joined`` current while payments and identity facts arrive apart, in any order and with any delay.
 
-    An outer join of two streams holds a payment back until a watermark gives up on its identity. Grouping both sides by
-    id shows it at once and completes it later, and drops redelivered copies on the way.
+    Spark's outer join of two streams would hold a payment back until a watermark gives up on its identity. Here it is
+    written at once, and again if its identity comes later. Identity facts wait in ``identities``.
     """
-    sides = {side: read_stream(spark, data_dir, f"test_{side}") for side in ("transaction", "identity")}
-    arrivals = union_all(rows.selectExpr(ID, f"struct(* EXCEPT ({ID})) AS {side}") for side, rows in sides.items())
-    pairs = arrivals.groupBy(ID).agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
-    joined = without_nans(pairs.where("transaction IS NOT NULL").select(ID, "transaction.*", "identity.*"))
-    return pack_families(maintain(joined, "update", work_dir or new_folder(spark, "stream"), "joined").current([ID]))
+    work_dir = work_dir or new_folder(spark, "stream")
+    tables = ("test_transaction", "test_identity")
+    payment_columns, identity_columns = (SCHEMAS[name] for name in tables)
+    identities = BatchLog(spark, table_path(work_dir, "identities"), ddl(identity_columns))
+    joined = BatchLog(spark, table_path(work_dir, "joined"), ddl(payment_columns | identity_columns))
+
+    def join(batch: DataFrame, batch_no: int) -> None:
+        nearby = id_span(batch)
+        payments, facts = (batch.where(F.col("source") == name).selectExpr(*SCHEMAS[name]) for name in tables)
+        old_facts = identities.read(before=batch_no).where(nearby)
+        old_payments = joined.read(before=batch_no).where(nearby).selectExpr(*payment_columns)
+        new_facts = identities.write(first_deliveries(facts, old_facts), batch_no)
+        changed = first_deliveries(payments, old_payments).union(old_payments.join(new_facts, ID, "left_semi"))
+        joined.write(without_nans(enrich(changed, old_facts.union(new_facts))), batch_no)
+
+    arrivals = union_all(read_stream(spark, data_dir, name).withColumn("source", F.lit(name)) for name in tables)
+    catch_up(arrivals, join, work_dir, "joined")
+    return pack_families(joined.current([ID]))
 
 
 def stream_level_frequencies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``stream_level_counts`` current, and return every level with its share of all payments so far."""
     work_dir = work_dir or new_folder(spark, "stream")
     counts = count_levels(filled(read_stream(spark, data_dir, "train_transaction")))
-    table = maintain(counts, "update", work_dir, "stream_level_counts").current(LEVEL_KEY)
+    table = maintain(counts, work_dir, "stream_level_counts", "update").current(LEVEL_KEY)
     return with_shares(table, rows_counted(table))
 
 
@@ -71,26 +92,28 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str |
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
         )
-        .selectExpr(column_name(columns), "*")
+        .selectExpr(column_name(columns), "* EXCEPT (column_no)")
     )
-    table = maintain(statistics, "complete", work_dir or new_folder(spark, "stream"), "column_statistics").latest()
-    return for_every_column(table.drop("column_name"), columns).fillna(0, ["n_values", "n_missing"])
+    return maintain(statistics, work_dir or new_folder(spark, "stream"), "column_statistics", "complete").latest()
 
 
 def stream_hourly_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``hourly_alerts`` current: the forest's alerts and their precision per payment hour, past hours included."""
-    payments = read_stream(spark, data_dir, "scored_transaction").selectExpr(
-        ID, LABEL, f"{hour_start()} AS hour_start", f"{finite_or('iso_score')} > 0 AS is_alert"
-    )
-    hours = (
-        payments.dropDuplicates([ID])
-        .groupBy("hour_start")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(is_alert) AS n_alerts"),
-            F.expr(f"count_if(is_alert AND {HAS_LABEL}) AS n_settled"),
-            F.expr(f"count_if(is_alert AND {LABEL} = 1) AS hits"),
-        )
-        .withColumn("alert_precision", F.try_divide("hits", "n_settled"))
-    )
-    return maintain(hours, "update", work_dir or new_folder(spark, "stream"), "hourly_alerts").current(["hour_start"])
+    work_dir = work_dir or new_folder(spark, "stream")
+    flags = (f"if({condition}, 1L, 0L) AS {name}" for name, condition in _HOURLY_COUNTS.items())
+    scored = read_stream(spark, data_dir, "scored_transaction")
+    arrivals = scored.selectExpr(ID, f"{hour_start()} AS hour_start", *flags)
+    counted = BatchLog(spark, table_path(work_dir, "counted_payments"), arrivals.schema)
+    hours = BatchLog(spark, table_path(work_dir, "hourly_alerts"), _per_hour(arrivals).schema)
+
+    def count(batch: DataFrame, batch_no: int) -> None:
+        new = counted.write(first_deliveries(batch, counted.read(before=batch_no).where(id_span(batch))), batch_no)
+        hours.write(_per_hour(union_all([hours.latest(before=batch_no), new])), batch_no)
+
+    catch_up(arrivals, count, work_dir, "hourly_alerts")
+    return hours.latest()
+
+
+def _per_hour(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOURLY_COUNTS))
+    return totals.withColumn("alert_precision", F.try_divide("hits", "n_settled"))
