@@ -29,7 +29,7 @@ from cardsieve.sources.csv_files import read_scored_csv
 from cardsieve.sources.model_store import load_weights
 from cardsieve.sources.run_log import read_runs
 from cardsieve.sources.splits import SPLIT_NAMES
-from cardsieve.sources.tables import spread, write_table
+from cardsieve.sources.tables import read_parquet, spread, write_table
 from cardsieve.streaming import jobs, retraining
 
 _BATCH_MODULES = (etl, csv_drop, encoding, preparation, detection, training, scoring, reports, weighting, monitoring)
@@ -66,7 +66,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def infer(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of joined rows, raw or cleaned, into OUT/scored.csv."""
-    scoring.infer(spread(spark.read.parquet(args.table)), args.model, args.out)
+    scoring.infer(spread(read_parquet(spark, args.table)), args.model, args.out)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -27,7 +27,7 @@ from cardsieve.session import concurrently
 from cardsieve.sources.model_store import load_part, save_part
 from cardsieve.sources.schemas import TIME_OFFSET, require_columns
 
-FEATURES = "features"
+FEATURES = "feature_vector"
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class FeatureEncoder:
         return {name: features[name] for name in self.names}
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features``. Raises ``ValueError`` if ``rows`` lacks a column that it is built from."""
+        """Add ``feature_vector``. Raises ``ValueError`` if ``rows`` lacks a column that it is built from."""
         require_columns(rows, [TIME_OFFSET, *self.fills, *self.levels.shares], "the input")
         return rows.withColumn(FEATURES, F.expr(array_of(f"double({sql})" for sql in self.expressions().values())))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import csv_fields
 from cardsieve.functions.scores import IS_MEASURABLE
 from cardsieve.functions.sqltext import array_of, quoted
-from cardsieve.sources.schemas import CSV_COLUMNS, ID, require_columns
+from cardsieve.sources.schemas import CSV_COLUMNS, ID, require_columns, snake_case
 from cardsieve.sources.tables import read_table, table_path
 from cardsieve.sources.workspace import exists, is_complete, stage
 
@@ -20,11 +19,6 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 
 
-def snake_case(name: str) -> str:
-    """A header name in the tables' spelling: ``DeviceType`` is ``device_type`` and ``id-01`` is ``id_01``."""
-    return re.sub(r"\W+", "_", re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name)).lower()
-
-
 def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     """All columns as text, null where missing. Files whose headers differ are refused, not read by position.
 

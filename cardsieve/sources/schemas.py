@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -113,6 +114,11 @@ CSV_COLUMNS = {
 }
 
 
+def snake_case(name: str) -> str:
+    """A column name in the tables' spelling: ``DeviceType`` is ``device_type`` and ``id-01`` is ``id_01``."""
+    return re.sub(r"\W+", "_", re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name)).lower()
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -11,7 +11,7 @@ from cardsieve.operators.joins import ID_HASH, enrich, one_per_id
 from cardsieve.session import concurrently, tune_for_wide_rows
 from cardsieve.sources.csv_files import csv_path, read_csv
 from cardsieve.sources.schemas import ID, LABEL, require_columns
-from cardsieve.sources.tables import spread, table_path
+from cardsieve.sources.tables import read_parquet, spread, table_path
 from cardsieve.sources.workspace import exists
 
 SPLIT_NAMES = ("train", "test")
@@ -51,8 +51,8 @@ class Split:
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` with its stored schema or, if there is only ``<name>.csv``, that with inferred types."""
     parquet, csv = table_path(data_dir, name), csv_path(data_dir, name)
-    rows = read_csv(spark, csv) if not exists(spark, parquet) and exists(spark, csv) else spark.read.parquet(parquet)
-    return require_columns(rows, [ID], name)
+    only_csv = not exists(spark, parquet) and exists(spark, csv)
+    return require_columns(read_csv(spark, csv) if only_csv else read_parquet(spark, parquet), [ID], name)
 
 
 def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsieve.sources.schemas import SCHEMAS, ddl
+from cardsieve.sources.schemas import SCHEMAS, ddl, snake_case
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(folder, name))
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet table with its stored schema, with column names in snake case."""
+    rows = spark.read.parquet(path)
+    names = [snake_case(name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table, replacing an earlier one of that name, and return the stored rows."""
     path = table_path(folder, name)

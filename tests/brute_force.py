@@ -1,4 +1,4 @@
-"""Plain single-machine versions of the model's formulas and of the metrics. They share no code with the library."""
+"""Plain single-machine versions of the model, the metrics and the CSV rules. They share no code with the library."""
 
 import math
 
@@ -115,3 +115,36 @@ def grid_hits(rows, n_steps, k):
         for i in range(n_steps + 1)
         for j in range(n_steps + 1 - i)
     }
+
+
+def csv_fields(line):
+    """The fields of a line, or none if it breaks the quoting rule."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif state == ("plain" if character == '"' else "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state in ("start", "plain") else "quoted"
+    return None if state == "quoted" else fields
+
+
+def _read_as(kind, field):
+    try:
+        return kind(field) if field and set(field) <= set("0123456789+-.eE ") else None
+    except ValueError:
+        return None
+
+
+def csv_integer(field):
+    value = _read_as(int, field)
+    return value if value is not None and -(2**63) <= value < 2**63 else None
+
+
+def csv_number(field):
+    value = _read_as(float, field)
+    return value if value is not None and math.isfinite(value) else None

@@ -1,23 +1,29 @@
 import os
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving and an odd offset, to show that payment time does not depend on it.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    # The tests run thousands of tiny jobs, for which a quick start matters more than optimised code.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = SparkConf().setMaster("local[4]").setAppName("cardsieve-tests")
-    conf.set("spark.sql.shuffle.partitions", "4").set("spark.driver.memory", "4g")
-    conf.set("spark.ui.enabled", "false").set("spark.ui.showConsoleProgress", "false")
-    # The tests run thousands of tiny jobs, for which a quick start matters more than optimised code.
-    conf.set("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    conf.set("spark.sql.ui.explainMode", "simple").set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    # A zone with daylight saving and an odd offset, to show that payment time does not depend on it.
-    conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    session = SparkSession.builder.config(conf=conf).getOrCreate()
+    session = SparkSession.builder.master("local[4]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
