@@ -21,7 +21,7 @@ def vector_table(spark, matrix):
 
 
 def blobs_with_outliers(n_rows, n_outliers=5):
-    """Two round clusters in four dimensions. The first rows lie far from both."""
+    """Two clusters in four dimensions. The first rows lie far from both."""
     random = np.random.default_rng(1)
     matrix = random.normal(size=(n_rows, 4)) + random.choice([-4, 4], size=(n_rows, 1), p=[0.3, 0.7])
     matrix[:n_outliers] = random.normal(size=(n_outliers, 4)) + [12, -12, 12, -12]
