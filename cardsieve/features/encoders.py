@@ -139,7 +139,8 @@ class FrequencyEncoder:
                 level = F.expr(finite_or("value") if kind in ("float", "double") else "value").alias("level")
                 described = f"{literal(kind)} AS column_type", "string(level) AS level_text", "count AS n_rows"
                 counts.append(cells.groupBy("column_no", level).count().selectExpr("column_no", *described))
-        return cls(stage(union_all(counts).selectExpr(column_name(columns), "*")))
+        # In this order, the lookup of one column skips the pages of the others.
+        return cls(stage(union_all(counts).selectExpr(column_name(columns), "*").sortWithinPartitions("column_no")))
 
     @property
     def output_columns(self) -> list[str]:

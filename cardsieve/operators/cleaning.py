@@ -14,8 +14,8 @@ from cardsieve.functions.sqltext import literal, literal_array, quoted
 from cardsieve.operators.quantiles import exact_medians
 from cardsieve.operators.reshape import (
     Table,
-    column_groups,
     column_name,
+    column_types,
     floating_columns,
     numbers_or_nulls,
     numeric_columns,
@@ -57,10 +57,10 @@ def widen_integers(rows: DataFrame) -> DataFrame:
     return with_expressions(rows, {name: f"bigint({quoted(name)})" for name, kind in rows.dtypes if kind == "int"})
 
 
-def narrowing_report(rows: DataFrame) -> DataFrame:
+def narrowing_report(table: Table) -> DataFrame:
     """For each 64-bit column: the type that narrowing gives it, its finite range and how many values would change."""
-    types = {name: kind for name, kind in rows.dtypes if kind in ("bigint", "double")}
-    values = numbers_or_nulls(rows, list(types))
+    types = {name: kind for name, kind in column_types(table).items() if kind in ("bigint", "double")}
+    values = numbers_or_nulls(table, list(types))
     ranges = values.groupBy("column_no").agg(
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
@@ -102,7 +102,7 @@ class MedianImputer:
     @classmethod
     def fit(cls, table: Table, columns: Sequence[str] | None = None, if_empty: float | None = 0.0) -> MedianImputer:
         """Fit the given or all numeric columns. One without a finite value is filled with ``if_empty``."""
-        types = {name: kind for group in column_groups(table) for name, kind in group.dtypes}
+        types = column_types(table)
         medians = exact_medians(table, numeric_columns(table) if columns is None else columns)
         found = {name: _as_type(median.value, types[name]) for name, median in medians.items() if median.n_values}
         return cls(dict.fromkeys(medians, if_empty) | found)

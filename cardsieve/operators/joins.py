@@ -19,17 +19,40 @@ BROADCAST_BYTES = 32 << 20
 _SALT = "_salt"
 _N_SALTS = 1024
 
+# An id is hot from about this many copies. Beyond the hottest, each holds under 0.1% of the rows and joins as it is.
+_HOT_COPIES = 3_000
+_MOST_HOT_IDS = 1_000
+_ID_SAMPLE_RATE = 0.001
 
-def enrich(transactions: DataFrame, facts: DataFrame, key: str = ID) -> DataFrame:
-    """Left-join ``facts`` on ``key``. A column that both sides have is kept twice, with ``_x`` and ``_y`` appended.
 
-    Copies of a payment stay. If there are very many, adaptive execution splits their partition as a skewed one.
+def enrich(transactions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left-join ``facts`` on the id, and on the salt if ``salt_hot_ids`` gave them one.
+
+    A column that both sides have is kept twice, with ``_x`` and ``_y`` appended.
     """
-    shared = (set(transactions.columns) & set(facts.columns)) - {key}
+    keys = [ID, _SALT] if _SALT in facts.columns else [ID]
+    shared = (set(transactions.columns) & set(facts.columns)) - set(keys)
     if shared:
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
         facts = facts.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    return transactions.join(facts, key, "left")
+    return transactions.join(facts, keys, "left").drop(_SALT)
+
+
+def salt_hot_ids(scan: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides of ``enrich`` so that the copies of a much-repeated id do not meet in one task.
+
+    Adaptive execution alone splits them too little, because it counts bytes and copies compress very well. Only their
+    place tells copies apart, so ``scan`` must come straight from files, which a retried task reads in the same order.
+    """
+    sampled = scan.select(ID).sample(_ID_SAMPLE_RATE, seed=0).groupBy(ID).count()
+    hot = sampled.where(F.col("count") >= _HOT_COPIES * _ID_SAMPLE_RATE).orderBy(F.desc("count")).take(_MOST_HOT_IDS)
+    if not hot:
+        return scan, facts
+    n_salts = F.when(F.col(ID).isin([row[ID] for row in hot]), _N_SALTS).otherwise(1).cast("bigint")
+    return (
+        scan.withColumn(_SALT, F.monotonically_increasing_id() % n_salts),
+        facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )
 
 
 def one_per_id(rows: DataFrame, key: str = ID) -> DataFrame:
@@ -102,8 +125,9 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -
     if by:
         return look_up(rows, Lookup.measured(summary, by))
     values = summary.first()
-    constants = {name: F.lit(values and values[name]).cast(kind) for name, kind in summary.dtypes}
-    return rows.where(F.lit(values is not None)).withColumns(constants)
+    if values is None:
+        rows, values = rows.where("false"), dict.fromkeys(summary.columns)
+    return rows.withColumns({name: F.lit(values[name]).cast(kind) for name, kind in summary.dtypes})
 
 
 def match_counts(transactions: DataFrame, identities: DataFrame) -> DataFrame:

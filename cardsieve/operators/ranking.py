@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sqltext import literal
 from cardsieve.operators.joins import Lookup, join_groups
+from cardsieve.session import shuffle_partitions
 
 # A group of up to this many rows is no larger than a range would be, so a plain window can rank it.
 SMALL_GROUP_ROWS = 65_536
@@ -190,5 +191,5 @@ def number_rows(entries: DataFrame, run_length: int = 100_000) -> DataFrame:
     """
     runs = entries.selectExpr("*", f"explode(sequence(cum_n - n + 1, cum_n, {run_length})) AS run_start")
     ranks = f"explode(sequence(run_start, least(run_start + {run_length - 1}, cum_n))) AS rank_no"
-    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(entries.sparkSession)
     return runs.repartition(n_tasks, "run_start").selectExpr("*", ranks).drop("run_start")

@@ -21,6 +21,10 @@ def column_groups(table: Table) -> list[DataFrame]:
     return [table] if isinstance(table, DataFrame) else list(table)
 
 
+def column_types(table: Table) -> dict[str, str]:
+    return {name: kind for group in column_groups(table) for name, kind in group.dtypes}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
@@ -55,9 +59,10 @@ def melt(table: Table, columns: Sequence[str], value: str = "{}", keep: Sequence
     ``value`` is a SQL template with ``{}`` for the column. One grouped aggregate over these rows serves any number of
     columns in one pass, and compiles far faster than an aggregate per column.
     """
-    melted = []
+    melted, seen = [], set()
     for group in column_groups(table):
-        names = set(group.columns)
+        names = set(group.columns) - seen
+        seen |= names
         own = {column_no: name for column_no, name in enumerate(columns) if name in names}
         if own:
             cells = array_of(value.format(quoted(name)) for name in own.values())

@@ -29,7 +29,8 @@ def approx_quantiles(
     table: Table, columns: Sequence[str], shares: Sequence[float], alias: str = "column_name"
 ) -> DataFrame:
     """Per column, the exact ``n_values`` of finite values and the list ``quantiles``, null if there is no value."""
-    sketches = melt([_quantile_sketches(group, columns) for group in column_groups(table)], columns)
+    groups = [group for group in column_groups(table) if set(group.columns) & set(columns)]
+    sketches = melt([_quantile_sketches(group, columns) for group in groups], columns)
     merged = sketches.groupBy("column_no").agg(F.expr("kll_merge_agg_double(value) AS sketch"))
     summary = merged.withColumn("n_values", F.kll_sketch_get_n_double("sketch")).selectExpr(
         "column_no",
@@ -45,7 +46,7 @@ def _quantile_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     merger = f"spark_partition_id() % {rows.sparkSession.sparkContext.defaultParallelism} AS _merger"
     finite = rows.selectExpr(merger, *(f"{finite_or(f'double({name})')} AS {name}" for name in own))
     sketches = (F.expr(f"kll_sketch_agg_double({name}, {_KLL_SIZE}) AS {name}") for name in own)
-    return finite.groupBy("_merger").agg(F.count("*"), *sketches)
+    return finite.groupBy("_merger").agg(*sketches)
 
 
 def approx_level_counts(table: Table, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.scores import HAS_SCORES, IS_MEASURABLE, SCORE_COLUMNS, Weights
 from cardsieve.operators.csv_lines import CsvLines
-from cardsieve.operators.joins import enrich
+from cardsieve.operators.joins import enrich, salt_hot_ids
 from cardsieve.operators.upsert import upsert_scores
 from cardsieve.plans.reports import write_dashboard
 from cardsieve.session import concurrently
@@ -38,15 +38,16 @@ def _rejected(parsed: DataFrame) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Join the lines of all transaction and identity files into ``interim_csv``; bad lines go to ``quarantine``."""
     work_dir = work_dir or new_folder(spark, "ingest")
-    transactions, identities = concurrently(
-        spark,
-        lambda: _files(spark, data_dir, "transaction_").parsed(CSV_COLUMNS["transaction"], key=ID),
-        lambda: _files(spark, data_dir, "identity_").parsed(CSV_COLUMNS["identity"], key=ID),
+
+    def parse(kind: str) -> DataFrame:
+        lines = _files(spark, data_dir, f"{kind}_").parsed(CSV_COLUMNS[kind], key=ID)
+        return stage(lines.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+
+    transactions, identities = concurrently(spark, lambda: parse("transaction"), lambda: parse("identity"))
+    accepted = salt_hot_ids(
+        transactions.where("reason IS NULL"), identities.where("reason IS NULL").select(*CSV_COLUMNS["identity"])
     )
-    joined = enrich(
-        transactions.where("reason IS NULL").drop("line_text", "reason"),
-        identities.where("reason IS NULL").select(*CSV_COLUMNS["identity"]),
-    ).select("file_name", "line_no", *(CSV_COLUMNS["transaction"] | CSV_COLUMNS["identity"]))
+    joined = enrich(*accepted).select("file_name", "line_no", *(CSV_COLUMNS["transaction"] | CSV_COLUMNS["identity"]))
     interim, _ = concurrently(
         spark,
         lambda: write_table(joined, work_dir, "interim_csv"),

@@ -74,7 +74,7 @@ def minmax_scaling(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def _training_moments(train: Split) -> tuple[FeatureEncoder, Moments]:
     """The encoder of the unrounded training rows, and the moments of their features."""
     encoder = FeatureEncoder.fit(train.column_groups())
-    return encoder, moments(encoder.transform(train.spread().joined()), FEATURES)
+    return encoder, moments(encoder.transform(train.joined(spread_out=True)), FEATURES)
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def pca_projection(spark: SparkSession, data_dir: str, n_components: int = Train
     """Every training payment on the leading principal axes, and how much of it they leave unexplained."""
     train = read_split(spark, data_dir, "train")
     preprocessor = Preprocessor.from_moments(*_training_moments(train), n_components)
-    features = preprocessor.transform(train.spread().joined())
+    features = preprocessor.transform(train.joined(spread_out=True))
     return features.select(ID, preprocessor.projection().alias("projection")).select(ID, "projection.*")
 
 

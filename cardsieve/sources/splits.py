@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import ID_HASH, enrich, one_per_id
+from cardsieve.operators.joins import ID_HASH, enrich, one_per_id, salt_hot_ids
 from cardsieve.session import concurrently, tune_for_wide_rows
 from cardsieve.sources.csv_files import csv_path, read_csv
 from cardsieve.sources.schemas import ID, LABEL, require_columns
@@ -19,31 +19,39 @@ SPLIT_NAMES = ("train", "test")
 
 @dataclass(frozen=True)
 class Split:
+    """Two tables, and whether rows may have been delivered more than once."""
+
     transactions: DataFrame
     identities: DataFrame
+    has_copies: bool
+
+    def joined(self, spread_out: bool = False) -> DataFrame:
+        """Every payment with its identity columns, which are null without a match. Repeated rows multiply.
 
-    def joined(self) -> DataFrame:
-        """Every payment with its identity columns, which are null without a match. Repeated rows multiply."""
-        return enrich(self.transactions, self.identities)
+        ``spread_out`` shares the payments among all cores even if they lie in one small file, for costly work after.
+        """
+        transactions, identities, keys = self.transactions, self.identities, [F.expr(ID_HASH)]
+        if self.has_copies:
+            (transactions, identities), keys = salt_hot_ids(transactions, identities), []
+        return enrich(spread(transactions, *keys) if spread_out else transactions, identities)
 
     def distinct(self) -> Split:
         """The split without redelivered copies."""
-        return Split(one_per_id(self.transactions), one_per_id(self.identities))
+        return Split(one_per_id(self.transactions), one_per_id(self.identities), has_copies=False)
 
     def limited(self, n_rows: int) -> Split:
         """The rows with the lowest ids of each table, for quick experiments."""
-        return Split(self.transactions.orderBy(ID).limit(n_rows), self.identities.orderBy(ID).limit(n_rows))
-
-    def spread(self, *keys: Column) -> Split:
-        """The split with its payments shared among all cores, even if they lie in one small file."""
-        return Split(spread(self.transactions, *keys), self.identities)
+        tables = (table.orderBy(ID).limit(n_rows) for table in (self.transactions, self.identities))
+        return Split(*tables, self.has_copies)
 
     def column_groups(self) -> list[DataFrame]:
-        """The joined rows as two tables side by side, for a split without repeated ids.
+        """The joined rows as tables side by side.
 
-        Statistics of single columns do not need the two sides in one row, and this way the wide payment rows are
-        never shuffled: only their ids are.
+        Statistics of single columns do not need the two sides in one row. So unless copies multiply in the join, the
+        wide payment rows are never shuffled: only their ids are.
         """
+        if self.has_copies:
+            return [self.joined()]
         keys = self.transactions.select(*(name for name in (ID, LABEL) if name in self.transactions.columns))
         return [self.transactions, enrich(keys, self.identities)]
 
@@ -56,17 +64,17 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:
-    """The tables ``<split>_transaction`` and ``<split>_identity``."""
+    """The tables ``<split>_transaction`` and ``<split>_identity``. The training split's ids are unique."""
     tune_for_wide_rows(spark)
     transactions, identities = concurrently(
         spark,
         lambda: read_raw_table(spark, data_dir, f"{split}_transaction"),
         lambda: read_raw_table(spark, data_dir, f"{split}_identity"),
     )
-    return Split(transactions, identities)
+    return Split(transactions, identities, has_copies=split != "train")
 
 
 def read_payments(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """One joined row per payment, ready for costly per-row work. Only the training split is free of copies."""
+    """One joined row per payment, ready for costly per-row work."""
     raw = read_split(spark, data_dir, split)
-    return (raw.spread(F.expr(ID_HASH)) if split == "train" else raw.distinct()).joined()
+    return raw.distinct().joined() if raw.has_copies else raw.joined(spread_out=True)

@@ -73,12 +73,14 @@ def stream_level_frequencies(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep ``stream_level_counts`` current, and return every level with its share of all payments so far."""
     work_dir = work_dir or new_folder(spark, "stream")
     counts = count_levels(filled(read_stream(spark, data_dir, "train_transaction")))
-    table = maintain(counts, work_dir, "stream_level_counts", "update").current(LEVEL_KEY)
+    n_stores = spark.sparkContext.defaultParallelism
+    table = maintain(counts, work_dir, "stream_level_counts", "update", n_stores).current(LEVEL_KEY)
     return with_shares(table, rows_counted(table))
 
 
 def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``column_statistics`` current: the gaps, mean, deviation and range of each numeric column."""
+    work_dir = work_dir or new_folder(spark, "stream")
     payments = read_stream(spark, data_dir, "train_transaction")
     columns = numeric_columns(payments)
     statistics = (
@@ -94,7 +96,7 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str |
         )
         .selectExpr(column_name(columns), "* EXCEPT (column_no)")
     )
-    return maintain(statistics, work_dir or new_folder(spark, "stream"), "column_statistics", "complete").latest()
+    return maintain(statistics, work_dir, "column_statistics", "complete", n_stores=4).latest()
 
 
 def stream_hourly_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
