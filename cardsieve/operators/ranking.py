@@ -141,7 +141,7 @@ class Ranking:
             offsets = running_totals(totals, self.by, _RANGE, self._sums).where(where).selectExpr(*columns)
             return Lookup.measured(offsets, [*self.by, _RANGE]).hinted()
 
-        # A single group has at most _MAX_RANGES totals.
+        # A single group has at most a few times _MAX_RANGES totals.
         collected = totals.toArrow().sort_by(_RANGE)
         table = {name: collected[name].to_numpy() for name in collected.column_names}
         for x in self._sums:
@@ -164,7 +164,7 @@ class Ranking:
             return _bucketize(self._rows, key, keys, _RANGE)
 
         # A score that spans several splitters gets a bucket to itself, which the tiebreak cuts further. The two
-        # bucket numbers make one code in the order of the rows, and the splitters' own codes bound the ranges.
+        # bucket numbers make one code in the order of the rows.
         in_heavy = np.isin(keys, heavy)
         key_edges = np.union1d(keys, np.nextafter(heavy, np.inf))
         tie_edges = np.unique(tiebreaks[in_heavy])
@@ -172,6 +172,10 @@ class Ranking:
         rows = _bucketize(self._rows, key, key_edges, "key_bucket")
         rows = _bucketize(rows, tiebreak, tie_edges, "tie_bucket")
         code = f"key_bucket * {stride}D + if({key} IN ({', '.join(map(literal, heavy))}), tie_bucket, 0)"
+        if heavy.size * stride <= 2 * n_ranges:
+            return rows.selectExpr("*", f"bigint({code}) AS {_RANGE}")
+
+        # With many such scores the codes are too many to be ranges, so the splitters' own codes bound these.
         codes = key_edges.searchsorted(keys, "right") * stride + in_heavy * tie_edges.searchsorted(tiebreaks, "right")
         return _bucketize(rows, code, codes, _RANGE)
 

@@ -63,6 +63,11 @@ def test_a_score_shared_by_a_third_of_the_rows_is_sorted_by_many_tasks(spark, ca
     assert max(size for _, size in ranked_per_task.collect()) < 50_000
 
 
+def test_rows_with_only_a_few_distinct_scores_are_ranked_exactly(spark):
+    rows = spark.range(60_000).selectExpr("id", "double(-(id % 6)) AS score")
+    assert Ranking(rows, "score", "id").entries().where("cum_n = id % 6 * 10000 + id div 6 + 1").count() == 60_000
+
+
 def test_copies_get_consecutive_ranks(spark, rows):
     ranked = number_rows(Ranking(spark.createDataFrame(rows), "score", "id").entries(), run_length=64).toPandas()
     expected = rows.sort_values(["score", "id"], ascending=[False, True])
