@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cardsieve.functions.sqltext import quoted
 from cardsieve.sources.schemas import ID
@@ -66,9 +67,19 @@ def one_per_id(rows: DataFrame, key: str = ID) -> DataFrame:
 
 
 def row_bytes(table: DataFrame) -> str:
-    """The size of a row of numbers and text in a hash table."""
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    return " + ".join([f"{24 + 8 * len(table.columns)}L", *text])
+    """The size of a row in a hash table."""
+    return " + ".join(["24L", *(_value_bytes(quoted(field.name), field.dataType) for field in table.schema)])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        item_bytes = _value_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item_bytes}), 8L)"
+    return "8L"
 
 
 class Lookup(NamedTuple):
