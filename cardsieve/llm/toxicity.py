@@ -24,6 +24,7 @@ from cardsieve.llm.labelled import label_sample
 from cardsieve.llm.ordinal import SparseRows, fit_cumulative_link
 from cardsieve.llm.tasks import id_and_text, shipped, struct_array, text_slices, text_udf
 from cardsieve.llm.words import Words, count_pairs, offsets_of
+from cardsieve.operators.joins import one_per_id
 from cardsieve.sources.workspace import stage
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
@@ -32,6 +33,9 @@ _N_FOLDS = 5
 # Folds follow the text, so that the copies of an example never vote for it.
 _FOLD = f"int(pmod(text_hash, {_N_FOLDS}))"
 
+# A cosine ignores how many telling terms stand behind it. With this many, a text's side of a vote counts half.
+_HALF_FIRM = 4
+
 # The index is broadcast, at about 40 bytes per posting and fold.
 _MOST_POSTINGS = 2_000_000
 
@@ -57,17 +61,18 @@ def score_toxicity(
     """Score every row of ``docs`` by those whose id has a ``label`` in ``labels``, toxic if it is above 0.
 
     Returns ``doc_id``, the calibrated ``score``, the raw ``vote``, and as evidence the text's telling ``terms`` and
-    its ``neighbours`` (``doc_id``, ``similarity``, ``toxic``), nearest first. A neighbour votes its squared cosine, and
-    one more vote is always cast for harmless, so that a few distant neighbours decide little.
+    its ``neighbours`` (``doc_id``, ``similarity``, ``toxic``), nearest first. A neighbour votes its squared cosine, less
+    if either text has few telling terms. One more vote is always cast for harmless, so weak evidence decides little.
 
     The score depends on the text alone. A text without a telling term, such as a null or empty one, has no neighbours
     and the score of a vote of 0; without any labels all scores are 0. Ties between neighbours go to the lower hash of
-    the text. Copies of a labelled text are one neighbour, and null labels are ignored. Every row is scored, also one
+    the text. Copies of a labelled text are one example, and null labels are ignored. Every row is scored, also one
     that is repeated or has no id.
     """
     spark, texts = docs.sparkSession, id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     sample = label_sample(labels, label, config.max_examples).selectExpr("doc_id", "label > 0 AS toxic")
-    vocabulary, chosen = _telling_terms(texts.join(sample, "doc_id"), config)
+    labelled = texts.join(sample, "doc_id").withColumn("example", F.xxhash64("text_hash", "toxic"))
+    vocabulary, chosen = _telling_terms(one_per_id(labelled, "example"), config)
     vectors = stage(texts.select("doc_id", "text_hash", _term_counts(vocabulary).alias("counts")))
 
     copies = vectors.join(sample, "doc_id").groupBy("text_hash", "toxic", "counts")
@@ -168,20 +173,22 @@ class _Voters:
         self._doc_ids, self._toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         lists = examples["counts"].combine_chunks()
         terms, counts = (field.to_numpy() for field in lists.flatten().flatten())
-        self._index = BlockMaxIndex(*self._unit_vectors(pc.list_parent_indices(lists).to_numpy(), terms, counts), len(idf))
+        *postings, self._firmness = self._vectors(pc.list_parent_indices(lists).to_numpy(), terms, counts)
+        self._index = BlockMaxIndex(*postings, len(idf))
 
-    def _unit_vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows, terms and weights of unit TF-IDF vectors, and each row's firmness from 0 to 1."""
         used = self._idf[terms] > 0
-        rows, terms = rows[used], terms[used]
-        weights = (1 + np.log(counts[used])) * self._idf[terms]
-        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+        rows, terms, frequencies = rows[used], terms[used], 1 + np.log(counts[used])
+        weights, amounts = frequencies * self._idf[terms], np.bincount(rows, frequencies**2, minlength=1)
+        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], amounts / (amounts + _HALF_FIRM)
 
     def poll(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[tuple[int, float, bool]]]:
-        _, terms, weights = self._unit_vectors(np.zeros(len(terms), np.intp), terms, counts)
+        _, terms, weights, (firmness,) = self._vectors(np.zeros(len(terms), np.intp), terms, counts)
         nearest, cosines = self._index.nearest(terms, weights, self._n_neighbours)
-        toxic = self._toxic[nearest]
-        vote = float(np.square(cosines) @ toxic / (1 + np.square(cosines).sum()))
-        return vote, terms.tolist(), list(zip(self._doc_ids[nearest].tolist(), cosines.tolist(), toxic.tolist()))
+        toxic, votes = self._toxic[nearest], np.square(cosines) * firmness * self._firmness[nearest]
+        neighbours = zip(self._doc_ids[nearest].tolist(), cosines.tolist(), toxic.tolist())
+        return float(votes @ toxic / (1 + votes.sum())), terms.tolist(), list(neighbours)
 
 
 def _poll(spark: SparkSession, panels: Sequence[_Voters], panel_no: Column) -> Column:
