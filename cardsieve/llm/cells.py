@@ -37,5 +37,6 @@ def dealt_to_cells(
         sized.where("n_open > 0")
         .withColumn(TILE, F.expr(tile))
         .withColumn("partner", F.expr(f"explode(sequence(0, n_open - 1 + if({TILE} < n_open, n_settled, 0)))"))
-        .select(*rows.columns, TILE, F.least(TILE, "partner").alias(CELL[0]), F.greatest(TILE, "partner").alias(CELL[1]))
+        .select(*rows.columns, TILE, F.least(TILE, "partner"), F.greatest(TILE, "partner"))
+        .toDF(*rows.columns, TILE, *CELL)
     )

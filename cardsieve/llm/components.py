@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(ordered.where("node > other").distinct())
     while True:
         reversed_edges = edges.selectExpr("other AS node", "node AS other")
-        spans = edges.union(reversed_edges).groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high"))
+        around = edges.union(reversed_edges).groupBy("node")
+        spans = around.agg(F.min("other").alias("low"), F.max("other").alias("high"))
         neighbours = Lookup.measured(spans, ["node"])
 
         # The graph consists of stars once every node with a smaller neighbour has no other.

@@ -22,6 +22,7 @@ from cardsieve.llm.words import offsets_of
 
 UNDETERMINED = "und"
 
+_NO_VERDICT = (UNDETERMINED, 0.0, 0.0)
 _MOST_LANGUAGES = 256
 _BORDER = ord(" ")
 _POINT_BITS = 21
@@ -69,7 +70,7 @@ class LanguageProfiles:
         def identify_language(texts: pa.Array) -> pa.Array:
             points, offsets, has_letter = _letters(texts)
             verdicts = [
-                self._closest(points[start : stop + 1], n_grams) if lettered and self.languages else (UNDETERMINED, 0, 0)
+                self._closest(points[start : stop + 1], n_grams) if lettered and self.languages else _NO_VERDICT
                 for start, stop, lettered in zip(offsets, offsets[1:], has_letter)
             ]
             languages, scores, margins = zip(*verdicts)

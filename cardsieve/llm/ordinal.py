@@ -63,7 +63,8 @@ def fit_cumulative_link(
 
     below = np.cumsum(totals)[:-1]
     odds = np.log(below / (totals.sum() - below))
-    return unpacked(_minimise(loss_and_gradient, np.concatenate([np.zeros(n_columns), odds[:1], np.log(np.diff(odds))])))
+    start = np.concatenate([np.zeros(n_columns), odds[:1], np.log(np.diff(odds))])
+    return unpacked(_minimise(loss_and_gradient, start))
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

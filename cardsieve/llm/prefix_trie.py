@@ -40,7 +40,7 @@ class PrefixEncoder:
         encodings: list = [None] * len(words)
         longest = max(map(len, words), default=0)
 
-        # Indexed by depth along the present path: the last token, where it begins, and the text that may begin the next.
+        # By depth along the present path: the last token, where it begins, and the text that may begin the next.
         lasts, begins, tails = [_NO_TOKEN] * (longest + 1), [0] * (longest + 1), [""] * (longest + 1)
         endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         stay_apart, path = self._stay_apart, [iter(self._trie(words).items())]

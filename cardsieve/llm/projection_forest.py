@@ -1,4 +1,4 @@
-"""Near-duplicate vectors, by a forest of random-projection trees with spill (Liu et al., 2004; Dasgupta and Sinha, 2013).
+"""Near-duplicate vectors, by a forest of random-projection trees with spill (Dasgupta and Sinha, 2013).
 
 Each node splits its vectors by a random plane of its own, and a vector close to the plane goes to both children. A
 node's plane follows from its id, so trees are never stored: Spark counts the nodes, and tasks split the crowded ones.
@@ -116,7 +116,8 @@ def _leaves(points: DataFrame, threshold: float, forest: SpillForest) -> DataFra
     placed = points.select("*", trees).selectExpr("id", "xxhash64(tree, size(vector), group) AS node")
     for _ in range(_SPLIT_PASSES):
         sizes = placed.groupBy("node").count().where(F.col("count") > forest.leaf_size)
-        crowded = Lookup.measured(sizes.selectExpr("node", f"ceil(log2(count / {forest.leaf_size})) AS levels"), ["node"])
+        levels = f"ceil(log2(count / {forest.leaf_size})) AS levels"
+        crowded = Lookup.measured(sizes.selectExpr("node", levels), ["node"])
         if crowded.table.isEmpty():
             break
         sized = look_up(placed, crowded, how="left", spread_by="id")

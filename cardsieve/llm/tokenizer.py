@@ -22,7 +22,11 @@ from cardsieve.llm.tasks import text_slices
 from cardsieve.llm.words import Words, offsets_of
 
 # The normalisation that a file must ask for: NFC, single spaces, lower case.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # Printable ASCII and Latin-1 letters, on which all Unicode versions and regex engines agree.
 _PLAIN = re.compile("[!-~À-ÿ]+")

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from cardsieve.llm.block_max import BlockMaxIndex
 from cardsieve.llm.labelled import label_sample
@@ -28,6 +30,7 @@ from cardsieve.operators.joins import one_per_id
 from cardsieve.sources.workspace import stage
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_POLL = "vote double, terms array<int>, neighbours array<struct<doc_id bigint, similarity double, toxic boolean>>"
 _N_FOLDS = 5
 
 # Folds follow the text, so that the copies of an example never vote for it.
@@ -61,8 +64,8 @@ def score_toxicity(
     """Score every row of ``docs`` by those whose id has a ``label`` in ``labels``, toxic if it is above 0.
 
     Returns ``doc_id``, the calibrated ``score``, the raw ``vote``, and as evidence the text's telling ``terms`` and
-    its ``neighbours`` (``doc_id``, ``similarity``, ``toxic``), nearest first. A neighbour votes its squared cosine, less
-    if either text has few telling terms. One more vote is always cast for harmless, so weak evidence decides little.
+    its ``neighbours`` (``doc_id``, ``similarity``, ``toxic``), nearest first. A neighbour votes its squared cosine,
+    less if either text has few telling terms. One more vote is cast for harmless, so weak evidence decides little.
 
     The score depends on the text alone. A text without a telling term, such as a null or empty one, has no neighbours
     and the score of a vote of 0; without any labels all scores are 0. Ties between neighbours go to the lower hash of
@@ -192,12 +195,11 @@ class _Voters:
 
 
 def _poll(spark: SparkSession, panels: Sequence[_Voters], panel_no: Column) -> Column:
-    """The ``vote`` that a row's ``counts`` get from the given panel, with the ``terms`` and ``neighbours`` behind it."""
+    """The ``vote`` that a row's ``counts`` get from a panel, with the ``terms`` and ``neighbours`` behind it."""
     voters = shipped(spark, panels)
-    neighbour = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
-    result = pa.struct({"vote": pa.float64(), "terms": pa.list_(pa.int32()), "neighbours": pa.list_(neighbour)})
+    result = to_arrow_type(StructType.fromDDL(_POLL))
 
-    @F.arrow_udf("vote double, terms array<int>, neighbours array<struct<doc_id bigint, similarity double, toxic boolean>>")
+    @F.arrow_udf(_POLL)
     def poll_neighbours(lists: pa.Array, panel_nos: pa.Array) -> pa.Array:
         terms, counts = (field.to_numpy() for field in lists.flatten().flatten())
         offsets = offsets_of(lists.value_lengths().to_numpy()).tolist()

@@ -42,7 +42,8 @@ def documents(spark, rows):
     """Pairs of id and text, over several partitions and beside columns whose names could clash."""
     ids, texts = zip(*rows) if rows else ((), ())
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    return spark.createDataFrame(table).repartition(3, "doc_id").selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING_NAMES))
+    extras = (f"'x' AS `{name}`" for name in CLASHING_NAMES)
+    return spark.createDataFrame(table).repartition(3, "doc_id").selectExpr("*", *extras)
 
 
 def least_reachable(nodes, links):

@@ -14,15 +14,17 @@ SYLLABLES = {"north": ("ka", "lo", "mi", "ren", "tu"), "south": ("zé", "ush", "
 
 def profile(text, size):
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    counts = Counter(word[start : start + n] for word in padded for n in (1, 2, 3) for start in range(len(word) - n + 1))
+    counts = Counter(word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
     del counts[" "]
-    return {gram: rank for rank, gram in enumerate(sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size])}
+    ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
+    return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
 
 @pytest.fixture(scope="module")
 def samples(spark):
     rows = [(prose(no, 50, syllables), name) for name, syllables in SYLLABLES.items() for no in (1, 1, 2)]
-    return spark.createDataFrame([*rows, (None, "north"), ("123", "mute"), ("ignored", None)], "text string, lang string")
+    rows += [(None, "north"), ("123", "mute"), ("ignored", None)]
+    return spark.createDataFrame(rows, "text string, lang string")
 
 
 def test_verdicts_are_those_of_a_plain_out_of_place_distance(spark, samples):

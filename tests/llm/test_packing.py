@@ -27,7 +27,8 @@ def placed(doc_id, start, ids):
 
 
 def all_tokens(tokenizer_file, rows, end_id):
-    return Counter(token for doc_id, text in rows for token in placed(doc_id, 0, [*library_ids(tokenizer_file, text), end_id]))
+    documents = (placed(doc_id, 0, [*library_ids(tokenizer_file, text), end_id]) for doc_id, text in rows)
+    return Counter(token for document in documents for token in document)
 
 
 def test_each_piece_goes_where_the_sum_of_squared_counts_is_least():
@@ -96,7 +97,8 @@ def test_the_segment_tree_chooses_like_a_scan_of_all_sequences(width):
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, np.uint16), (70_000, np.uint32)])
 def test_odd_rows_come_back_whole_from_the_written_matrices(odd_docs, tokenizer_file, tmp_path, end_id, id_type):
-    write_token_matrices(odd_docs, str(tmp_path / "out"), tokenizer_file, end_id, pad_id=9, width=256, pool_tokens=20_000)
+    options = {"pad_id": 9, "width": 256, "pool_tokens": 20_000}
+    write_token_matrices(odd_docs, str(tmp_path / "out"), tokenizer_file, end_id, **options)
     stored, found = pq.read_table(tmp_path / "out"), Counter()
     id_matrix, position_matrix = as_matrices(stored)
     assert id_matrix.shape[1] == 256 and id_matrix.dtype == id_type
@@ -111,6 +113,7 @@ def test_odd_rows_come_back_whole_from_the_written_matrices(odd_docs, tokenizer_
 
 
 def test_the_given_documents_make_matrices_with_little_padding_and_none_make_none(spark, medium_dir, no_docs, tmp_path):
-    n_tokens, n_sequences = jobs.token_matrices(spark, medium_dir).selectExpr("sum(length)", "count_if(offset = 0)").first()
+    segments = jobs.token_matrices(spark, medium_dir)
+    n_tokens, n_sequences = segments.selectExpr("sum(length)", "count_if(offset = 0)").first()
     assert n_tokens > 0.98 * 4096 * n_sequences
     assert write_token_matrices(no_docs, str(tmp_path / "out"), jobs.default_tokenizer_file(), 2).collect() == []

@@ -15,7 +15,8 @@ GARBLED = {1: 0.8, 2: 0.4, 3: 0.12, 5: 0.0}
 
 def garbled(seed, grade):
     random = Random(seed)
-    return " ".join(f"{word.upper()}#!" if random.random() < GARBLED[grade] else word for word in prose(seed, 150).split())
+    words = prose(seed, 150).split()
+    return " ".join(f"{word.upper()}#!" if random.random() < GARBLED[grade] else word for word in words)
 
 
 def ratings(spark, rows):

@@ -32,7 +32,8 @@ def plain_findings(text):
 
 def test_random_and_odd_texts_give_the_spans_of_a_plain_scan(spark, tmp_path):
     random = Random(0)
-    pieces = ["Token", "API_KEY", "paſſword", "secret=", "=", ": ", '"', " ", "\n", "😀", "AKIA", "Z" * 11, "0a" * 8, "f"]
+    pieces = ["Token", "API_KEY", "paſſword", "secret=", "=", ": ", '"', " ", "\n", "😀"]
+    pieces += ["AKIA", "Z" * 11, "0a" * 8, "f"]
     rows = ODD_ROWS + [(100 + no, "".join(random.choices(pieces, k=random.randint(1, 25)))) for no in range(1500)]
     rows.append((10, "é token=abcdefgh " * 5000))
     docs = documents(spark, rows)
@@ -49,7 +50,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path,
 
     def scan(rules, texts):
         ledger = SecretLedger(spark, str(tmp_path), rules)
-        versions = spark.createDataFrame([(f"file{no}", text) for no, text in enumerate(texts)], "path string, text string")
+        versions = spark.createDataFrame([(f"file{no}", text) for no, text in enumerate(texts)], ["path", "text"])
         counts = [len(row.findings) for row in ledger.scan(versions).orderBy("path").collect()]
         return counts, ledger.entries().selectExpr("sum(size(rule_versions))").first()[0]
 

@@ -25,7 +25,8 @@ def plain_fingerprints(rows):
     for row, own in zip(rows, terms):
         votes = [0] * 64
         for term in own:
-            weight, bits = math.ceil(4 * math.log2((len(rows) + 1) / frequencies[term])), xxhash.xxh64_intdigest(term, 42)
+            weight = math.ceil(4 * math.log2((len(rows) + 1) / frequencies[term]))
+            bits = xxhash.xxh64_intdigest(term, seed=42)
             votes = [vote + (weight if bits >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
         prints[row] = signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
     return Counter((doc_id, fingerprint) for (doc_id, _), fingerprint in prints.items())

@@ -35,7 +35,8 @@ def test_the_index_finds_the_neighbours_of_brute_force_ties_included_and_skips_b
 def test_unlabelled_insults_are_caught_with_their_exact_neighbours_as_evidence(spark):
     random = Random(0)
     counts = np.array([[random.randint(0, 2) * (no % 8 == 0) for _ in INSULTS] for no in range(800)])
-    rows = [(100 + no, f"{prose(no, 80)} {', '.join(np.repeat(INSULTS, own))}!".upper()) for no, own in enumerate(counts)]
+    texts = (f"{prose(no, 80)} {', '.join(np.repeat(INSULTS, own))}!".upper() for no, own in enumerate(counts))
+    rows = list(enumerate(texts, 100))
     known = [(100 + no, int(own.any())) for no, own in enumerate(counts[:600])]
     known += [known[0], (1, 0), (4, 0), (5, None), (None, 1), (-404, 1)]
     result = score_toxicity(documents(spark, rows + ODD_ROWS), labels(spark, known)).collect()
@@ -50,7 +51,8 @@ def test_unlabelled_insults_are_caught_with_their_exact_neighbours_as_evidence(s
         assert row.score > 0.9 if counts[no].any() else row.score < 0.05
         assert set(row.terms) == set(np.repeat(INSULTS, counts[no]))
         assert [near.similarity for near in row.neighbours] == pytest.approx(sorted(cosines[cosines > 0])[::-1][:15])
-        assert all(near.toxic and near.similarity == pytest.approx(cosines[near.doc_id - 100]) for near in row.neighbours)
+        for doc_id, similarity, toxic in row.neighbours:
+            assert toxic and similarity == pytest.approx(cosines[doc_id - 100])
     assert {found[doc_id].score for doc_id, _ in ODD_ROWS} == {found[101].score}
 
 
