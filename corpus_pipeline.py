@@ -42,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and count ``n_chars`` again. All rows stay, and those without a secret stay as they are."""
-    scanned = SecretLedger(spark, new_folder(spark, "secrets")).scan(docs.selectExpr("doc_id", "text", "struct(*) AS row"))
+    ledger = SecretLedger(spark, new_folder(spark, "secrets"))
+    scanned = ledger.scan(docs.selectExpr("doc_id", "text", "struct(*) AS row"))
     text = redacted(F.col("row.text"), F.col("findings"))
     masked = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
