@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+from cardsieve.sources.schemas import LABEL
+
 
 @dataclass(frozen=True)
 class ForestConfig:
@@ -35,7 +37,11 @@ class MixtureConfig:
 
 @dataclass(frozen=True)
 class AutoencoderConfig:
-    """Autoencoder. Training ends after ``patience`` epochs that gain no more than ``min_improvement``."""
+    """Autoencoder. Training ends after ``patience`` epochs that gain no more than ``min_improvement``.
+
+    Each batch is shared among ``n_workers`` tasks, whose networks are averaged every ``local_steps`` batches. An epoch
+    thus takes as many successive steps as on one machine. To use more of a cluster, raise workers and batch together.
+    """
 
     hidden_widths: Sequence[int] = (256, 128, 64)
     latent_width: int = 32
@@ -46,16 +52,29 @@ class AutoencoderConfig:
     patience: int = 3
     min_improvement: float = 1e-4
     validation_share: float = 0.1
+    n_workers: int = 8
+    local_steps: int = 64
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 < self.n_workers <= self.batch_size or self.local_steps < 1:
+            raise ValueError("n_workers must be from 1 to the batch size, and local_steps at least 1")
+
+    @property
+    def worker_batch_size(self) -> int:
+        return self.batch_size // self.n_workers
+
 
 @dataclass(frozen=True)
 class TrainingConfig:
     """The whole run: preprocessing, the three detectors and the search for ensemble weights.
 
-    A level that holds no more than ``rare_share`` of a column is rare.
+    The column ``label`` only chooses the weights. Null text becomes ``missing_level``, and a level that holds no more
+    than ``rare_share`` of a column is rare.
     """
 
+    label: str = LABEL
+    missing_level: str = "missing"
     rare_share: float = 0.01
     excluded_features: Sequence[str] = ()
     n_components: int = 64

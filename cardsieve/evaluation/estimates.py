@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.evaluation.metrics import curve_points, long_scores, summarise_precision
-from cardsieve.functions.sqltext import array_of
-from cardsieve.functions.vectors import matrix_udf
-from cardsieve.operators.ranking import running_totals
+from cardsieve.operators.ranking import bucketize, running_totals
 from cardsieve.operators.reshape import column_name
 from cardsieve.sources.schemas import LABEL
 
@@ -39,14 +37,11 @@ def _bucket_edges(rows: DataFrame, scores: Mapping[str, str]) -> list[np.ndarray
 
 def _buckets(rows: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     """The buckets of each score with exact running totals, in the form of a ranking's entries."""
-    edges = _bucket_edges(rows, scores)
-
-    def bucket_numbers(values):
-        return np.column_stack([own.searchsorted(column, "right") for own, column in zip(edges, values.T)])
-
-    numbers = matrix_udf(bucket_numbers, "array<bigint>")(F.expr(array_of(scores.values())))
+    names = [f"bucket_{column_no}" for column_no in range(len(scores))]
+    for name, score, edges in zip(names, scores.values(), _bucket_edges(rows, scores)):
+        rows = bucketize(rows, score, edges, name)
     counts = (
-        rows.select(LABEL, F.posexplode_outer(numbers).alias("column_no", "bucket_no"))
+        rows.select(LABEL, F.posexplode_outer(F.array(*names)).alias("column_no", "bucket_no"))
         .groupBy("column_no", "bucket_no")
         .agg(F.count("*").alias("n"), F.sum(LABEL).alias("hits"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.features.levels import RARE_SHARE, count_levels, is_frequent
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.sqltext import literal, mapped, quoted
-from cardsieve.operators.cleaning import fill_text, filled_text
+from cardsieve.operators.cleaning import MISSING_LEVEL, fill_text, filled_text
 from cardsieve.operators.joins import BROADCAST_BYTES, Lookup, look_up, row_bytes
 from cardsieve.operators.reshape import (
     Table,
@@ -52,6 +52,7 @@ class RareLevelGrouper:
     """
 
     shares: dict[str, dict[str, float]]
+    missing_level: str = MISSING_LEVEL
 
     @classmethod
     def fit(
@@ -81,25 +82,30 @@ class RareLevelGrouper:
     def frequencies(self) -> dict[str, str]:
         """Expressions for the columns ``<name>_freq``: the share of a row's level after filling and grouping."""
         return {
-            frequency_column(name): mapped(filled_text(quoted(name)), shares, shares.get(RARE_LEVEL, 0.0))
+            frequency_column(name): mapped(
+                filled_text(quoted(name), self.missing_level), shares, shares.get(RARE_LEVEL, 0.0)
+            )
             for name, shares in self.shares.items()
         }
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The whole chain for a grouper fitted on filled text: fill, group, and add frequencies of 32 bits."""
         narrow = {name: f"float({share})" for name, share in self.frequencies().items()}
-        return self.transform(fill_text(with_expressions(rows, narrow)))
+        return self.transform(fill_text(with_expressions(rows, narrow), self.missing_level))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         levels = [(name, level, share) for name, shares in self.shares.items() for level, share in shares.items()]
-        save_part(spark, model_dir, "model_level", [(level_no, *level) for level_no, level in enumerate(levels)])
+        rows = [(level_no, *level, self.missing_level) for level_no, level in enumerate(levels)]
+        save_part(spark, model_dir, "model_level", rows)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> RareLevelGrouper:
-        shares = {}
+        shares, missing_level = {}, MISSING_LEVEL
         for level in load_part(spark, model_dir, "model_level").to_pylist():
             shares.setdefault(level["column_name"], {})[level["level_text"]] = level["level_share"]
-        return cls(shares)
+            if level["missing_level"] is not None:
+                missing_level = level["missing_level"]
+        return cls(shares, missing_level)
 
 
 def _by_falling_share(counts: dict[str, int]) -> dict[str, float]:

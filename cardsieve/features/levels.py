@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.config import TrainingConfig
 from cardsieve.functions.numbers import share_of
-from cardsieve.operators.cleaning import fill_text
+from cardsieve.operators.cleaning import MISSING_LEVEL, fill_text
 from cardsieve.operators.reshape import Table, column_groups, column_name, melt, text_columns
 from cardsieve.sources.batch_log import BatchLog
 
@@ -18,9 +18,9 @@ LEVEL_KEY = ["column_name", "level_text"]
 COUNTS_SCHEMA = "column_name string, level_text string, n_rows bigint"
 
 
-def filled(table: Table) -> list[DataFrame]:
+def filled(table: Table, level: str = MISSING_LEVEL) -> list[DataFrame]:
     """The table with null text replaced by its own level."""
-    return [fill_text(group) for group in column_groups(table)]
+    return [fill_text(group, level) for group in column_groups(table)]
 
 
 def count_levels(table: Table, columns: Sequence[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ needs no shuffle, so the same code serves batches and streams. The id and the la
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from cardsieve.functions.calendar import TIME_FEATURES, time_expressions
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.sqltext import array_of, literal, quoted
 from cardsieve.functions.vectors import by_tiles, matrix_udf, to_matrix
-from cardsieve.operators.cleaning import MedianImputer
+from cardsieve.operators.cleaning import MISSING_LEVEL, MedianImputer
 from cardsieve.operators.reshape import Table, column_groups
 from cardsieve.session import concurrently
 from cardsieve.sources.model_store import load_part, save_part
@@ -44,17 +44,37 @@ class FeatureEncoder:
     levels: RareLevelGrouper
 
     @classmethod
-    def fit(cls, table: Table, rare_share: float = RARE_SHARE, imputer: MedianImputer | None = None) -> FeatureEncoder:
-        """Fit on joined rows. For cleaned rows, pass the ``imputer`` that cleaned them to save finding its medians."""
+    def fit(
+        cls,
+        table: Table,
+        rare_share: float = RARE_SHARE,
+        imputer: MedianImputer | None = None,
+        missing_level: str = MISSING_LEVEL,
+    ) -> FeatureEncoder:
+        """Fit on all numeric and text columns of a table, and on its payment time if it has one.
+
+        For cleaned rows, pass the ``imputer`` that cleaned them to save finding its medians.
+        """
         groups = column_groups(table)
         fitted, levels = concurrently(
             groups[0].sparkSession,
             lambda: imputer or MedianImputer.fit(table),
-            lambda: RareLevelGrouper.fit(filled(table), rare_share=rare_share),
+            lambda: RareLevelGrouper.fit(filled(table, missing_level), rare_share=rare_share),
         )
         fills = {name: fill or 0.0 for name, fill in fitted.fills.items()}
         narrowed = frozenset(name for group in groups for name, kind in group.dtypes if kind == "float")
-        return cls((*fills, *TIME_FEATURES, *levels.frequencies()), fills, narrowed, levels)
+        times = [name for name in TIME_FEATURES if name not in fills] if TIME_OFFSET in fills else []
+        names = (*fills, *times, *levels.frequencies())
+        return cls(names, fills, narrowed, replace(levels, missing_level=missing_level))
+
+    @classmethod
+    def of_numbers(cls, table: Table, columns: Sequence[str]) -> FeatureEncoder:
+        """Fit on just the given numeric columns, in their order."""
+        return cls(tuple(columns), MedianImputer.fit(table, columns).fills, frozenset(), RareLevelGrouper({}))
+
+    @property
+    def needs_time(self) -> bool:
+        return any(name in TIME_FEATURES and name not in self.fills for name in self.names)
 
     def without(self, names: Collection[str]) -> FeatureEncoder:
         """The encoder with the named features left out."""
@@ -70,7 +90,8 @@ class FeatureEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``feature_vector``. Raises ``ValueError`` if ``rows`` lacks a column that it is built from."""
-        require_columns(rows, [TIME_OFFSET, *self.fills, *self.levels.shares], "the input")
+        time = [TIME_OFFSET] if self.needs_time else []
+        require_columns(rows, [*time, *self.fills, *self.levels.shares], "the input")
         return rows.withColumn(FEATURES, F.expr(array_of(f"double({sql})" for sql in self.expressions().values())))
 
 
@@ -106,11 +127,15 @@ class Preprocessor:
         return cls.from_moments(encoder, moments(encoder.transform(rows), FEATURES), n_components)
 
     @classmethod
-    def from_moments(cls, encoder: FeatureEncoder, statistics: Moments, n_components: int) -> Preprocessor:
-        z_min, z_max = ((bound - statistics.mean) / statistics.std for bound in (statistics.low, statistics.high))
+    def from_moments(
+        cls, encoder: FeatureEncoder, statistics: Moments, n_components: int, scaling: str = "standard"
+    ) -> Preprocessor:
+        """``scaling`` chooses what the components are those of: the ``standard`` features or the ``minmax`` ones."""
+        units = statistics.units(scaling)
+        z_min, z_max = ((bound - statistics.mean) / units for bound in (statistics.low, statistics.high))
         z_max = np.where(z_max > z_min, z_max, z_min + 1)
-        loadings = principal_axes(statistics, n_components).loadings
-        return cls(encoder, Scaling(statistics.mean, statistics.std, z_min, z_max, loadings))
+        loadings = principal_axes(statistics, n_components, scaling).loadings
+        return cls(encoder, Scaling(statistics.mean, units, z_min, z_max, loadings))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.encoder.transform(rows)
@@ -137,8 +162,9 @@ class Preprocessor:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         encoder = self.encoder
+        is_narrowed = {name: name in encoder.narrowed for name in encoder.fills}
         features = [
-            (feature_no, name, encoder.fills.get(name, 0.0), *scaling, name in encoder.narrowed)
+            (feature_no, name, encoder.fills.get(name, 0.0), *scaling, is_narrowed.get(name))
             for feature_no, (name, *scaling) in enumerate(zip(encoder.names, *self.scaling))
         ]
         concurrently(
@@ -153,8 +179,10 @@ class Preprocessor:
             spark, lambda: load_part(spark, model_dir, "model_feature"), lambda: RareLevelGrouper.load(spark, model_dir)
         )
         names = tuple(table["feature_name"].to_pylist())
-        derived = {*TIME_FEATURES, *levels.frequencies()}
+        # Only a column of the table has a width, so one that is named like a time feature is not taken for it.
+        widths = dict(zip(names, table["is_narrowed"].to_pylist()))
+        derived = {name for name in (*TIME_FEATURES, *levels.frequencies()) if widths.get(name) is None}
         fills = {name: fill for name, fill in zip(names, table["fill_value"].to_pylist()) if name not in derived}
-        narrowed = frozenset(name for name, flag in zip(names, table["is_narrowed"].to_pylist()) if flag)
+        narrowed = frozenset(name for name, flag in widths.items() if flag)
         statistics = (table[field].to_numpy() for field in Scaling._fields[:-1])
         return cls(FeatureEncoder(names, fills, narrowed, levels), Scaling(*statistics, to_matrix(table["loadings"])))

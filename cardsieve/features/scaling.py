@@ -21,6 +21,8 @@ from cardsieve.operators.reshape import Table, column_groups, numeric_columns, w
 from cardsieve.session import concurrently
 from cardsieve.sources.model_store import load_part, save_part
 
+SCALINGS = ("standard", "minmax")
+
 
 class Moments(NamedTuple):
     """Statistics of equally long vectors. ``scatter`` sums the outer products of their distances from the mean."""
@@ -37,6 +39,12 @@ class Moments(NamedTuple):
         deviation = np.sqrt(self.scatter.diagonal() / self.n_rows)
         return np.where(deviation > 0, deviation, 1.0)
 
+    def units(self, scaling: str) -> np.ndarray:
+        """What a scaling divides each entry by: the deviation for ``standard``, the range for ``minmax``; never 0."""
+        if scaling not in SCALINGS:
+            raise ValueError(f"the scaling is one of {', '.join(SCALINGS)}, not {scaling}")
+        return self.std if scaling == "standard" else np.where(self.low < self.high, self.high - self.low, 1.0)
+
     @property
     def covariance(self) -> np.ndarray:
         """The sample covariance."""
@@ -73,16 +81,16 @@ def _merged(left: tuple, right: tuple) -> Moments:
 
 
 class PrincipalAxes(NamedTuple):
-    """The leading principal axes of standardised features, as the columns of ``loadings``."""
+    """The leading principal axes of scaled features, as the columns of ``loadings``."""
 
     loadings: np.ndarray
     variances: np.ndarray
     total_variance: float
 
 
-def principal_axes(statistics: Moments, n_components: int) -> PrincipalAxes:
+def principal_axes(statistics: Moments, n_components: int, scaling: str = "standard") -> PrincipalAxes:
     """At most ``n_components`` axes, greatest variance first, each signed so that its largest loading is positive."""
-    covariance = statistics.covariance / np.outer(statistics.std, statistics.std)
+    covariance = statistics.covariance / np.outer(*[statistics.units(scaling)] * 2)
     variances, axes = np.linalg.eigh(covariance)
     variances, axes = variances[::-1][:n_components], axes[:, ::-1][:, :n_components]
     signs = np.sign(np.take_along_axis(axes, abs(axes).argmax(axis=0, keepdims=True), axis=0))

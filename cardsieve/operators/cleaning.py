@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.config import TrainingConfig
 from cardsieve.functions.numbers import finite_or, nan_to_null
 from cardsieve.functions.sqltext import literal, literal_array, quoted
 from cardsieve.operators.quantiles import exact_medians
@@ -24,9 +25,10 @@ from cardsieve.operators.reshape import (
 )
 from cardsieve.session import concurrently
 from cardsieve.sources.model_store import load_part, save_part
+from cardsieve.sources.schemas import LABEL
 
 # The level that stands for null text.
-MISSING_LEVEL = "missing"
+MISSING_LEVEL = TrainingConfig.missing_level
 
 
 def without_nans(rows: DataFrame) -> DataFrame:
@@ -81,9 +83,10 @@ def filled_text(column: str, level: str = MISSING_LEVEL) -> str:
     return f"coalesce({column}, {literal(level)})"
 
 
-def fill_text(rows: DataFrame, level: str = MISSING_LEVEL) -> DataFrame:
-    """Replace null in every text column by a fixed level."""
-    return with_expressions(rows, {name: filled_text(quoted(name), level) for name in text_columns(rows)})
+def fill_text(rows: DataFrame, level: str = MISSING_LEVEL, label: str = LABEL) -> DataFrame:
+    """Replace null in every text column but the label by a fixed level."""
+    columns = (name for name in text_columns(rows) if name != label)
+    return with_expressions(rows, {name: filled_text(quoted(name), level) for name in columns})
 
 
 def _as_type(value: float, data_type: str) -> float:
@@ -125,13 +128,15 @@ class MedianImputer:
         return cls(dict(zip(table["column_name"], table["fill_value"])))
 
 
-def clean(rows: DataFrame) -> tuple[DataFrame, MedianImputer]:
+def clean(rows: DataFrame, label: str = LABEL, missing_level: str = MISSING_LEVEL) -> tuple[DataFrame, MedianImputer]:
     """Narrow the types of ``rows`` and fill its gaps from its own medians, which are returned too.
 
-    A numeric column without any finite value stays null.
+    Null text becomes ``missing_level``. The ``label`` is never filled, and a column without a finite value stays null.
     """
     rounded = narrow_floats(rows)
     narrowed, imputer = concurrently(
-        rows.sparkSession, lambda: narrow_integers(rounded), lambda: MedianImputer.fit(rounded, if_empty=None)
+        rows.sparkSession,
+        lambda: narrow_integers(rounded),
+        lambda: MedianImputer.fit(rounded.drop(label), if_empty=None),
     )
-    return fill_text(imputer.transform(narrowed)), imputer
+    return fill_text(imputer.transform(narrowed), missing_level, label), imputer

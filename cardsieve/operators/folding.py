@@ -9,26 +9,27 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cardsieve.functions.vectors import reuse_freed_memory, to_matrix
 from cardsieve.operators.joins import ID_HASH
 from cardsieve.sources.schemas import ID
+from cardsieve.sources.workspace import stage
 
 Summarise = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
 Merge = Callable[[tuple, tuple], tuple]
 
 # How many summaries one task merges, and how many are collected at most.
 _FAN_IN = 32
+_SUMMARY = StructType().add("part_no", LongType()).add("summary", BinaryType())
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -43,10 +44,7 @@ def fold(rows: DataFrame, summarise: Summarise, merge: Merge = add, n_partitions
         n_partitions = math.ceil(n_partitions / _FAN_IN) if n_partitions else math.isqrt(cores)
         gathered = parts.repartition(n_partitions, "part_no").sortWithinPartitions("part_no")
         parts = _fold_partitions(gathered, _read, merge)
-    summaries = list(_read(parts.toArrow().sort_by("part_no").to_batches()))
-    if not summaries:
-        raise ValueError("there are no rows to fit on")
-    return reduce(merge, summaries)
+    return _collected(parts, merge)
 
 
 def _fold_partitions(rows: DataFrame, summarise: Summarise, merge: Merge) -> DataFrame:
@@ -54,79 +52,103 @@ def _fold_partitions(rows: DataFrame, summarise: Summarise, merge: Merge) -> Dat
         reuse_freed_memory()
         summaries = iter(summarise(batches))
         if (first := next(summaries, None)) is not None:
-            merged = pickle.dumps(tuple(reduce(merge, summaries, first)))
-            yield pa.record_batch({"part_no": [TaskContext.get().partitionId()], "summary": [merged]})
+            yield _written(TaskContext.get().partitionId(), reduce(merge, summaries, first))
 
-    return rows.mapInArrow(fold_partition, "part_no bigint, summary binary")
+    return rows.mapInArrow(fold_partition, _SUMMARY)
 
 
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (pickle.loads(summary.as_buffer()) for batch in batches for summary in batch["summary"])
+def _collected(parts: DataFrame, merge: Merge) -> tuple:
+    summaries = [pickle.loads(summary) for _, summary in sorted(parts.collect(), key=lambda part: part.part_no)]
+    if not summaries:
+        raise ValueError("there are no rows to fit on")
+    return reduce(merge, summaries)
+
 
+def _written(part_no: int, summary: tuple) -> pa.RecordBatch:
+    return pa.record_batch({"part_no": [part_no], "summary": [pickle.dumps(tuple(summary))]})
 
-class Block(NamedTuple):
-    """Some vectors of a shard as a matrix, in order of id."""
 
-    held_out: bool
-    rows: np.ndarray
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (pickle.loads(summary.as_buffer()) for batch in batches for summary in batch["summary"])
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Vectors packed into cached binary blocks, which an iterative fit can read many times at little cost."""
+    """Vectors as two matrices per shard, ``fit`` and ``held_out``, which an iterative fit reads many times over.
+
+    They lie in the shared folder, with a subfolder for each *wave* of ``wave_size`` consecutive shards.
+    """
 
     blocks: DataFrame
     n_shards: int
-
-    def total(self, summarise: Callable[[int, Iterator[Block]], Iterable[tuple]], where: str = "true") -> tuple:
-        """The sum of all summaries that ``summarise`` makes of each shard's number and blocks.
-
-        ``where`` chooses blocks by ``shard_no`` and ``held_out``.
+    wave_size: int
+
+    @property
+    def n_waves(self) -> int:
+        return self.n_shards // self.wave_size
+
+    def total(
+        self,
+        summarise: Callable[[int, np.ndarray], tuple],
+        merge: Merge = add,
+        matrix: str = "fit",
+        wave_no: int | None = None,
+    ) -> tuple:
+        """Merge what ``summarise`` makes of each shard's number and matrix, over all shards or those of one wave.
+
+        Only the chosen matrices are read, and only their tasks are started. Shards are always merged in the same order.
         """
 
-        def on_shard(batches):
-            return summarise(TaskContext.get().partitionId(), _unpacked(batches))
-
-        return fold(self.blocks.where(where), on_shard, add, self.n_shards)
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for held_out, block in zip(batch["held_out"].to_pylist(), batch["block"]):
-            yield Block(held_out, pickle.loads(block.as_buffer()))
+        def on_shards(batches):
+            reuse_freed_memory()
+            for batch in batches:
+                for shard_no, block in zip(batch[0].to_pylist(), batch[1]):
+                    if len(rows := pickle.loads(block.as_buffer())):
+                        yield _written(shard_no, summarise(shard_no, rows))
 
+        def merged(key, parts):
+            summaries = _read(parts.sort_by("part_no").to_batches())
+            return pa.table(_written(key[0].as_py(), reduce(merge, summaries)))
 
-@contextmanager
-def sharded(
-    rows: DataFrame, vector: Column | str, n_shards: int, dtype: type = np.float64, held_out: str = "false"
-) -> Iterator[Shards]:
-    """Deal the vectors of rows with unique ids into shards, for the duration of a fit."""
+        blocks = self.blocks if wave_no is None else self.blocks.where(f"wave_no = {wave_no}")
+        parts = blocks.selectExpr("shard_no", matrix).mapInArrow(on_shards, _SUMMARY)
+        n_parts = self.n_shards if wave_no is None else self.wave_size
+        while n_parts > _FAN_IN:
+            parts = parts.groupBy(F.expr(f"part_no DIV {_FAN_IN}")).applyInArrow(merged, _SUMMARY)
+            n_parts = math.ceil(n_parts / _FAN_IN)
+        return _collected(parts, merge)
 
-    def pack(batches):
-        shard_no = TaskContext.get().partitionId()
-        for batch in batches:
-            matrix, flags = to_matrix(batch[0]).astype(dtype), batch[1].to_numpy(zero_copy_only=False)
-            for flag in np.unique(flags).tolist():
-                block = pickle.dumps(matrix[flags == flag], protocol=5)
-                yield pa.record_batch({"shard_no": [shard_no], "held_out": [flag], "block": [block]})
 
-    vectors = dealt(rows, n_shards).select(vector, F.expr(held_out)).toDF("vector", "held_out")
-    blocks = vectors.mapInArrow(pack, "shard_no bigint, held_out boolean, block binary")
-    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield Shards(blocks, n_shards)
-    finally:
-        blocks.unpersist()
-
-
-def dealt(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Rows with unique ids in partitions whose content and order depend only on the ids.
+@dataclass(frozen=True)
+class Deal:
+    """Rows with unique ids in partitions, the shards, whose content and order depend only on the ids.
 
     What is fitted on them does not depend on how the input was partitioned, and a lost partition is rebuilt exactly.
     """
-    return rows.repartition(n_shards, F.expr(ID_HASH)).sortWithinPartitions(ID)
 
-
-def shard_count(n_rows: int, least_rows: int = 8_192, most_rows: int = 262_144, wanted: int = 8) -> int:
-    """The number nearest to ``wanted`` that keeps shards within the given sizes, whatever the cluster's size."""
-    return max(1, min(wanted, n_rows // least_rows), math.ceil(n_rows / most_rows))
+    rows: DataFrame
+    n_rows: int
+    n_shards: int
+    wave_size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, wave_size: int = 8, shard_rows: int = 32_768) -> Deal:
+        """Shuffle rows into as many waves of ``wave_size`` shards as keep a shard to about ``shard_rows`` or fewer."""
+        n_rows = rows.count()
+        n_shards = wave_size * max(1, math.ceil(n_rows / (wave_size * shard_rows)))
+        return cls(rows.repartition(n_shards, F.expr(ID_HASH)).sortWithinPartitions(ID), n_rows, n_shards, wave_size)
+
+    def packed(self, vector: Column | str, dtype: type = np.float64, held_out: str = "false") -> Shards:
+        """Store each shard's vectors as matrices, without another shuffle."""
+
+        def pack(batches):
+            if batches := list(batches):
+                table, shard_no = pa.Table.from_batches(batches), TaskContext.get().partitionId()
+                matrix, flags = to_matrix(table["vector"]).astype(dtype), table["held_out"].to_numpy()
+                blocks = ([pickle.dumps(part, protocol=5)] for part in (matrix[~flags], matrix[flags]))
+                yield pa.record_batch([[shard_no], *blocks], ["shard_no", "fit", "held_out"])
+
+        vectors = self.rows.select(vector, F.expr(held_out)).toDF("vector", "held_out")
+        blocks = vectors.mapInArrow(pack, "shard_no bigint, fit binary, held_out binary")
+        waves = blocks.withColumn("wave_no", F.expr(f"shard_no DIV {self.wave_size}"))
+        return Shards(stage(waves, partition_by="wave_no", compression="none"), self.n_shards, self.wave_size)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cardsieve.functions.sqltext import quoted
+from cardsieve.session import concurrently
 from cardsieve.sources.schemas import ID
 from cardsieve.sources.workspace import checkpoint
 
@@ -26,34 +28,70 @@ _MOST_HOT_IDS = 1_000
 _ID_SAMPLE_RATE = 0.001
 
 
-def enrich(transactions: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join ``facts`` on the id, and on the salt if ``salt_hot_ids`` gave them one.
-
-    A column that both sides have is kept twice, with ``_x`` and ``_y`` appended.
-    """
-    keys = [ID, _SALT] if _SALT in facts.columns else [ID]
+def enrich(transactions: DataFrame, facts: DataFrame, keys: Sequence[str] = (ID,)) -> DataFrame:
+    """Left-join ``facts``. A column that both sides have is kept twice, with ``_x`` and ``_y`` appended."""
     shared = (set(transactions.columns) & set(facts.columns)) - set(keys)
     if shared:
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
         facts = facts.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    return transactions.join(facts, keys, "left").drop(_SALT)
+    return transactions.join(facts, list(keys), "left")
 
 
-def salt_hot_ids(scan: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prepare both sides of ``enrich`` so that the copies of a much-repeated id do not meet in one task.
+class HotIds(NamedTuple):
+    """The much-repeated ids of each side of a join, with the number of parts that their copies are scattered into.
 
-    Adaptive execution alone splits them too little, because it counts bytes and copies compress very well. Only their
-    place tells copies apart, so ``scan`` must come straight from files, which a retried task reads in the same order.
+    Adaptive execution alone splits them too little, because it counts bytes and copies compress very well, and it
+    cannot split the right side of a left join at all.
     """
-    sampled = scan.select(ID).sample(_ID_SAMPLE_RATE, seed=0).groupBy(ID).count()
-    hot = sampled.where(F.col("count") >= _HOT_COPIES * _ID_SAMPLE_RATE).orderBy(F.desc("count")).take(_MOST_HOT_IDS)
-    if not hot:
-        return scan, facts
-    n_salts = F.when(F.col(ID).isin([row[ID] for row in hot]), _N_SALTS).otherwise(1).cast("bigint")
-    return (
-        scan.withColumn(_SALT, F.monotonically_increasing_id() % n_salts),
-        facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+
+    of_transactions: dict[int, int]
+    of_facts: dict[int, int]
+
+    @classmethod
+    def find(cls, transactions: DataFrame, facts: DataFrame) -> HotIds | None:
+        """Sample both sides; none if no id is hot. The sample affects the balance of the join, never its rows."""
+        left, right = concurrently(facts.sparkSession, lambda: _hot_ids(transactions), lambda: _hot_ids(facts))
+        # The parts of an id that is hot on both sides make a square grid, so that neither side is copied much.
+        n_parts = dict.fromkeys(left | right, _N_SALTS) | dict.fromkeys(left & right, math.isqrt(_N_SALTS))
+        return cls(*({hot: n_parts[hot] for hot in side} for side in (left, right))) if n_parts else None
+
+    def enrich(self, transactions: DataFrame, facts: DataFrame) -> DataFrame:
+        """The rows of the plain ``enrich``, with each part of one side meeting each part of the other in its own task.
+
+        Only their place tells copies apart, so both sides must come straight from files, which a retried task reads in
+        the same order.
+        """
+        left_parts, right_parts = map(_n_parts, self)
+        place, keys = F.monotonically_increasing_id(), (ID, "_left_part", "_right_part")
+        left = transactions.withColumn(keys[1], place % left_parts).withColumn(keys[2], _each_part(right_parts))
+        right = facts.withColumn(keys[2], place % right_parts).withColumn(keys[1], _each_part(left_parts))
+        joined = enrich(left, right.withColumn("_is_match", F.lit(True)), keys)
+
+        # An id that is hot among the facts has a match for certain, so a part that happens to be empty gives no row.
+        return joined.where(F.col("_is_match") | (right_parts == 1)).drop("_is_match", *keys[1:])
+
+
+def enrich_repeated(transactions: DataFrame, facts: DataFrame) -> DataFrame:
+    """``enrich`` for two stored tables in which an id may be repeated any number of times."""
+    hot = HotIds.find(transactions, facts)
+    return hot.enrich(transactions, facts) if hot else enrich(transactions, facts)
+
+
+def _hot_ids(scan: DataFrame) -> set[int]:
+    sampled = scan.select(ID).sample(_ID_SAMPLE_RATE, seed=0).dropna().groupBy(ID).count()
+    hot = sampled.where(F.col("count") >= _HOT_COPIES * _ID_SAMPLE_RATE).orderBy(F.desc("count"))
+    return {row[ID] for row in hot.take(_MOST_HOT_IDS)}
+
+
+def _n_parts(parts: Mapping[int, int]) -> Column:
+    column = F.lit(1)
+    for count in set(parts.values()):
+        column = F.when(F.col(ID).isin([hot for hot in parts if parts[hot] == count]), count).otherwise(column)
+    return column.cast("bigint")
+
+
+def _each_part(n_parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_parts - 1))
 
 
 def one_per_id(rows: DataFrame, key: str = ID) -> DataFrame:

@@ -161,7 +161,7 @@ class Ranking:
 
         heavy = np.unique(keys[1:][keys[1:] == keys[:-1]])
         if not (self._tiebreak and heavy.size):
-            return _bucketize(self._rows, key, keys, _RANGE)
+            return bucketize(self._rows, key, keys, _RANGE)
 
         # A score that spans several splitters gets a bucket to itself, which the tiebreak cuts further. The two
         # bucket numbers make one code in the order of the rows.
@@ -169,18 +169,18 @@ class Ranking:
         key_edges = np.union1d(keys, np.nextafter(heavy, np.inf))
         tie_edges = np.unique(tiebreaks[in_heavy])
         stride = len(tie_edges) + 1
-        rows = _bucketize(self._rows, key, key_edges, "key_bucket")
-        rows = _bucketize(rows, tiebreak, tie_edges, "tie_bucket")
+        rows = bucketize(self._rows, key, key_edges, "key_bucket")
+        rows = bucketize(rows, tiebreak, tie_edges, "tie_bucket")
         code = f"key_bucket * {stride}D + if({key} IN ({', '.join(map(literal, heavy))}), tie_bucket, 0)"
         if heavy.size * stride <= 2 * n_ranges:
             return rows.selectExpr("*", f"bigint({code}) AS {_RANGE}")
 
         # With many such scores the codes are too many to be ranges, so the splitters' own codes bound these.
         codes = key_edges.searchsorted(keys, "right") * stride + in_heavy * tie_edges.searchsorted(tiebreaks, "right")
-        return _bucketize(rows, code, codes, _RANGE)
+        return bucketize(rows, code, codes, _RANGE)
 
 
-def _bucketize(rows: DataFrame, value: str, edges: np.ndarray, name: str) -> DataFrame:
+def bucketize(rows: DataFrame, value: str, edges: np.ndarray, name: str) -> DataFrame:
     """Add the column ``name``: how many of the distinct edges are at most ``value``."""
     splits = np.union1d(edges if edges.size else [0.0], [-np.inf, np.inf]).tolist()
     bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numbers import finite_or
 from cardsieve.functions.scores import HAS_SCORES, IS_MEASURABLE, SCORE_COLUMNS, Weights
 from cardsieve.operators.csv_lines import CsvLines
-from cardsieve.operators.joins import enrich, salt_hot_ids
+from cardsieve.operators.joins import enrich_repeated
 from cardsieve.operators.upsert import upsert_scores
 from cardsieve.plans.reports import write_dashboard
 from cardsieve.session import concurrently
@@ -44,10 +44,10 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None =
         return stage(lines.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
 
     transactions, identities = concurrently(spark, lambda: parse("transaction"), lambda: parse("identity"))
-    accepted = salt_hot_ids(
+    accepted = enrich_repeated(
         transactions.where("reason IS NULL"), identities.where("reason IS NULL").select(*CSV_COLUMNS["identity"])
     )
-    joined = enrich(*accepted).select("file_name", "line_no", *(CSV_COLUMNS["transaction"] | CSV_COLUMNS["identity"]))
+    joined = accepted.select("file_name", "line_no", *(CSV_COLUMNS["transaction"] | CSV_COLUMNS["identity"]))
     interim, _ = concurrently(
         spark,
         lambda: write_table(joined, work_dir, "interim_csv"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,15 +12,15 @@ from pyspark.sql import functions as F
 
 from cardsieve.config import TrainingConfig
 from cardsieve.features.preprocessor import FEATURES, FeatureEncoder, Preprocessor
-from cardsieve.features.scaling import Moments, Scaler, moments, principal_axes
+from cardsieve.features.reduction import fit_reducers
+from cardsieve.features.scaling import SCALINGS, Moments, Scaler, moments, principal_axes
 from cardsieve.functions.calendar import TIME_FEATURES, payment_time, with_time_features
 from cardsieve.operators.cleaning import MedianImputer, widen_integers
-from cardsieve.operators.joins import with_group_summary
+from cardsieve.operators.joins import one_per_id, with_group_summary
 from cardsieve.operators.reshape import pack_families
 from cardsieve.plans.etl import build_cleaned
 from cardsieve.session import concurrently
-from cardsieve.sources.model_store import model_folder
-from cardsieve.sources.schemas import ID, LABEL
+from cardsieve.sources.schemas import COLUMN_FAMILIES, ID, LABEL
 from cardsieve.sources.splits import Split, read_payments, read_raw_table, read_split
 from cardsieve.sources.tables import local_table, write_table
 from cardsieve.sources.workspace import new_folder
@@ -119,6 +121,30 @@ def pca_projection(spark: SparkSession, data_dir: str, n_components: int = Train
     return features.select(ID, preprocessor.projection().alias("projection")).select(ID, "projection.*")
 
 
+def scale_reduce_columns(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    columns: Sequence[str] = COLUMN_FAMILIES["v_values"],
+    n_components: int = 8,
+) -> DataFrame:
+    """Condense the risk signals of each distinct new payment to a few components, under each ``scaling``.
+
+    The reducers are fitted on the training payments, saved in a folder per scaling, and applied as loaded from there.
+    """
+    work_dir = work_dir or new_folder(spark, "reducers")
+    fitted = fit_reducers(read_raw_table(spark, data_dir, "train_transaction"), columns, n_components, SCALINGS)
+
+    def saved_and_loaded(scaling: str) -> Preprocessor:
+        fitted[scaling].save(spark, f"{work_dir}/{scaling}")
+        return Preprocessor.load(spark, f"{work_dir}/{scaling}")
+
+    reducers = concurrently(spark, *(partial(saved_and_loaded, scaling) for scaling in SCALINGS))
+    features = reducers[0].transform(one_per_id(read_raw_table(spark, data_dir, "test_transaction")))
+    both = features.select(ID, *(reducer.projection().alias(name) for name, reducer in zip(SCALINGS, reducers)))
+    return both.unpivot(ID, SCALINGS, "scaling", "projection").select(ID, "scaling", "projection.*")
+
+
 def prepare_training_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
@@ -127,21 +153,21 @@ def prepare_training_features(
     These are ``component_matrix`` and ``minmax_matrix``. The rows returned are the features before scaling.
     """
     work_dir = work_dir or new_folder(spark, "features")
-    cleaned, imputer = build_cleaned(spark, data_dir, work_dir, "train")
-    encoder = FeatureEncoder.fit(cleaned, config.rare_share, imputer)
+    cleaned, imputer = build_cleaned(spark, data_dir, work_dir, "train", config)
+    encoder = FeatureEncoder.fit(cleaned.drop(config.label), config.rare_share, imputer, config.missing_level)
     preprocessor = Preprocessor.fit(cleaned, encoder, config.n_components)
     features = preprocessor.transform(cleaned)
-    components = features.select(ID, LABEL, preprocessor.components().alias("components"))
-    minmax_features = features.select(ID, LABEL, preprocessor.minmax_features().alias("minmax_features"))
+    components = features.select(ID, config.label, preprocessor.components().alias("components"))
+    minmax_features = features.select(ID, config.label, preprocessor.minmax_features().alias("minmax_features"))
     concurrently(
         spark,
-        lambda: preprocessor.save(spark, model_folder(work_dir)),
+        lambda: preprocessor.save(spark, f"{work_dir}/preprocessors"),
         lambda: write_table(components, work_dir, "component_matrix"),
         lambda: write_table(minmax_features, work_dir, "minmax_matrix"),
     )
     numbers = widen_integers(MedianImputer(encoder.fills).transform(cleaned))
     shown = encoder.levels.encode(with_time_features(numbers, decimals=_SHOWN_DECIMALS))
-    return pack_families(shown.select(ID, LABEL, *encoder.names))
+    return pack_families(shown.select(ID, config.label, *encoder.names))
 
 
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:

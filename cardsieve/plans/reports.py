@@ -129,17 +129,19 @@ def fraud_amount_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the money lost to fraud each detector's top 1% of the distinct labelled payments would catch."""
     scores = _all_scores(spark, data_dir)
     rows = stage(read_labelled_scores(spark, data_dir).select(ID, LABEL, "transaction_amt", *SCORE_COLUMNS).distinct())
-    verdicts = (f"struct('{name}', {is_top})" for name, is_top in metrics.top_sets(rows, scores).items())
+    verdicts = metrics.top_sets(rows, scores)
     frauds = rows.where(f"{LABEL} = 1").selectExpr(
-        f"{finite_or('transaction_amt', '0')} AS amount", f"inline({array_of(verdicts)}) AS (detector, is_caught)"
+        f"{finite_or('transaction_amt', '0')} AS amount",
+        f"posexplode({array_of(verdicts.values())}) AS (column_no, is_caught)",
     )
-    totals = frauds.groupBy("detector").agg(
+    totals = frauds.groupBy("column_no").agg(
         F.expr("count(*) AS n_frauds"),
         F.expr("count_if(is_caught) AS n_caught"),
         F.expr("sum(amount) AS fraud_amount"),
         F.expr("sum(if(is_caught, amount, 0)) AS caught_amount"),
     )
-    return totals.withColumn("caught_share", F.try_divide("caught_amount", "fraud_amount"))
+    listed = for_every_column(totals, list(verdicts), "detector").fillna(0)
+    return listed.withColumn("caught_share", F.try_divide("caught_amount", "fraud_amount"))
 
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

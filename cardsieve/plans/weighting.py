@@ -14,7 +14,7 @@ from cardsieve.functions.sqltext import mapped
 from cardsieve.operators.cleaning import fill_text
 from cardsieve.operators.splitting import HELD_OUT, hold_out_latest
 from cardsieve.session import concurrently
-from cardsieve.sources.model_store import save_weights
+from cardsieve.sources.model_store import model_folder, save_weights
 from cardsieve.sources.run_log import record_run
 from cardsieve.sources.schemas import ID, LABEL, TIME_OFFSET
 from cardsieve.sources.scored import read_labelled_scores
@@ -38,10 +38,10 @@ def weight_grid_precisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_ensemble_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find the weighting in steps of 0.05 with the best precision at 1%, and save it for scoring."""
+    """Find the weighting in steps of 0.05 with the best precision at 1%, and give it to the model in ``work_dir``."""
     best = best_of(grid_precisions(read_labelled_scores(spark, data_dir)))
     if weights := best.select(*WEIGHT_COLUMNS).first():
-        save_weights(spark, work_dir or new_folder(spark, "weights"), Weights(*weights))
+        save_weights(spark, model_folder(work_dir or new_folder(spark, "weights")), Weights(*weights))
     return best.select(*WEIGHT_COLUMNS, *_RESULT)
 
 
@@ -87,6 +87,6 @@ def run_metrics_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     recorded, _ = concurrently(
         spark,
         lambda: record_run(spark, work_dir, run_metrics(rows, weights)),
-        lambda: save_weights(spark, work_dir, weights),
+        lambda: save_weights(spark, model_folder(work_dir), weights),
     )
     return recorded

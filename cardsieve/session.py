@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +18,7 @@ def tune_for_wide_rows(spark: SparkSession) -> None:
 
     Fusing them gives methods too long, or with too many parameters, for the JVM to optimise: on a million payments,
     building features and dropping copies then take four to eight times as long. Results do not depend on this.
+    It is for whoever owns the session to call, as the command line does; no job changes the caller's settings.
     """
     for key, value in _WIDE_ROW_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -29,14 +29,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def shuffle_partitions_set_to(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, n_partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A new session with the caller's settings but this number of shuffle partitions. The caller's stays as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | {_SHUFFLE_PARTITIONS: n_partitions}).items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,53 +10,78 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import csv_fields
 from cardsieve.functions.scores import IS_MEASURABLE
-from cardsieve.functions.sqltext import array_of, quoted
+from cardsieve.functions.sqltext import array_of, literal, quoted
 from cardsieve.sources.schemas import CSV_COLUMNS, ID, require_columns, snake_case
 from cardsieve.sources.tables import read_table, table_path
-from cardsieve.sources.workspace import exists, is_complete, stage
+from cardsieve.sources.workspace import exists, stage
 
 # Inner quotes are doubled, a backslash means nothing, and text keeps its spaces.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
-
-
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text, null where missing. Files whose headers differ are refused, not read by position.
-
-    Only the task-sized parts that Spark wrote may hold line breaks in a field. Any other file stays splittable.
-    """
-    text = spark.read.csv(path, enforceSchema=False, multiLine=is_complete(spark, path), **_DIALECT)
-    return text.selectExpr(*(f"{csv_fields.present(quoted(c))} AS {quoted(snake_case(c))}" for c in text.columns))
-
-
-def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return fields.selectExpr(*(f"{csv_fields.typed(quoted(c), kind)} AS {quoted(c)}" for c, kind in types.items()))
-
-
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+_INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
+
+# A separator that no file uses, with which the reader hands over whole lines but still checks and skips the headers.
+_WHOLE_LINE = "\x1c\x1d\x1e\x1f"
+
+
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All columns as text, null where missing. Files whose headers differ are refused, not read by position."""
+    reader = spark.read.options(**_DIALECT, **_STRICT)
+    if multi_line:
+        records = reader.csv(path, multiLine=True)
+        names, fields = records.columns, map(quoted, records.columns)
+    else:
+        lines = reader.csv(path, sep=_WHOLE_LINE, quote="")
+        names = next(csv.reader(lines.columns), [])
+        complaint = f"not {len(names)} well-formed CSV fields (set multi_line if fields hold line breaks): "
+        checked = f"if(size(fields) = {len(names)}, fields, raise_error({literal(complaint)} || line)) AS fields"
+        split = lines.toDF("line").withColumn("fields", F.expr(csv_fields.split_fields("line")))
+        records = split.selectExpr(checked)
+        fields = (f"fields[{place}]" for place in range(len(names)))
+    named = (f"{csv_fields.present(field)} AS {quoted(snake_case(name))}" for field, name in zip(fields, names))
+    return records.selectExpr(*named)
+
+
+def _exactly_typed(name: str, kind: str) -> str:
+    """A column in the given type, infinities included. A value that the type cannot hold stops the job."""
+    field = quoted(name)
+    if kind == "string":
+        return field
+    infinity = f"if({field} RLIKE r'{_INFINITY}', double({field}), NULL)" if kind == "double" else "NULL"
+    refusal = f"if({field} IS NULL, NULL, raise_error({literal(f'not a {kind} in {name}: ')} || {field}))"
+    return f"coalesce({csv_fields.typed(field, kind)}, {infinity}, {refusal}) AS {field}"
+
+
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, with column names in snake case.
 
-    Without ``types``, one extra pass infers each column's type from all its values. Infinite numbers are missing.
+    Without ``types``, one extra pass infers each column's type from all its values. No record is ever repaired: broken
+    quoting, or more or fewer fields than the header has, stops the job. ``multi_line`` allows line breaks in quoted
+    fields, at the price that each file is read by one task.
     """
-    fields = _read_fields(spark, path)
+    fields = _read_fields(spark, path, multi_line)
     if types is None:
-        values = fields.selectExpr(f"posexplode({array_of(map(quoted, fields.columns))}) AS (column_no, field)")
-        finite = values.withColumn("field", F.when(~F.col("field").rlike(_INFINITY), F.col("field")))
-        inferred = dict(finite.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
+        values = fields.selectExpr(f"posexplode_outer({array_of(map(quoted, fields.columns))}) AS (column_no, field)")
+        # An infinity asks for the same type as any other number that is not an integer.
+        numbers = values.withColumn("field", F.regexp_replace("field", _INFINITY, "0.5"))
+        inferred = dict(numbers.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
         types = {name: inferred.get(no, csv_fields.TYPE_WITHOUT_VALUES) for no, name in enumerate(fields.columns)}
-    return _typed(require_columns(fields, types, path), types)
+    return require_columns(fields, types, path).selectExpr(*(_exactly_typed(*column) for column in types.items()))
 
 
-def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a scored CSV that have a label and three scores, parsed once into a scratch table.
+def read_scored_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The rows of a scored CSV that have a label and three finite scores, parsed once into a scratch table.
 
     Raises ``ValueError`` if one of these columns is absent. Without an id column, rows are numbered as they are read.
     """
-    fields = _read_fields(spark, path)
+    fields = _read_fields(spark, path, multi_line)
     if ID not in fields.columns:
         fields = fields.withColumn(ID, F.monotonically_increasing_id().cast("string"))
     types = CSV_COLUMNS["scored"]
-    return stage(_typed(require_columns(fields, types, path), types)).where(IS_MEASURABLE)
+    typed = (f"{csv_fields.typed(name, kind)} AS {name}" for name, kind in types.items())
+    return stage(require_columns(fields, types, path).selectExpr(*typed)).where(IS_MEASURABLE)
 
 
 def csv_path(folder: str, name: str) -> str:

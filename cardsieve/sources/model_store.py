@@ -2,6 +2,10 @@
 
 These tables are sized by the number of columns and by the settings, never by the number of payments, which is why
 they may be collected and sent to every task.
+
+A whole model is saved as a new version inside the folder, and a change of settings as a new version of these. Readers
+take the newest finished version or, where there is none, the tables in the folder itself. So a save that stops midway
+leaves the model as it was.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.functions.scores import Weights
 from cardsieve.sources.schemas import SCHEMAS, ddl
 from cardsieve.sources.tables import local_table, read_table, table_path, write_table
-from cardsieve.sources.workspace import exists
+from cardsieve.sources.workspace import exists, new_version, newest_version
 
 
 def model_folder(work_dir: str) -> str:
@@ -25,29 +29,42 @@ def model_folder(work_dir: str) -> str:
     return f"{work_dir}/model"
 
 
+def current_model(spark: SparkSession, model_dir: str) -> str:
+    """The folder that holds the tables of the model in force."""
+    return newest_version(spark, model_dir) or str(model_dir)
+
+
 def save_part(spark: SparkSession, model_dir: str, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Write one model table as a single file, replacing an earlier one, and return the stored rows."""
+    if newest_version(spark, model_dir):
+        raise ValueError(f"{model_dir} holds a whole model, whose parts belong together; save {name} elsewhere")
     return write_table(local_table(spark, rows, ddl(SCHEMAS[name])).coalesce(1), model_dir, name)
 
 
 def load_part(spark: SparkSession, model_dir: str, name: str) -> pa.Table:
     """Read one model table, in the order of its first column."""
-    table = read_table(spark, model_dir, name).toArrow()
+    table = read_table(spark, current_model(spark, model_dir), name).toArrow()
     return table.sort_by(table.column_names[0])
 
 
 def load_settings(spark: SparkSession, model_dir: str) -> dict[str, float]:
     """The model's named numbers; empty if none were saved."""
-    if not exists(spark, table_path(model_dir, "model_setting")):
+    model = current_model(spark, model_dir)
+    folder = newest_version(spark, f"{model}/settings") or model
+    if not exists(spark, table_path(folder, "model_setting")):
         return {}
-    settings = read_table(spark, model_dir, "model_setting").collect()
+    settings = read_table(spark, folder, "model_setting").collect()
     return {name: value for name, value in settings if value is not None}
 
 
 def update_settings(spark: SparkSession, model_dir: str, changes: Mapping[str, float]) -> None:
     """Replace some named numbers and keep the others."""
-    settings = {**load_settings(spark, model_dir), **changes}
-    save_part(spark, model_dir, "model_setting", settings.items())
+    model = current_model(spark, model_dir)
+    if not (settings := load_settings(spark, model)):
+        save_part(spark, model, "model_setting", changes.items())
+        return
+    with new_version(spark, f"{model}/settings") as folder:
+        save_part(spark, folder, "model_setting", {**settings, **changes}.items())
 
 
 def load_weights(spark: SparkSession, model_dir: str) -> Weights:

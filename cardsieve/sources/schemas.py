@@ -72,7 +72,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "loadings": "array<double>",
         "is_narrowed": "boolean",
     },
-    "model_level": {"level_no": "int", "column_name": "string", "level_text": "string", "level_share": "double"},
+    "model_level": {
+        "level_no": "int",
+        **dict.fromkeys(("column_name", "level_text"), "string"),
+        "level_share": "double",
+        "missing_level": "string",
+    },
     "model_tree": {
         "tree_no": "int",
         "split_component": "array<int>",

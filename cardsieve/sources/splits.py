@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import ID_HASH, enrich, one_per_id, salt_hot_ids
-from cardsieve.session import concurrently, tune_for_wide_rows
+from cardsieve.operators.joins import ID_HASH, HotIds, enrich, one_per_id
+from cardsieve.session import concurrently
 from cardsieve.sources.csv_files import csv_path, read_csv
 from cardsieve.sources.schemas import ID, LABEL, require_columns
 from cardsieve.sources.tables import read_parquet, spread, table_path
-from cardsieve.sources.workspace import exists
+from cardsieve.sources.workspace import exists, stage
 
 SPLIT_NAMES = ("train", "test")
 
@@ -30,10 +30,10 @@ class Split:
 
         ``spread_out`` shares the payments among all cores even if they lie in one small file, for costly work after.
         """
-        transactions, identities, keys = self.transactions, self.identities, [F.expr(ID_HASH)]
-        if self.has_copies:
-            (transactions, identities), keys = salt_hot_ids(transactions, identities), []
-        return enrich(spread(transactions, *keys) if spread_out else transactions, identities)
+        if self.has_copies and (hot := HotIds.find(self.transactions, self.identities)):
+            return hot.enrich(self.transactions, self.identities)
+        keys = [] if self.has_copies else [F.expr(ID_HASH)]
+        return enrich(spread(self.transactions, *keys) if spread_out else self.transactions, self.identities)
 
     def distinct(self) -> Split:
         """The split without redelivered copies."""
@@ -56,20 +56,23 @@ class Split:
         return [self.transactions, enrich(keys, self.identities)]
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` with its stored schema or, if there is only ``<name>.csv``, that with inferred types."""
+def read_raw_table(spark: SparkSession, data_dir: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read ``<name>.parquet`` with its stored schema or, if there is only ``<name>.csv``, that with inferred types.
+
+    Jobs read their input more than once, so a CSV table is parsed into a scratch table first.
+    """
     parquet, csv = table_path(data_dir, name), csv_path(data_dir, name)
     only_csv = not exists(spark, parquet) and exists(spark, csv)
-    return require_columns(read_csv(spark, csv) if only_csv else read_parquet(spark, parquet), [ID], name)
+    rows = stage(read_csv(spark, csv, multi_line=multi_line)) if only_csv else read_parquet(spark, parquet)
+    return require_columns(rows, [ID], name)
 
 
-def read_split(spark: SparkSession, data_dir: str, split: str) -> Split:
+def read_split(spark: SparkSession, data_dir: str, split: str, multi_line: bool = False) -> Split:
     """The tables ``<split>_transaction`` and ``<split>_identity``. The training split's ids are unique."""
-    tune_for_wide_rows(spark)
     transactions, identities = concurrently(
         spark,
-        lambda: read_raw_table(spark, data_dir, f"{split}_transaction"),
-        lambda: read_raw_table(spark, data_dir, f"{split}_identity"),
+        lambda: read_raw_table(spark, data_dir, f"{split}_transaction", multi_line),
+        lambda: read_raw_table(spark, data_dir, f"{split}_identity", multi_line),
     )
     return Split(transactions, identities, has_copies=split != "train")
 

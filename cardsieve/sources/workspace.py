@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,17 +50,33 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
+def complete_subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the folders directly under ``path`` whose write finished."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = _resolve(spark, f"{path}/{prefix}*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last version in ``folder`` that was written to its end, if there is one."""
+    return max((f"{folder}/{name}" for name in complete_subfolders(spark, folder, "version-")), default=None)
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An unused path in ``folder``, which becomes its newest version only once the block has ended without an error."""
+    newest = newest_version(spark, folder)
+    number = int(newest.split("-")[-2]) + 1 if newest else 1
+    path = f"{folder}/version-{number:06}-{uuid.uuid4().hex[:8]}"
+    yield path
+    file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
+    file_system.create(marker).close()
+
+
+def stage(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new scratch table, which is removed when the application ends."""
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(rows.schema).parquet(path)

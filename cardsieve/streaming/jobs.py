@@ -17,7 +17,8 @@ from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.schemas import ID, LABEL, SCHEMAS, ddl
 from cardsieve.sources.tables import read_table, table_path
 from cardsieve.sources.workspace import new_folder
-from cardsieve.streaming.runner import catch_up, first_deliveries, id_span, maintain, new_payments, read_stream
+from cardsieve.streaming.id_index import IdIndex
+from cardsieve.streaming.runner import catch_up, first_deliveries, maintain, new_payments, read_stream
 
 _IS_ALERT = f"{finite_or('iso_score')} > 0"
 _HOURLY_COUNTS = {
@@ -34,9 +35,10 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, work_dir: str
     model, identities = Ensemble.load(spark, data_dir), read_table(spark, data_dir, "test_identity")
     columns = {ID: "bigint", **dict.fromkeys([*SCORE_COLUMNS, ENSEMBLE_SCORE], "double")}
     scores = BatchLog(spark, table_path(work_dir, "stream_scores"), ddl(columns))
+    index = IdIndex(spark, work_dir, "stream_scores")
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        payments = new_payments(batch, scores.read(before=batch_no), identities)
+        payments = new_payments(batch, index.enter(batch, batch_no), scores, identities)
         scores.write(model.score(payments).select(*columns), batch_no)
 
     catch_up(read_stream(spark, data_dir, "test_transaction"), score, work_dir, "stream_scores")
@@ -54,12 +56,13 @@ def stream_identity_join(spark: SparkSession, data_dir: str, work_dir: str | Non
     payment_columns, identity_columns = (SCHEMAS[name] for name in tables)
     identities = BatchLog(spark, table_path(work_dir, "identities"), ddl(identity_columns))
     joined = BatchLog(spark, table_path(work_dir, "joined"), ddl(payment_columns | identity_columns))
+    index = IdIndex(spark, work_dir, "joined")
 
     def join(batch: DataFrame, batch_no: int) -> None:
-        nearby = id_span(batch)
+        nearby = index.enter(batch, batch_no)
         payments, facts = (batch.where(F.col("source") == name).selectExpr(*SCHEMAS[name]) for name in tables)
-        old_facts = identities.read(before=batch_no).where(nearby)
-        old_payments = joined.read(before=batch_no).where(nearby).selectExpr(*payment_columns)
+        old_facts = nearby.rows_of(identities)
+        old_payments = nearby.rows_of(joined).selectExpr(*payment_columns)
         new_facts = identities.write(first_deliveries(facts, old_facts), batch_no)
         changed = first_deliveries(payments, old_payments).union(old_payments.join(new_facts, ID, "left_semi"))
         joined.write(without_nans(enrich(changed, old_facts.union(new_facts))), batch_no)
@@ -71,19 +74,28 @@ def stream_identity_join(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def stream_level_frequencies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``stream_level_counts`` current, and return every level with its share of all payments so far."""
-    work_dir = work_dir or new_folder(spark, "stream")
-    counts = count_levels(filled(read_stream(spark, data_dir, "train_transaction")))
-    n_stores = spark.sparkContext.defaultParallelism
-    table = maintain(counts, work_dir, "stream_level_counts", "update", n_stores).current(LEVEL_KEY)
+
+    def counts(session: SparkSession) -> DataFrame:
+        return count_levels(filled(read_stream(session, data_dir, "train_transaction")))
+
+    work_dir, n_stores = work_dir or new_folder(spark, "stream"), spark.sparkContext.defaultParallelism
+    table = maintain(spark, counts, work_dir, "stream_level_counts", "update", n_stores).current(LEVEL_KEY)
     return with_shares(table, rows_counted(table))
 
 
 def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep ``column_statistics`` current: the gaps, mean, deviation and range of each numeric column."""
+
+    def statistics(session: SparkSession) -> DataFrame:
+        return _column_statistics(read_stream(session, data_dir, "train_transaction"))
+
     work_dir = work_dir or new_folder(spark, "stream")
-    payments = read_stream(spark, data_dir, "train_transaction")
+    return maintain(spark, statistics, work_dir, "column_statistics", "complete", n_stores=4).latest()
+
+
+def _column_statistics(payments: DataFrame) -> DataFrame:
     columns = numeric_columns(payments)
-    statistics = (
+    return (
         numbers_or_nulls(payments, columns)
         .groupBy("column_no")
         .agg(
@@ -96,7 +108,6 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str |
         )
         .selectExpr(column_name(columns), "* EXCEPT (column_no)")
     )
-    return maintain(statistics, work_dir, "column_statistics", "complete", n_stores=4).latest()
 
 
 def stream_hourly_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -107,9 +118,10 @@ def stream_hourly_alerts(spark: SparkSession, data_dir: str, work_dir: str | Non
     arrivals = scored.selectExpr(ID, f"{hour_start()} AS hour_start", *flags)
     counted = BatchLog(spark, table_path(work_dir, "counted_payments"), arrivals.schema)
     hours = BatchLog(spark, table_path(work_dir, "hourly_alerts"), _per_hour(arrivals).schema)
+    index = IdIndex(spark, work_dir, "hourly_alerts")
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        new = counted.write(first_deliveries(batch, counted.read(before=batch_no).where(id_span(batch))), batch_no)
+        new = counted.write(first_deliveries(batch, index.enter(batch, batch_no).rows_of(counted)), batch_no)
         hours.write(_per_hour(union_all([hours.latest(before=batch_no), new])), batch_no)
 
     catch_up(arrivals, count, work_dir, "hourly_alerts")

@@ -38,9 +38,19 @@ def _rows(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def _kind(arrow_type):
+    """A type without the integer widths and list flavours in which two engines may differ."""
+    if pa.types.is_list(arrow_type):
+        return f"list of {_kind(arrow_type.value_type)}"
+    is_whole = pa.types.is_integer(arrow_type) or pa.types.is_decimal(arrow_type) and arrow_type.scale == 0
+    return "integer" if is_whole else str(arrow_type)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Assert that two Arrow tables have the same columns and, up to rounding, the same rows."""
+    """Assert that two Arrow tables have the same columns and kinds of type and, up to rounding, the same rows."""
     assert actual.column_names == expected.column_names
+    for name, left, right in zip(actual.column_names, actual.schema.types, expected.schema.types):
+        assert _kind(left) == _kind(right), f"{name} is {left}, not {right}"
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(_rows(actual), _rows(expected)):
         if actual_row != expected_row:

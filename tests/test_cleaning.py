@@ -67,17 +67,30 @@ def test_saved_medians_load_unchanged(spark, tmp_path):
 
 def test_a_complete_interim_table_is_reused_and_a_half_written_one_is_rebuilt(spark, small_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "cardsieve"):
-        etl.build_interim(spark, small_dir, tmp_path, "train", max_rows=30)
-    assert "train joined: 30 rows, 93 columns" in caplog.text
-    assert etl.build_cleaned(spark, small_dir, tmp_path, "train")[0].count() == 30
+        etl.build_interim(spark, small_dir, tmp_path, "train")
+    assert "train joined: 1000 rows, 93 columns" in caplog.text
+    assert etl.build_cleaned(spark, tmp_path / "no raw tables", tmp_path, "train")[0].count() == 1000
 
     (tmp_path / "interim_train.parquet" / "_SUCCESS").unlink()
+    next((tmp_path / "interim_train.parquet").glob("part-*")).unlink()
     etl.build_cleaned(spark, small_dir, tmp_path, "train")
     stored = spark.read.parquet(str(tmp_path / "cleaned_train.parquet"))
     assert stored.count() == 1000
     assert {kind for _, kind in stored.dtypes} == {"int", "float", "string"}
 
 
+def test_a_subset_is_never_taken_for_the_whole_split(spark, medium_dir, tmp_path):
+    assert etl.join_dev_subset(spark, medium_dir, tmp_path).count() == 500
+    assert etl.clean_splits(spark, medium_dir, tmp_path).where("split_name = 'train'").count() == 10_000
+    assert etl.build_cleaned(spark, medium_dir, tmp_path, "train", max_rows=500)[0].count() == 500
+    assert spark.read.parquet(str(tmp_path / "cleaned_train.parquet")).count() == 10_000
+
+
+def test_the_callers_label_is_never_filled_and_null_text_takes_the_callers_word(spark):
+    rows = spark.createDataFrame([(1, 2.0, "a"), (None, None, None)], "chargeback bigint, amount double, text string")
+    assert clean(rows, "chargeback", "unknown")[0].collect() == [(1, 2.0, "a"), (None, 2.0, "unknown")]
+
+
 def test_time_features_cross_day_week_month_and_daylight_saving_ends(spark):
     clocks_change = 101 * 86_400 + 2 * 3600 + 1800
     offsets = spark.createDataFrame([0, -1, 86_400, 4 * 86_400 + 6 * 3600, clocks_change], "int").toDF("transaction_dt")

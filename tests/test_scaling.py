@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from cardsieve import cli
 from cardsieve.features.scaling import Scaler
-from cardsieve.operators.folding import fold, sharded
+from cardsieve.operators.folding import Deal, fold
 from cardsieve.plans import preparation, preparation_sql
 from tests import brute_force
 from tests.brute_force import by_id
@@ -43,14 +44,45 @@ def test_summaries_of_many_partitions_are_merged_on_executors(spark):
         fold(spark.range(0), count_and_sum)
 
 
-def test_shards_that_are_lost_during_a_fit_are_rebuilt_exactly(spark):
-    def weighted_by_place(shard_no, blocks):
-        return ((shard_no * np.arange(len(block.rows)) @ block.rows[:, 0],) for block in blocks)
+def test_shards_do_not_depend_on_the_input_partitions_and_a_wave_reads_only_its_own(spark):
+    def weighted_by_place(shard_no, rows):
+        return [shard_no], len(rows), shard_no * np.arange(len(rows)) @ rows[:, 0]
 
-    with sharded(vector_table(spark, blobs_with_outliers(500)).repartition(5), "vector", n_shards=3) as shards:
-        before = shards.total(weighted_by_place)
-        shards.blocks.unpersist(blocking=True)
-        assert shards.total(weighted_by_place) == before
+    rows = vector_table(spark, blobs_with_outliers(1000))
+    shards, again = (Deal.of(rows.repartition(n), wave_size=4, shard_rows=25).packed("vector") for n in (5, 3))
+    total = shards.total(weighted_by_place)
+    assert total[:2] == (list(range(40)), 1000) and again.total(weighted_by_place) == total
+    assert shards.n_waves == 10 and shards.total(weighted_by_place, wave_no=2)[0] == [8, 9, 10, 11]
+
+
+@pytest.mark.parametrize("scaling", ["standard", "minmax"])
+def test_chosen_columns_are_reduced_as_by_a_singular_value_decomposition(spark, awkward_dir, scaling):
+    columns = [f"v{no}" for no in range(1, 37)]
+    train, new = (brute_force.payments(awkward_dir, split)[columns] for split in ("train", "test"))
+    train, new = (rows.where(np.isfinite(rows)) for rows in (train, new))
+    train, new = (rows.fillna(train.median().fillna(0)).to_numpy() for rows in (train, new))
+    spread = np.ptp(train, axis=0)
+    units = np.where(spread > 0, train.std(axis=0) if scaling == "standard" else spread, 1)
+    axes = np.linalg.svd((train - train.mean(axis=0)) / units, full_matrices=False)[2][:8]
+    centred = (new - train.mean(axis=0)) / units
+
+    result = by_id(preparation.scale_reduce_columns(spark, awkward_dir).where(f"scaling = '{scaling}'"))
+    assert_allclose(abs(np.stack(result.components)), abs(centred @ axes.T), atol=1e-8)
+    assert_allclose(result.squared_norm, np.square(centred @ axes.T).sum(axis=1))
+    assert_allclose(result.squared_norm + result.residual, np.square(centred).sum(axis=1))
+
+
+def test_a_table_without_id_time_or_label_is_reduced_from_the_saved_result(spark, tmp_path):
+    def reduce(name, rows, *options):
+        spark.createDataFrame(rows, "hour double, size double").write.parquet(str(tmp_path / name))
+        cli.main(["reduce", str(tmp_path / name), "--model", str(tmp_path / "model"), "--out", str(tmp_path), *options])
+        return spark.read.parquet(str(tmp_path / "reduced.parquet")).orderBy("size").collect()
+
+    options = "--columns", "hour", "size", "--components", "1", "--scaling", "minmax"
+    fitted = reduce("old", [(0.0, 10.0), (2.0, 20.0), (4.0, 30.0)], *options)
+    assert [row.components[0] for row in fitted] == pytest.approx([-(0.5**0.5), 0, 0.5**0.5])
+    (new,) = reduce("new", [(None, 40.0)])
+    assert (new.squared_norm, new.residual) == pytest.approx((0.5, 0.5))
 
 
 def test_covariance_and_correlation_of_all_pairs(spark, awkward_dir, features):
@@ -87,7 +119,7 @@ def test_written_matrices_are_scaled_and_follow_from_the_saved_preprocessors(spa
     preparation.prepare_training_features(spark, awkward_dir, str(tmp_path))
     minmax, components = (brute_force.table(tmp_path, f"{name}_matrix") for name in ("minmax", "component"))
     cleaned = brute_force.table(tmp_path, "cleaned_train")
-    expected_minmax, expected_components = brute_force.vectors(cleaned, tmp_path / "model")
+    expected_minmax, expected_components = brute_force.vectors(cleaned, tmp_path / "preprocessors")
     assert components.is_fraud.equals(cleaned.is_fraud)
     assert_allclose(np.stack(minmax.minmax_features), expected_minmax, atol=1e-12)
     assert_allclose(np.stack(components.components), expected_components, atol=1e-10)

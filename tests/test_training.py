@@ -1,15 +1,23 @@
 import json
 import shutil
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pandas.testing import assert_frame_equal
 
 from cardsieve import cli
-from cardsieve.plans import training
+from cardsieve.detectors.autoencoder import Autoencoder
+from cardsieve.detectors.ensemble import Ensemble
+from cardsieve.functions.scores import Weights
+from cardsieve.plans import scoring, training, weighting
+from cardsieve.sources import model_store
+from cardsieve.sources.model_store import current_model
 from cardsieve.sources.run_log import read_runs
 from cardsieve.sources.schemas import SCHEMAS
+from cardsieve.sources.splits import read_payments
 from tests import brute_force
 from tests.awkward_tables import write_rows
 from tests.brute_force import by_id
@@ -29,9 +37,10 @@ def test_the_default_model_finds_frauds_and_gets_the_best_weights(spark, medium_
     assert (scores.w_iso[0], scores.w_ae[0]) == (metrics["w_iso"], metrics["w_ae"]) == (iso_step / 20, ae_step / 20)
     assert metrics["ensemble_prec_at_1pct"] == max(hits.values()) / 100
 
-    features = set(brute_force.table(tmp_path / "model", "model_feature").feature_name)
+    model = current_model(spark, tmp_path / "model")
+    features = set(brute_force.table(model, "model_feature").feature_name)
     assert len(features) == 96 and not features & {"is_fraud", "transaction_id"}
-    from_tables = brute_force.scores(brute_force.table(tmp_path, "cleaned_train"), tmp_path / "model")
+    from_tables = brute_force.scores(brute_force.table(tmp_path, "cleaned_train"), model)
     assert_allclose(scores.ensemble_score, from_tables.ensemble_score, atol=1e-9)
 
 
@@ -65,14 +74,14 @@ def test_the_commands_train_infer_and_report_work_together(spark, small_dir, tmp
     model, out = ["--model", str(tmp_path / "model")], ["--out", str(tmp_path / "out")]
     cli.main(["join", *folders, "--max-rows", "300"])
     cli.main(["train", *folders, "--grid-step", "0.5", "--config", json.dumps(QUICK_SETTINGS)])
-    cli.main(["infer", str(tmp_path / "interim_train.parquet"), *model, *out])
-    cli.main(["report", str(tmp_path / "out" / "scored.csv"), *model, *out])
+    cli.main(["infer", str(tmp_path / "interim_train.parquet"), *model, *out, "--name", "history.csv"])
+    cli.main(["report", str(tmp_path / "out" / "history.csv"), *model, *out])
 
-    settings = dict(brute_force.table(tmp_path / "model", "model_config").values)
+    settings = dict(brute_force.table(current_model(spark, tmp_path / "model"), "model_config").values)
     assert (settings["grid_step"], json.loads(settings["forest"])["n_trees"]) == ("0.5", 20)
     metrics = dict(read_runs(spark, tmp_path).drop("run_id").collect())
     for row in brute_force.table(tmp_path / "out", "precision_table").query("top_pct == 1").itertuples():
-        assert (row.k, row.precision_at_k) == (3, round(metrics[f"{row.detector}_prec_at_1pct"], 6))
+        assert (row.k, row.precision_at_k) == (10, round(metrics[f"{row.detector}_prec_at_1pct"], 6))
     assert len(brute_force.table(tmp_path / "out", "precision_curves")) == 4000
 
 
@@ -82,4 +91,70 @@ def test_the_commands_clean_and_run_write_their_tables(spark, small_dir, tmp_pat
     cli.main(["run", "best_ensemble_weights", *folders])
     assert brute_force.table(tmp_path, "cleaned_test").transaction_id.dtype == np.int64
     best = brute_force.table(tmp_path / "results", "best_ensemble_weights")
-    assert dict(brute_force.table(tmp_path, "model_setting").values)["ae"] == best.w_ae[0]
+    assert dict(brute_force.table(tmp_path / "model", "model_setting").values)["ae"] == best.w_ae[0]
+
+
+def stop(*_):
+    raise OSError("stopped by the test")
+
+
+def test_a_save_that_stops_midway_leaves_the_old_model_whole(spark, small_dir, tmp_path, monkeypatch):
+    old = Ensemble.load(spark, small_dir)
+    new = replace(old, forest=replace(old.forest, trees=old.forest.trees[:5], offset=9.0), weights=Weights(1, 0, 0))
+    old.save(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Autoencoder, "save", stop)
+        new.save(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        write_table = model_store.write_table
+        patch.setattr(model_store, "write_table", lambda rows, *place: stop(write_table(rows.limit(0), *place)))
+        model_store.save_weights(spark, tmp_path, new.weights)
+
+    def summary(model):
+        return len(model.forest.trees), model.forest.offset, model.weights
+
+    assert summary(Ensemble.load(spark, tmp_path)) == summary(old)
+    new.save(spark, tmp_path)
+    assert summary(Ensemble.load(spark, tmp_path)) == summary(new)
+    with pytest.raises(ValueError, match="holds a whole model"):
+        old.mixture.save(spark, tmp_path)
+
+
+def test_inference_uses_newly_tuned_weights(spark, small_dir, tmp_path):
+    replace(Ensemble.load(spark, small_dir), weights=Weights(7, 0, 0)).save(spark, tmp_path / "model")
+    best = weighting.best_ensemble_weights(spark, small_dir, tmp_path).first()
+    scored = by_id(scoring.infer(read_payments(spark, small_dir, "test"), tmp_path / "model", tmp_path))
+    assert_allclose(scored.ensemble_score, scored[["iso_score", "ae_score", "gmm_score"]] @ np.array(best[:3]))
+
+
+def test_a_table_of_devices_is_trained_on_with_its_own_label_and_fill_word(spark, medium_dir, tmp_path):
+    result = training.train_score_custom_table(spark, medium_dir, tmp_path)
+    assert result.dtypes[1:4] == [("chargeback", "bigint"), ("device_type", "string"), ("device_type_freq", "float")]
+    scores, devices = by_id(result), brute_force.table(medium_dir, "train_identity").sort_values("transaction_id")
+    types = devices.device_type.fillna("unknown")
+    types = types.where(types.map(types.value_counts(normalize=True)) > 0.01, "__rare__")
+    assert scores.device_type.tolist() == types.tolist()
+    assert_allclose(scores.device_type_freq, types.map(types.value_counts(normalize=True)), rtol=1e-6)
+    assert np.percentile(scores.iso_score, 97) == pytest.approx(0, abs=1e-14)
+
+    labelled = scores.dropna().rename(columns={"chargeback": "is_fraud"}).reset_index(drop=True)
+    assert brute_force.table(tmp_path, "cleaned").chargeback.count() == len(labelled) < len(scores)
+    area = brute_force.average_precision(labelled.iso_score, labelled.is_fraud)
+    assert dict(read_runs(spark, tmp_path).drop("run_id").collect())["iso_pr_auc"] == pytest.approx(area)
+    assert area > 1.4 * labelled.is_fraud.mean()
+    hits = brute_force.grid_hits(labelled, n_steps=20, k=len(labelled) // 100)
+    assert (scores.w_iso[0] * 20, scores.w_ae[0] * 20) == pytest.approx(max(hits, key=hits.get))
+
+    model = Ensemble.load(spark, tmp_path / "model")
+    assert model.preprocessor.scaling.loadings.shape == (16, 8) and len(model.autoencoder.layers[3].bias) == 4
+    assert sum(len(pd.read_csv(part)) for part in (tmp_path / "device_scores.csv").glob("*.csv")) == len(scores)
+
+
+def test_the_command_line_trains_on_any_table_with_the_callers_label(spark, tmp_path):
+    columns = ["id AS transaction_id", "sin(id) AS x", "if(id % 3 = 0, NULL, 'a') AS kind"]
+    columns.append("nullif(id % 3, 2) AS disputed")
+    spark.range(60).selectExpr(*columns).write.parquet(str(tmp_path / "rows"))
+    options = "--label", "disputed", "--missing-level", "none", "--config", json.dumps(QUICK_SETTINGS)
+    cli.main(["train-table", str(tmp_path / "rows"), "--work", str(tmp_path), *options])
+    encoder = Ensemble.load(spark, tmp_path / "model").preprocessor.encoder
+    assert encoder.names == ("x", "kind_freq") and encoder.levels.missing_level == "none"

@@ -3,6 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from cardsieve.evaluation import weight_search
 from cardsieve.evaluation.weight_grid import WeightGrid
 from cardsieve.evaluation.weight_search import choose_weights, grid_precisions
 from cardsieve.functions.scores import Weights
@@ -52,6 +53,19 @@ def test_narrowing_brackets_gives_the_hits_of_a_full_sort_at_the_first_try(spark
     assert hits_by_point(precisions) == grid_hits(rows, 10, len(rows) // 20)
 
 
+def test_only_the_brackets_that_miss_are_counted_again(spark, caplog, monkeypatch):
+    rows, searched, narrow = scored(5000), [], weight_search._Search._narrow
+
+    def counting_points(search, contenders, points):
+        searched.append(points.count())
+        return narrow(search, contenders, points)
+
+    monkeypatch.setattr(weight_search._Search, "_narrow", counting_points)
+    precisions = grid_precisions(to_spark(spark, rows), step=0.1, share=0.1, sample_rows=1000, margin=0.5).collect()
+    assert hits_by_point(precisions) == grid_hits(rows, 10, 500) and len(precisions) == 66
+    assert 0 < searched[1] < searched[0] == 66 and f"{searched[1]} brackets missed" in caplog.text
+
+
 def test_brackets_that_miss_do_not_change_the_result(spark, caplog):
     rows = scored(5000)
     precisions = grid_precisions(to_spark(spark, rows), step=0.1, share=0.1, sample_rows=1000, margin=0).collect()
