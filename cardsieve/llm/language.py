@@ -26,7 +26,7 @@ _NO_VERDICT = (UNDETERMINED, 0.0, 0.0)
 _MOST_LANGUAGES = 256
 _BORDER = ord(" ")
 _POINT_BITS = 21
-_COUNTED_AT_ONCE = 1 << 20
+_COUNTED_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +14,18 @@ _TOLERANCE = 1e-7
 
 
 class SparseRows(NamedTuple):
-    """The entries of a matrix with ``n_rows`` rows that are not 0."""
+    """The entries of a matrix that are not 0, row after row, and the ``lengths`` of the rows."""
 
-    n_rows: int
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.bincount(rows, self.values * weights.take(self.columns), len(self.lengths))
+
+    def weighted_sum(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(factors, self.lengths), n_columns)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -30,9 +33,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    features: SparseRows, n_columns: int, grades: np.ndarray, penalty: float, counts: np.ndarray | None = None
+    blocks: Sequence[SparseRows], n_columns: int, grades: np.ndarray, penalty: float, counts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest weights and ordered thresholds, under a ridge ``penalty`` on the weights.
+    """The likeliest weights and ordered thresholds for rows in blocks, under a ridge ``penalty`` on the weights.
 
     ``grades`` count from 0 and each occurs. Row ``i`` stands for ``counts[i]`` observations, by default one. The
     thresholds are a first one and the logarithms of the gaps after it, so that no step can disorder them.
@@ -47,7 +50,8 @@ def fit_cumulative_link(
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpacked(point)
-        edges, scores = np.array([-np.inf, *thresholds, np.inf]), features.times(weights)
+        edges = np.array([-np.inf, *thresholds, np.inf])
+        scores = np.concatenate([block.times(weights) for block in blocks])
         low, high = edges[grades] - scores, edges[grades + 1] - scores
 
         # sigmoid(high) - sigmoid(low) = sigmoid(high) * sigmoid(-low) * (1 - exp(low - high)), which never cancels.
@@ -55,7 +59,8 @@ def fit_cumulative_link(
         losses = np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(between)
         by_high = counts * (-sigmoid(-high) - (1 - between) / between)
         by_low = counts * (sigmoid(low) + (1 - between) / between)
-        by_weight = np.bincount(features.columns, features.values * -(by_high + by_low)[features.rows], n_columns)
+        by_score = np.split(-(by_high + by_low), np.cumsum([len(block.lengths) for block in blocks]))
+        by_weight = sum(block.weighted_sum(factors, n_columns) for block, factors in zip(blocks, by_score))
         by_threshold = np.bincount(grades, by_high)[:-1] + np.bincount(grades, by_low)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         loss = counts @ losses + penalty / 2 * weights @ weights

@@ -20,6 +20,7 @@ from cardsieve.llm.words import Words, count_pairs, hash_strings, offsets_of, sc
 
 # What stands for each run of lower-case or uncased letters, of capitals and of digits in a word's shape.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -48,21 +49,16 @@ class QualityModel:
         """
 
         def hashed_features(texts: pa.Array) -> pa.Array:
-            n_rows, rows, columns, values = _features(texts, n_buckets)
-            offsets = offsets_of(np.bincount(rows, minlength=n_rows))
-            return pa.ListArray.from_arrays(offsets, struct_array(column=columns, value=values))
+            lengths, columns, values = _features(texts, n_buckets)
+            return pa.ListArray.from_arrays(offsets_of(lengths), struct_array(column=columns, value=values))
 
         rated = id_and_text(docs).join(label_sample(ratings, grade, max_examples), "doc_id")
         examples = rated.groupBy("doc_id", "label").agg({"text": "max"}).toDF("doc_id", "label", "text")
         features = text_udf(hashed_features, "array<struct<column int, value float>>")("text")
-        table = examples.select("doc_id", "label", features.alias("features")).toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-
-        lists = table["features"].combine_chunks()
-        columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-        matrix = SparseRows(len(lists), pc.list_parent_indices(lists).to_numpy(), columns.astype(np.intp), values)
+        table = examples.select("label", features.alias("features")).toArrow()
+        blocks = [_as_rows(batch["features"]) for batch in table.to_batches(_BLOCK_ROWS)]
         grades, grade_nos = np.unique(table["label"].to_numpy(), return_inverse=True)
-        return cls(grades, *fit_cumulative_link(matrix, n_buckets, grade_nos, penalty))
+        return cls(grades, *fit_cumulative_link(blocks, n_buckets, grade_nos, penalty))
 
     def assess(self, text: Column | str, min_grade: float) -> Column:
         """A struct of a text's ``expected_grade`` and its ``tail_probability``, that of ``min_grade`` or better.
@@ -75,7 +71,7 @@ class QualityModel:
             if not len(self.grades):
                 return struct_array(expected_grade=pa.nulls(len(texts)), tail_probability=np.ones(len(texts)))
             features = _features(texts, len(self.weights))
-            has_words = np.bincount(features.rows, minlength=len(texts)) > 0
+            has_words = features.lengths > 0
             above = sigmoid(features.times(self.weights)[:, None] - self.thresholds) * has_words[:, None]
             at_least = np.column_stack([np.ones(len(texts)), above, np.zeros(len(texts))])
             return struct_array(
@@ -86,6 +82,11 @@ class QualityModel:
         return text_udf(assess_quality, "expected_grade double, tail_probability double")(text)
 
 
+def _as_rows(lists: pa.ListArray) -> SparseRows:
+    """A view of collected features, without a copy."""
+    return SparseRows(lists.value_lengths().to_numpy(), *(field.to_numpy() for field in lists.flatten().flatten()))
+
+
 def _features(texts: pa.Array, n_buckets: int) -> SparseRows:
     words = Words.of(texts)
     shapes = pa.array(words.vocabulary, pa.string())
@@ -99,7 +100,8 @@ def _features(texts: pa.Array, n_buckets: int) -> SparseRows:
     )
     buckets = np.concatenate([(hashes % np.uint64(n_buckets)).astype(np.int32)[codes] for hashes, codes in families])
     rows, columns, counts = count_pairs(np.tile(text_nos, len(families)), buckets)
-    return SparseRows(words.n_texts, rows, columns, np.sqrt(counts / np.diff(words.offsets)[rows]).astype(np.float32))
+    values = np.sqrt(counts / np.diff(words.offsets)[rows]).astype(np.float32)
+    return SparseRows(np.bincount(rows, minlength=words.n_texts), columns, values)
 
 
 def _repeat_octaves(codes: np.ndarray, text_nos: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_SLICE_BYTES = 4 << 20
+# Working on a slice takes some thirty times its size, and an idle worker keeps much of that.
+_SLICE_BYTES = 1 << 20
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -37,11 +38,12 @@ def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of a few megabytes plus at most one longer text."""
+    """Consecutive ranges of whole texts, each of about a megabyte plus at most one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     slice_nos = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(slice_nos, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

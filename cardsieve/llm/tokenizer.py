@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -15,11 +14,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from cardsieve.llm.tasks import text_slices
-from cardsieve.llm.words import Words, offsets_of
+from cardsieve.llm.words import Words
 
 # The normalisation that a file must ask for: NFC, single spaces, lower case.
 _NORMALIZERS = [
@@ -28,11 +28,16 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
+# The words that a file must split into: English contractions, runs of letters, single digits, runs of other signs.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
 # Printable ASCII and Latin-1 letters, on which all Unicode versions and regex engines agree.
 _PLAIN = re.compile("[!-~À-ÿ]+")
 
-# A worker forgets the words that it has encoded once they are this many.
-_MOST_REMEMBERED = 500_000
+# A worker forgets the words that it has encoded once they are this many, or their ids this large.
+_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED_BYTES = 16 << 20
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def _byte_alphabet() -> str:
@@ -53,6 +58,7 @@ class WordTokenizer:
         if (
             (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS
             or [(step["type"], step.get("behavior")) for step in steps] != [("Split", "Removed"), ("ByteLevel", None)]
+            or steps[0]["pattern"] != {"Regex": _WORD.pattern}
             or not model.get("end_of_word_suffix")
             or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or spec["decoder"]
@@ -61,10 +67,9 @@ class WordTokenizer:
         self.definition = definition
         self.added_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.n_ids = max([*model["vocab"].values(), *self.added_ids.values()]) + 1
-        self._word_pattern = regex.compile(steps[0]["pattern"]["Regex"])
         longest_first = sorted(self.added_ids, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -74,20 +79,27 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
         words = Words.of(texts).refined(self._split)
-        remembered = self._remembered
-        if len(remembered) > _MOST_REMEMBERED:
-            remembered.clear()
-        remembered.update((token, array("i", [token_id]).tobytes()) for token, token_id in self.added_ids.items())
-        new = [word for word in words.vocabulary if word not in remembered]
-        spellings = [word.encode().decode("latin-1").translate(BYTE_ALPHABET) for word in new]
-        remembered.update(zip(new, (array("i", ids).tobytes() for ids in self.encode_words(spellings))))
-        packed = list(map(remembered.__getitem__, words.vocabulary))
-        return words.spelled(np.frombuffer(b"".join(packed), np.int32), offsets_of(list(map(len, packed))) // 4)
-
-    def encode_words(self, words: Sequence[str]) -> Iterable[Sequence[int]]:
+        vocabulary = pa.array(words.vocabulary, pa.string())
+        if len(self._known_words) > _MOST_REMEMBERED or self._known_ids.nbytes > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._known_words, vocabulary)
+        rows = np.full(len(vocabulary), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._known_words) + np.arange(len(new))
+        spellings = [words.vocabulary[no].encode().decode("latin-1").translate(BYTE_ALPHABET) for no in new.tolist()]
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, vocabulary.take(new)]),
+            pa.concat_arrays([self._known_ids, pa.array(self.encode_words(spellings), _ID_LISTS)]),
+        )
+        lists = self._known_ids.take(rows)
+        return words.spelled(lists.flatten().to_numpy(), lists.offsets.to_numpy())
+
+    def encode_words(self, words: Sequence[str]) -> list[list[int]]:
         """The ids of each of some distinct words, which are spelled in the byte alphabet."""
         tokenize = self._library.model.tokenize
-        return ([token.id for token in tokenize(word)] for word in words)
+        return [[token.id for token in tokenize(word)] for word in words]
 
     def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each row's ``doc_id``, and the ids of its ``text`` followed by ``end_id``."""
@@ -97,18 +109,23 @@ class WordTokenizer:
             for doc_id, start, stop in zip(rows["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 yield doc_id, np.concatenate([ids[start:stop], end])
 
+    def _forget(self) -> None:
+        """Remember only the added tokens. Arrow holds words in a fifth of the memory that a dictionary needs."""
+        self._known_words = pa.array(self.added_ids, pa.string())
+        self._known_ids = pa.array([[token_id] for token_id in self.added_ids.values()], _ID_LISTS)
+
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition)
 
     @cached_property
     def _splitter(self) -> pre_tokenizers.Split:
-        return pre_tokenizers.Split(Regex(self._word_pattern.pattern), "removed", invert=True)
+        return pre_tokenizers.Split(Regex(_WORD.pattern), "removed", invert=True)
 
     def _split(self, chunk: str) -> list[str]:
         """The normalised words and the added tokens in a run of characters without ASCII white space."""
         if _PLAIN.fullmatch(chunk) and not self._added_pattern.search(chunk):
-            return self._word_pattern.findall(chunk.lower())
+            return [chunk.lower()] if chunk.isalpha() else _WORD.findall(chunk.lower())
         words = []
         for part in self._added_pattern.split(chunk):
             if part in self.added_ids:

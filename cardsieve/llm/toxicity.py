@@ -223,8 +223,8 @@ def _calibration(votes: DataFrame) -> Column:
 
     # Each level is entered twice: as harmless and as toxic, in the shares that its target gives.
     n_rows, shares = 2 * len(levels), np.concatenate([counts * (1 - targets), counts * targets])
-    features = SparseRows(n_rows, np.arange(n_rows), np.zeros(n_rows, np.intp), np.tile(levels, 2))
-    (slope,), (threshold,) = fit_cumulative_link(features, 1, np.repeat([0, 1], len(levels)), 1e-3, shares)
+    features = SparseRows(np.ones(n_rows, np.intp), np.zeros(n_rows, np.intp), np.tile(levels, 2))
+    (slope,), (threshold,) = fit_cumulative_link([features], 1, np.repeat([0, 1], len(levels)), 1e-3, shares)
     if slope <= 0:
         return F.lit(float(np.average(targets, weights=counts)))
     return 1 / (1 + F.exp(float(threshold) - float(slope) * F.col("vote")))

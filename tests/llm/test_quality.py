@@ -27,7 +27,8 @@ def test_the_regression_recovers_the_weights_and_thresholds_that_made_the_grades
     random = np.random.default_rng(0)
     matrix, weights, thresholds = random.normal(size=(20_000, 3)), [2.0, -1.0, 0.0], [-2.0, 0.5, 1.0]
     grades = np.searchsorted(thresholds, matrix @ weights + random.logistic(size=len(matrix)))
-    fitted = fit_cumulative_link(SparseRows(len(matrix), *np.nonzero(matrix), matrix.ravel()), 3, grades, penalty=0.1)
+    blocks = [SparseRows(np.full(len(part), 3), np.nonzero(part)[1], part.ravel()) for part in np.split(matrix, 4)]
+    fitted = fit_cumulative_link(blocks, 3, grades, penalty=0.1)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.06)
 
 
