@@ -18,16 +18,16 @@ from cardsieve.operators.joins import Lookup, look_up
 from cardsieve.sources.workspace import checkpoint, stage
 
 N_BITS = 64
+_LEAST_COMMON_SHARE = 2**-14
 
 # Keys are made long enough that about 2**3 unrelated fingerprints share a bucket.
 _BUCKET_BITS = 3
 _MOST_TABLES = 64
 
 
-def _term_hashes(text: str) -> Column:
-    """The distinct 64-bit hashes of a text's lower-case words."""
-    words = F.array_remove(F.split(F.lower(F.col(quoted(text)).cast("string")), r"\s+"), "")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+def _words(text: str) -> Column:
+    """The distinct lower-case words of a text. The empty word is always among them, so that no text is lost."""
+    return F.expr(rf"array_distinct(split(' ' || lower(coalesce(string({quoted(text)}), '')), r'\s+'))")
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,15 @@ class SimHasher:
     def fit(cls, docs: DataFrame, n_common_terms: int = 1 << 16) -> SimHasher:
         """Weigh terms by their inverse document frequency over all rows, in whole quarter bits and at least 1.
 
-        Weights level off at that of the ``n_common_terms``-th most frequent term. That keeps a typo from outvoting
-        the rest of a text, and bounds the table that is broadcast.
+        Weights level off beyond the ``n_common_terms`` most frequent terms, and beyond those that one document in
+        16,384 holds. That keeps a typo from outvoting the rest of a text, and bounds the table that is broadcast.
         """
-        frequencies = docs.select(F.explode(_term_hashes("text")).alias("term")).groupBy("term").count()
-        common = frequencies.orderBy(F.desc("count"), "term").limit(n_common_terms)
-        weights = checkpoint(common.selectExpr("term", f"ceil(4 * log2({docs.count() + 1} / count)) AS weight"))
+        words = docs.select(F.explode_outer(_words("text")).alias("word")).where("word != ''")
+        frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
+        n_docs = docs.count()
+        frequent = frequencies.where(F.col("count") >= n_docs * _LEAST_COMMON_SHARE)
+        common = frequent.orderBy(F.desc("count"), "term").limit(n_common_terms)
+        weights = checkpoint(common.selectExpr("term", f"ceil(4 * log2({n_docs + 1} / count)) AS weight"))
         return cls(weights, weights.agg(F.max("weight")).first()[0] or 1)
 
     def fingerprints(self, docs: DataFrame, keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -56,22 +59,18 @@ class SimHasher:
         a tied vote is 0, so a null, empty or blank text has the fingerprint 0. Repeated rows give one row, and null
         is a key like any other. Votes are summed where the text is read; only the sums are shuffled.
         """
-        terms = docs.select(
-            F.struct(*map(quoted, keys)).alias("keys"),
-            F.expr(f"xxhash64(coalesce(string({quoted(text)}), '')) AS text_hash"),
-            _term_hashes(text).alias("terms"),
-        ).select("keys", "text_hash", F.explode_outer("terms").alias("term"))
-        weighted = terms.join(F.broadcast(self.common_terms), "term", "left").selectExpr(
-            "keys.*",
-            "text_hash AS `text hash`",
-            "coalesce(term, 0) AS `term hash`",
-            f"if(term IS NULL, 0, coalesce(weight, {self.rare_weight})) AS `term weight`",
-        )
+        aliases = [f"key_{key_no}" for key_no in range(len(keys))]
+        text_hash = F.expr(f"xxhash64(coalesce(string({quoted(text)}), ''))")
+        texts = docs.select(*map(quoted, keys), text_hash, _words(text)).toDF(*aliases, "text_hash", "words")
+        words = texts.select(*aliases, "text_hash", F.explode_outer("words").alias("word"))
+        terms = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(self.common_terms), "term", "left")
+        weighted = terms.withColumn("weight", F.expr(f"if(word = '', 0, coalesce(weight, {self.rare_weight}))"))
+
         # A signed vote is positive if the weights in favour are more than half of all weights.
-        in_favour = (f"sum(`term weight` & shiftright(shiftleft(`term hash`, {63 - bit}), 63))" for bit in range(N_BITS))
-        bits = (f"shiftleft(bigint(2 * {votes} > sum(`term weight`)), {bit})" for bit, votes in enumerate(in_favour))
-        fingerprint = F.expr(f"aggregate(array({', '.join(bits)}), 0L, (bits, bit) -> bits | bit) AS fingerprint")
-        return weighted.groupBy(*map(quoted, keys), "`text hash`").agg(fingerprint).drop("text hash")
+        in_favour = (f"sum(weight & shiftright(shiftleft(term, {63 - bit}), 63))" for bit in range(N_BITS))
+        bits = (f"shiftleft(bigint(2 * {votes} > sum(weight)), {bit})" for bit, votes in enumerate(in_favour))
+        fingerprint = F.expr(f"aggregate(array({', '.join(bits)}), 0L, (bits, bit) -> bits | bit)")
+        return weighted.groupBy(*aliases, "text_hash").agg(fingerprint).drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -100,7 +99,8 @@ def with_near_counts(fingerprints: DataFrame, radius: int = 3, tile_rows: int =
     around = _neighbour_lists(classes, radius, tile_rows).selectExpr(
         "fingerprint", "aggregate(neighbours.n_docs, 0L, (a, b) -> a + b)", "array_min(neighbours.first_id)"
     )
-    totals = classes.union(around).groupBy("fingerprint").agg(F.expr("sum(n_docs) - 1 AS n"), F.min("first_id").alias("id"))
+    within_radius = classes.union(around).groupBy("fingerprint")
+    totals = within_radius.agg(F.expr("sum(n_docs) - 1 AS n"), F.min("first_id").alias("id"))
     rows = fingerprints.selectExpr("doc_id", "fingerprint", "struct(*) AS row")
     found = look_up(rows, Lookup.measured(totals.where("n > 0"), ["fingerprint"]), how="left", spread_by="doc_id")
     row = F.col("row").withField("n_near", F.expr("coalesce(n, 0)"))
@@ -144,6 +144,7 @@ def _neighbour_lists(classes: DataFrame, radius: int, tile_rows: int) -> DataFra
         bit_count({difference}) BETWEEN 1 AND {radius}
         AND ({CELL[0]} = {CELL[1]} OR own.{TILE} != other.{TILE})
         AND NOT exists(slice({masks}, 1, table_no), mask -> {difference} & mask = 0)"""
-    lists = f"transform(members, own -> struct(own.fingerprint, filter(members, other -> {is_neighbour}) AS neighbours))"
+    neighbours = f"filter(members, other -> {is_neighbour}) AS neighbours"
+    lists = f"transform(members, own -> struct(own.fingerprint, {neighbours}))"
     found = f"inline(filter({lists}, list -> size(list.neighbours) > 0)) AS (fingerprint, neighbours)"
     return cells.where("size(members) > 1").selectExpr(found)
