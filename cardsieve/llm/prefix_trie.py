@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 _NO_TOKEN = -1
+_MOST_KNOWN_ENDINGS = 200_000
 
 
 class PrefixEncoder:
@@ -34,6 +35,7 @@ class PrefixEncoder:
                 lengths[age] = lengths[left] + lengths[right]
         self._usable = {tokens[age]: (age, length) for age, length in lengths.items()}
         self._beginnings = {token[:stop] for token in self._usable for stop in range(len(token) + 1)}
+        self._known_endings: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
 
     def encode(self, words: Sequence[str]) -> list[list[int]]:
         """The ids of each of some distinct, non-empty words. The state of a shared prefix is computed once."""
@@ -42,13 +44,12 @@ class PrefixEncoder:
 
         # By depth along the present path: the last token, where it begins, and the text that may begin the next.
         lasts, begins, tails = [_NO_TOKEN] * (longest + 1), [0] * (longest + 1), [""] * (longest + 1)
-        endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-        stay_apart, path = self._stay_apart, [iter(self._trie(words).items())]
+        endings, stay_apart, path = self._known_endings, self._stay_apart, [iter(self._trie(words).items())]
         while path:
             depth = len(path)
             for symbol, child in path[-1]:
                 text = tails[depth - 1] + symbol
-                tails[depth], candidates = endings.get(text) or endings.setdefault(text, self._endings(text))
+                tails[depth], candidates = endings.get(text) or self._endings(text)
                 for token, length in candidates:
                     if length == depth or stay_apart(lasts[depth - length], token):
                         break
@@ -71,13 +72,16 @@ class PrefixEncoder:
             node[word[-1] + self._word_end] = word_no
         return root
 
-    def _endings(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+    def _endings(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:
         """The longest end of ``text`` that begins a token, and the tokens that end it, longest first, with lengths."""
         ends = [text[start:] for start in range(len(text.removesuffix(self._word_end)))]
         if ends[-1] not in self._usable:
             raise ValueError(f"the vocabulary lacks the symbol {ends[-1]!r}")
         tail = next(end for end in ends if end in self._beginnings)
-        return tail, [self._usable[end] for end in ends if end in self._usable]
+        if len(self._known_endings) >= _MOST_KNOWN_ENDINGS:
+            self._known_endings.clear()
+        self._known_endings[text] = tail, tuple(self._usable[end] for end in ends if end in self._usable)
+        return self._known_endings[text]
 
     def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
         """Whether no merge older than ``before`` crosses the border of two tokens, undoing them youngest first."""
