@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -42,8 +44,16 @@ def slice_bounds(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     slice_nos = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(slice_nos, prepend=-1)).tolist()
+    _release_freed_memory()
     yield from (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Have Arrow's allocator and the C library give back what they hold in reserve. Workers outlive their tasks."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
