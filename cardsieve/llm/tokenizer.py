@@ -5,9 +5,11 @@ Such a tokenizer drops white space and never merges across words, so a text's id
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -34,6 +36,9 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 # Printable ASCII and Latin-1 letters, on which all Unicode versions and regex engines agree.
 _PLAIN = re.compile("[!-~À-ÿ]+")
 
+# Most of those are just a word, and perhaps the punctuation after it.
+_USUAL = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+
 # A worker forgets the words that it has encoded once they are this many, or their ids this large.
 _MOST_REMEMBERED = 400_000
 _MOST_REMEMBERED_BYTES = 16 << 20
@@ -49,6 +54,18 @@ def _byte_alphabet() -> str:
 BYTE_ALPHABET = _byte_alphabet()
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Pause the garbage collector. Encoding makes many small lists but no cycle, and the search takes much time."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
 
@@ -78,8 +95,14 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
-        words = Words.of(texts).refined(self._split)
-        vocabulary = pa.array(words.vocabulary, pa.string())
+        with _without_cycle_search():
+            words = Words.of(texts).refined(self._split)
+            lists = self._ids_of(words.vocabulary)
+        return words.spelled(lists.flatten().to_numpy(), lists.offsets.to_numpy())
+
+    def _ids_of(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of distinct words. Only those that are not remembered are encoded."""
+        vocabulary = pa.array(words, pa.string())
         if len(self._known_words) > _MOST_REMEMBERED or self._known_ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(self._known_words, vocabulary)
@@ -88,13 +111,12 @@ class WordTokenizer:
 
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._known_words) + np.arange(len(new))
-        spellings = [words.vocabulary[no].encode().decode("latin-1").translate(BYTE_ALPHABET) for no in new.tolist()]
+        spellings = [words[no].encode().decode("latin-1").translate(BYTE_ALPHABET) for no in new.tolist()]
         self._known_words, self._known_ids = (
             pa.concat_arrays([self._known_words, vocabulary.take(new)]),
             pa.concat_arrays([self._known_ids, pa.array(self.encode_words(spellings), _ID_LISTS)]),
         )
-        lists = self._known_ids.take(rows)
-        return words.spelled(lists.flatten().to_numpy(), lists.offsets.to_numpy())
+        return self._known_ids.take(rows)
 
     def encode_words(self, words: Sequence[str]) -> list[list[int]]:
         """The ids of each of some distinct words, which are spelled in the byte alphabet."""
@@ -124,8 +146,11 @@ class WordTokenizer:
 
     def _split(self, chunk: str) -> list[str]:
         """The normalised words and the added tokens in a run of characters without ASCII white space."""
-        if _PLAIN.fullmatch(chunk) and not self._added_pattern.search(chunk):
-            return [chunk.lower()] if chunk.isalpha() else _WORD.findall(chunk.lower())
+        if not self._added_pattern.search(chunk):
+            if usual := _USUAL.fullmatch(chunk):
+                return [usual[1].lower(), usual[2]] if usual[2] else [chunk.lower()]
+            if _PLAIN.fullmatch(chunk):
+                return _WORD.findall(chunk.lower())
         words = []
         for part in self._added_pattern.split(chunk):
             if part in self.added_ids:

@@ -14,7 +14,8 @@ from cardsieve.llm.prefix_trie import PrefixEncoder
 from tests.building import plan_of
 from tests.llm.corpus import ODD_ROWS, library_ids, library_tokenizer
 
-FRAGMENTS = ["a", "aa", "ha", "!", "'s", "'", "1", " ", "ß", "×", "Σ", "́", "\x85", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = ["a", "aa", "Hä", "!", ".", "'s", "'", "1", " ", "ß", "×", "Σ", "́", "\x85"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=3), max_size=20).map("".join)
 
 
