@@ -23,6 +23,7 @@ _ENTRY = "blob binary, rule_versions array<bigint>, spans array<struct<rule_vers
 _FINDINGS = "array<struct<kind string, start bigint, end bigint>>"
 _TEXT = "coalesce(string(text), '')"
 _BLOB = f"unhex(sha2({_TEXT}, 256)) AS blob"
+_BLOCK_POINTS = 256
 
 
 @dataclass(frozen=True)
@@ -78,15 +79,15 @@ class SecretLedger:
         if not self.rules or len(set(self.rules)) < len(self.rules):
             raise ValueError("a ledger needs at least one rule, and none twice")
 
-    def scan(self, versions: DataFrame) -> DataFrame:
-        """Bring the ledger up to date with ``versions``, and return each row with its ``findings``.
+    def scan(self, versions: DataFrame, output: str = "findings") -> DataFrame:
+        """Bring the ledger up to date with ``versions``, and return each row with its findings in ``output``.
 
         Findings are structs of ``kind``, ``start`` and ``end`` in code points, end exclusive, ordered by start and
         then as the rules are listed. A clean, empty or null text has an empty list. All rows come back with all their
-        columns, repeated rows and null keys included; a column named ``findings`` is replaced.
+        columns, repeated rows and null keys included; a column with the name of the output is replaced.
         """
         self.update(versions)
-        return self.with_findings(versions)
+        return self.with_findings(versions, output)
 
     def entries(self) -> DataFrame:
         """One row per scan and ``blob``: the ``rule_versions`` applied in that scan, and the ``spans`` they found."""
@@ -112,7 +113,7 @@ class SecretLedger:
             work = one_per_id(texts, "blob").withColumn("rule_versions", wanted)
         self._scanned(work).write.parquet(f"{self.folder}/scan-{uuid.uuid4().hex}")
 
-    def with_findings(self, versions: DataFrame) -> DataFrame:
+    def with_findings(self, versions: DataFrame, output: str = "findings") -> DataFrame:
         """Join what the ledger holds for the present rules to every version, without scanning anything."""
         spans = self.entries().selectExpr("blob", "inline(spans)")
         current = spans.withColumn("rule_no", F.array_position(self._rule_versions(), F.col("rule_version")))
@@ -126,7 +127,7 @@ class SecretLedger:
         place = F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in others)).alias("place")
         rows = versions.select(F.expr(_BLOB), place, F.struct("*").alias("row"))
         joined = look_up(rows, Lookup.measured(by_blob, ["blob"]), how="left", spread_by="place")
-        row = F.col("row").withField("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
+        row = F.col("row").withField(quoted(output), F.coalesce("findings", F.array().cast(_FINDINGS)))
         return joined.select(row.alias("row")).select("row.*")
 
     def _rule_versions(self) -> Column:
@@ -164,15 +165,25 @@ def _matches(rule: Rule) -> Column:
 
 
 def redacted(text: Column, findings: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with each finding replaced by ``mask``, once for findings that overlap. A null text stays null."""
+    """The text with each finding replaced by ``mask``, once for findings that overlap. A null text stays null.
 
-    def hide(done: Column, span: Column) -> Column:
-        clear = F.substring(text, (done.position + 1).cast("int"), (span.start - done.position).cast("int"))
-        shown = F.when(span.start < done.position, done.text).otherwise(F.concat(done.text, clear, F.lit(mask)))
-        return F.struct(F.greatest(done.position, span.end).alias("position"), shown.alias("text"))
-
-    def with_rest(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, (done.position + 1).cast("int")))
-
-    nothing = F.struct(F.lit(0), F.lit("")).cast("struct<position bigint, text string>")
-    return F.aggregate(findings, nothing, hide, with_rest)
+    With starts and ends sorted apart, clear text lies between an end and the next start, unless that start is earlier.
+    Spark finds a code point by counting from the front, so gaps are cut from short blocks rather than from the whole
+    text, which keeps the work linear however many findings there are.
+    """
+    gap_starts = F.array_prepend(F.sort_array(findings["end"]), 0).alias("start")
+    gap_ends = F.array_append(F.sort_array(findings["start"]), F.length(text)).alias("end")
+    gaps = F.filter(F.arrays_zip(gap_starts, gap_ends), lambda gap: gap.start <= gap.end)
+
+    def clear_text(blocks: Column, gap: Column) -> Column:
+        first, last = (F.floor(position / _BLOCK_POINTS).cast("int") for position in (gap.start, gap.end))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, (gap.start % _BLOCK_POINTS + 1).cast("int"), (gap.end - gap.start).cast("int"))
+
+    def masked(blocks: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda gap: clear_text(blocks, gap)), mask)
+
+    # As the argument of a lambda, the blocks are made once per text instead of once per gap.
+    all_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_POINTS}}}"), 0)
+    has_secrets = text.isNotNull() & (F.size(findings) > 0)
+    return F.when(has_secrets, F.transform(F.array(all_blocks), masked)[0]).otherwise(text)

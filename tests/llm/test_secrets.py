@@ -96,3 +96,27 @@ def test_the_job_lists_and_digests_the_findings_of_the_given_documents(spark, me
 
 def test_an_empty_table_gives_no_rows(spark, no_docs, tmp_path):
     assert SecretLedger(spark, str(tmp_path)).scan(no_docs).collect() == []
+
+
+def test_any_spans_are_masked_as_one_pass_from_the_left_would(spark):
+    random, rows, expected = Random(0), [], []
+    for length in (1, 255, 256, 257, 512, 1500) * 20:
+        text = "".join(random.choices("ab \n\ré東😀", k=length))
+        starts = sorted(random.choices(range(length), k=random.randint(0, 12)))
+        spans = [(start, min(length, start + random.choice((1, 2, 30, 300)))) for start in starts]
+        shown, position = "", 0
+        for start, end in spans:
+            shown += "" if start < position else text[position:start] + "#"
+            position = max(position, end)
+        rows.append((text, spans))
+        expected.append((shown + text[position:],))
+    texts = spark.createDataFrame(rows, "text string, findings array<struct<start bigint, end bigint>>")
+    assert texts.select(redacted(texts.text, texts.findings, "#")).collect() == expected
+
+
+def test_a_long_list_of_secrets_is_masked_whole(spark, tmp_path):
+    # Made-up checksums, as many as a large lock file holds.
+    lines = [f"é{no} {no:032x}" for no in range(30_000)]
+    scanned = SecretLedger(spark, str(tmp_path)).scan(documents(spark, [(1, "\n".join(lines))]), output="spans")
+    masked, clashing = scanned.select(redacted(scanned.text, scanned.spans, "#"), "findings").first()
+    assert masked.split("\n") == [f"é{no} #" for no in range(30_000)] and clashing == "x"
