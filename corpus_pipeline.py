@@ -7,6 +7,8 @@ An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and count ``n_chars`` again. All rows stay, and those without a secret stay as they are."""
-    ledger = SecretLedger(spark, new_folder(spark, "secrets"))
-    scanned = ledger.scan(docs.selectExpr("doc_id", "text", "struct(*) AS row"))
-    text = redacted(F.col("row.text"), F.col("findings"))
-    masked = F.col("row").withField("text", text)
+    findings = f"findings_{uuid.uuid4().hex}"
+    scanned = SecretLedger(spark, new_folder(spark, "secrets")).scan(docs, output=findings)
+    masked = scanned.withColumn("text", redacted(F.col("text"), F.col(findings)))
     if "n_chars" in docs.columns:
-        masked = masked.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return scanned.select(F.when(F.size("findings") > 0, masked).otherwise(F.col("row")).alias("row")).select("row.*")
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", F.when(F.size(findings) > 0, n_chars).otherwise(F.col("n_chars")))
+    return masked.drop(findings)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
