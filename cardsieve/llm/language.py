@@ -47,9 +47,8 @@ class LanguageProfiles:
         """
         labelled = docs.select(docs[language].cast("string").alias("lang"), F.col("text").cast("string")).dropna()
         counts = labelled.mapInArrow(_counts_by_language, "lang string, gram bigint, n bigint")
-        rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, gram)")
-        ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
-        table = ranked.where(F.col("rank") <= profile_size).limit(_MOST_LANGUAGES * profile_size + 1).toArrow()
+        ranked = most_frequent(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), profile_size)
+        table = ranked.limit(_MOST_LANGUAGES * profile_size + 1).toArrow()
         languages, columns = np.unique(table["lang"].to_numpy(), return_inverse=True)
         if len(languages) > _MOST_LANGUAGES:
             raise ValueError(f"the column {language} names more than {_MOST_LANGUAGES} languages")
@@ -89,6 +88,18 @@ class LanguageProfiles:
         return self.languages[distances.argmin()], scores[-1], scores[-1] - scores[-2]
 
 
+def most_frequent(counts: DataFrame, n_best: int, n_salts: int = 256) -> DataFrame:
+    """The ``n_best`` rows of each ``lang`` by their count ``n`` and then by ``gram``, with their ``rank`` from 1.
+
+    A large script has billions of n-grams. They first compete in ``n_salts`` parts, so that the task that ranks a
+    language gets only the winners of those.
+    """
+    for part in (f"lang, pmod(xxhash64(gram), {n_salts})", "lang"):
+        rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY n DESC, gram)")
+        counts = counts.withColumn("rank", rank).where(F.col("rank") <= n_best)
+    return counts
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points of all texts, with a border before and after each; the offsets of those; and which have a letter.
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from cardsieve.llm import jobs, language
-from cardsieve.llm.language import LanguageProfiles
+from cardsieve.llm.language import LanguageProfiles, most_frequent
 from tests.llm.corpus import ODD_ROWS, prose
 
 # Two made-up languages.
@@ -67,3 +67,11 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     found = jobs.document_languages(spark, medium_dir).join(jobs.read(spark, medium_dir, "documents"), "doc_id")
     n_rows, accuracy = found.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert n_rows > 200 and accuracy > 0.99
+
+
+def test_ranking_in_parts_gives_the_ranks_of_one_sort(spark):
+    counts = spark.range(3000).selectExpr("if(id % 10 = 0, 'rare', 'usual') AS lang", "id AS gram", "id * id % 37 AS n")
+    ordered = sorted(counts.collect(), key=lambda row: (-row.n, row.gram))
+    best = ([row for row in ordered if row.lang == lang][:20] for lang in ("rare", "usual"))
+    expected = [(*row, rank) for rows in best for rank, row in enumerate(rows, 1)]
+    assert most_frequent(counts, 20, n_salts=4).orderBy("lang", "rank").collect() == expected
