@@ -52,7 +52,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     )
     clusters = connected_components(spanning_links(in_buckets, partial(_by_estimate, threshold), tile_rows))
     candidates = clusters.toDF("doc_id", "group").join(shared.select("doc_id", "centrality"), "doc_id")
-    verified = spanning_links(_with_full_sets(candidates, texts, shingle_words), partial(_by_overlap, share), tile_rows)
+    full_sets = _with_full_sets(_candidate_texts(candidates, texts, sketches), shingle_words)
+    verified = spanning_links(full_sets, partial(_by_overlap, share), tile_rows)
 
     copied = Lookup.measured(sets.where("is_copied").selectExpr("digest", "doc_id AS first_id"), ["digest"])
     copies = look_up(sketches.select("doc_id", "digest"), copied, spread_by="doc_id").select("doc_id", "first_id")
@@ -67,8 +68,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
 
-    Of the rows that share a kept id, only the greatest in column order stays. Texts are not shuffled if the ids to
-    drop are few enough to broadcast.
+    Of the rows that share a kept id, only that with the longest text stays; of equals, the last when the whole rows are
+    compared as text. Texts are not shuffled if the ids to drop are few enough to broadcast.
     """
     verdicts = near_duplicates(docs, threshold, shingle_words).groupBy("doc_id", "kept").count()
     exceptions = Lookup.measured(verdicts.where("NOT kept OR count > 1").drop("count"), ["doc_id"])
@@ -77,7 +78,8 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_wor
     if exceptions.table.where("kept").isEmpty():
         return ordinary.select("row.*")
     repeated = rows.join(exceptions.hinted().where("kept"), "doc_id", "left_semi")
-    return ordinary.union(repeated.groupBy("doc_id").agg(F.max("row"))).select("row.*")
+    fullest = F.expr("max_by(row, struct(length(row.text), string(row)))")
+    return ordinary.union(repeated.groupBy("doc_id").agg(fullest)).select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -143,13 +145,23 @@ def _shared_buckets(sets: DataFrame, share: Fraction) -> DataFrame:
     return members.groupBy("doc_id").agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
 
 
-def _with_full_sets(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _candidate_texts(candidates: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The candidates with their texts, each once: the repeats of a row share an id, and would all fall in one tile.
+
+    Dropping repeats shuffles the texts, so the ``sketches`` are asked first whether there are any.
+    """
+    wanted = Lookup.measured(candidates, ["doc_id"]).hinted()
+    chosen = texts.join(wanted, "doc_id").where(F.col("text").rlike(r"\S"))
+    repeats = sketches.join(wanted, "doc_id", "left_semi").groupBy("doc_id").count().where("count > 1")
+    return chosen if repeats.isEmpty() else chosen.distinct()
+
+
+def _with_full_sets(chosen: DataFrame, shingle_words: int) -> DataFrame:
     """Shingle the candidates' texts again, which is cheaper than having stored the sets of all documents."""
 
     def full_set(slice_texts: pa.Array) -> pa.Array:
         return pa.array([hashes.tobytes() for hashes in shingle_sets(slice_texts, shingle_words)])
 
-    chosen = texts.join(Lookup.measured(candidates, ["doc_id"]).hinted(), "doc_id").where(F.col("text").rlike(r"\S"))
     sets = chosen.select("group", "doc_id", "centrality", text_udf(full_set, "binary")("text").alias("payload"))
     return sets.withColumn("n_shingles", F.expr("length(payload) DIV 8"))
 

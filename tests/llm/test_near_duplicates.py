@@ -8,6 +8,7 @@ import pytest
 
 from cardsieve.llm import hyperminhash, jobs
 from cardsieve.llm.near_duplicates import near_duplicates, without_near_duplicates
+from cardsieve.llm.spanning import spanning_links
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, prose, reworded
 
 
@@ -64,6 +65,24 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert sorted(row.doc_id for row in kept.collect()) == [-7, 1, 2, 3, 4, 6, 9, 2**62]
 
 
+def test_the_longest_text_of_an_id_stays_beside_columns_that_have_no_order(spark):
+    docs = documents(spark, [(1, "z"), (1, "a longer text"), (1, None)]).selectExpr("*", "map('of', text) AS facts")
+    assert without_near_duplicates(docs).select("doc_id", "facts").collect() == [(1, {"of": "a longer text"})]
+
+
+def test_a_much_repeated_row_is_verified_once(spark, monkeypatch):
+    text, n_members = prose("repeated", 200), []
+    rows = [(1, reworded(text, 100)), *[(2, text)] * 300]
+
+    def counting(members, *options):
+        n_members.append(members.count())
+        return spanning_links(members, *options)
+
+    monkeypatch.setattr("cardsieve.llm.near_duplicates.spanning_links", counting)
+    assert Counter(row.component_id for row in near_duplicates(documents(spark, rows)).collect()) == {1: 301}
+    assert n_members == [2, 2]
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert near_duplicates(no_docs).collect() == []
 
