@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 
 _NO_TOKEN = -1
 _MOST_KNOWN_ENDINGS = 200_000
@@ -44,32 +45,40 @@ class PrefixEncoder:
 
         # By depth along the present path: the last token, where it begins, and the text that may begin the next.
         lasts, begins, tails = [_NO_TOKEN] * (longest + 1), [0] * (longest + 1), [""] * (longest + 1)
-        endings, stay_apart, path = self._known_endings, self._stay_apart, [iter(self._trie(words).items())]
-        while path:
-            depth = len(path)
-            for symbol, child in path[-1]:
-                text = tails[depth - 1] + symbol
+        endings, stay_apart = self._known_endings, self._stay_apart
+        waiting = [(0, edge) for edge in self._trie(words).values()]
+        while waiting:
+            depth, (label, child) = waiting.pop()
+            for symbol in label:
+                text = tails[depth] + symbol
+                depth += 1
                 tails[depth], candidates = endings.get(text) or self._endings(text)
                 for token, length in candidates:
                     if length == depth or stay_apart(lasts[depth - length], token):
                         break
                 lasts[depth], begins[depth] = token, depth - length
-                if isinstance(child, dict):
-                    path.append(iter(child.items()))
-                    break
-                encodings[child] = self._read_back(lasts, begins, depth)
+            if isinstance(child, dict):
+                waiting += [(depth, edge) for edge in child.values()]
             else:
-                path.pop()
+                encodings[child] = self._read_back(lasts, begins, depth)
         return encodings
 
     def _trie(self, words: Sequence[str]) -> dict:
-        """Nested dictionaries by symbol. A word's last symbol carries the word end, and leads to the word's number."""
+        """A node maps the first symbol of each edge to the edge's symbols and its child.
+
+        Nodes exist only where words part or end, so a word of any length adds at most two. A word's last symbol
+        carries the word end, and leads to the word's number.
+        """
         root: dict = {}
         for word_no, word in enumerate(words):
-            node = root
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[word[-1] + self._word_end] = word_no
+            node, rest, last = root, word[:-1], word[-1] + self._word_end
+            while rest:
+                label, child = node.get(rest[0]) or node.setdefault(rest[0], (rest, {}))
+                if not rest.startswith(label):
+                    n_shared = len(commonprefix((rest, label)))
+                    label, child = node[rest[0]] = label[:n_shared], {label[n_shared]: (label[n_shared:], child)}
+                node, rest = child, rest[len(label) :]
+            node[last] = (last,), word_no
         return root
 
     def _endings(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:

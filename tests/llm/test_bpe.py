@@ -47,6 +47,14 @@ def test_all_short_words_under_random_merges_even_those_that_never_apply(seed):
     assert PrefixEncoder(vocabulary, merges, "</w>").encode(words) == expected
 
 
+def test_words_that_part_anywhere_are_encoded_in_any_order(trie_tokenizer, tokenizer_file):
+    random = Random(0)
+    stem = "".join(random.choices("aehnt", k=300))
+    words = sorted({stem[: random.randint(1, 300)] + random.choice(("", "s", "ing")) for _ in range(200)})
+    for order in (words, words[::-1], random.sample(words, len(words))):
+        assert trie_tokenizer.encode_words(order) == [library_ids(tokenizer_file, word) for word in order]
+
+
 def test_a_very_long_word_and_a_full_memory_change_nothing(trie_tokenizer, tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokenizer, "_MOST_REMEMBERED", 0)
     for text in ("a" * 50_001, "<|startoftext|>" + "".join(Random(0).choices("aehnt", k=50_000))):
