@@ -21,7 +21,7 @@ from cardsieve.sources.splits import read_payments
 from tests import brute_force
 from tests.awkward_tables import write_rows
 from tests.brute_force import by_id
-from tests.building import QUICK_SETTINGS, QUICK_TRAINING
+from tests.building import QUICK_SETTINGS, QUICK_TRAINING, plan_of
 
 
 def test_the_default_model_finds_frauds_and_gets_the_best_weights(spark, medium_dir, tmp_path):
@@ -158,3 +158,12 @@ def test_the_command_line_trains_on_any_table_with_the_callers_label(spark, tmp_
     cli.main(["train-table", str(tmp_path / "rows"), "--work", str(tmp_path), *options])
     encoder = Ensemble.load(spark, tmp_path / "model").preprocessor.encoder
     assert encoder.names == ("x", "kind_freq") and encoder.levels.missing_level == "none"
+
+
+def test_the_labels_of_all_payments_are_never_broadcast(spark, awkward_dir, monkeypatch, capsys):
+    def stop_with_plan(rows, *_):
+        raise InterruptedError(plan_of(rows, capsys))
+
+    monkeypatch.setattr(training, "train_table", stop_with_plan)
+    with pytest.raises(InterruptedError, match="SortMergeJoin"):
+        training.train_score_custom_table(spark, awkward_dir)
