@@ -37,7 +37,8 @@ _SUMMARY = StructType().add("part_no", LongType()).add("summary", BinaryType())
 _WAVES_PER_JOB = 16
 
 # Jobs over shards fix their own partitions, so planning them again after every stage would only cost time.
-_SHARD_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+# A row holds a whole shard, so a worker gets one at a time, however many its task reads.
+_SHARD_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -198,7 +199,7 @@ class Deal:
         def pack(batches):
             if batches := list(batches):
                 table, shard_no = pa.Table.from_batches(batches), TaskContext.get().partitionId()
-                matrix, flags = to_matrix(table["vector"]).astype(dtype), table["held_out"].to_numpy()
+                matrix, flags = to_matrix(table["vector"]).astype(dtype, copy=False), table["held_out"].to_numpy()
                 blocks = ([pickle.dumps(part, protocol=5)] for part in (matrix[~flags], matrix[flags]))
                 yield pa.record_batch([[shard_no], *blocks], ["shard_no", "fit", "held_out"])
 

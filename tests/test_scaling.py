@@ -55,6 +55,14 @@ def test_shards_do_not_depend_on_the_input_partitions_and_a_wave_reads_only_its_
     assert shards.n_waves == 10 and shards.total(weighted_by_place, wave_no=2)[0] == [8, 9, 10, 11]
 
 
+def test_a_worker_holds_one_shard_at_a_time(spark):
+    def first_row_of_each(batches):
+        return (batch.slice(0, 1) for batch in batches)
+
+    blocks = Deal.of(vector_table(spark, blobs_with_outliers(400)), shard_rows=25).packed("vector").blocks
+    assert blocks.mapInArrow(first_row_of_each, blocks.schema).count() == 16
+
+
 @pytest.mark.parametrize("scaling", ["standard", "minmax"])
 def test_chosen_columns_are_reduced_as_by_a_singular_value_decomposition(spark, awkward_dir, scaling):
     columns = [f"v{no}" for no in range(1, 37)]
