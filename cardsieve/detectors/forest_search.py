@@ -31,10 +31,10 @@ def search_forests(
     """
     configs = [ForestConfig(max(tree_counts), size, share) for size, share in product(sample_sizes, feature_shares)]
     forests = grow_forests(rows, vector, configs)
-    walks, counts = [ForestWalk(forest.trees) for forest in forests], np.array(tree_counts)
+    walks = [ForestWalk(forest.trees) for forest in forests]
 
     def on_tile(tile):
-        return np.vstack([-walk.path_lengths(tile).cumsum(axis=0)[counts - 1] for walk in walks]).T
+        return np.vstack([-walk.path_sums(tile, tree_counts) for walk in walks]).T
 
     def negated_path_sums(matrix):
         return by_tiles(on_tile, matrix, TILE_ROWS)

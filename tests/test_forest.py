@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
@@ -93,3 +95,17 @@ def test_parameter_search_scores_a_setting_as_a_fit_of_its_own_would(spark, medi
     assert trials.query("n_trees == 5 and sample_size == 64 and feature_share == 0.3").hits.tolist() == [expected]
     assert trials.rank_no.tolist() == list(range(1, 9)) and trials.hits.is_monotonic_decreasing
     assert dict(brute_force.table(tmp_path, "model_config").values)["n_trees"] == str(trials.n_trees[0])
+
+
+def test_paths_are_summed_for_several_forest_sizes_without_a_length_per_row_and_tree():
+    random = np.random.default_rng(0)
+    rows = random.normal(size=(1024, 3))
+    trees = [grow_tree(random.permutation(rows)[:4], 1.0, random) for _ in range(600)]
+    walk, counts = ForestWalk(trees), np.array([100, 1, 64, 600])
+    tracemalloc.start()
+    walk.mean_path(rows)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak_bytes < 8 * len(trees) * len(rows)
+    tree_by_tree = np.cumsum([ForestWalk([tree]).mean_path(rows) for tree in trees], axis=0)
+    assert_array_equal(walk.path_sums(rows, counts), tree_by_tree[counts - 1])
