@@ -18,6 +18,10 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
+
+# Such a number is too short to overflow, so its type is known without parsing it.
+_SHORT_DECIMAL = r"\A-?[0-9]{1,18}+\.[0-9]*+\z"
 
 
 def split_fields(line: str) -> str:
@@ -46,15 +50,17 @@ def typed(field: str, data_type: str) -> str:
     raise ValueError(f"a CSV column is bigint, double or string, not {data_type}")
 
 
-def inferred_type(field: str) -> str:
+def inferred_type(field: str, with_infinities: bool = False) -> str:
     """Aggregate: the narrowest type that holds the field in all rows.
 
-    An integer column with gaps is ``double``, as is a column without values, so that a median can fill it.
+    An integer column with gaps is ``double``, as is a column without values, so that a median can fill it. An infinity
+    is text, unless ``with_infinities`` makes it a ``double``.
     """
+    is_infinity = f"{field} RLIKE r'{INFINITY}'" if with_infinities else "false"
     width = f"""CASE
-        WHEN {field} IS NULL THEN 1
+        WHEN {field} IS NULL OR {field} RLIKE r'{_SHORT_DECIMAL}' THEN 1
         WHEN {typed(field, "bigint")} IS NOT NULL THEN 0
-        WHEN {typed(field, "double")} IS NOT NULL THEN 1
+        WHEN {typed(field, "double")} IS NOT NULL OR {is_infinity} THEN 1
         ELSE 2
     END"""
     return f"array('bigint', 'double', 'string')[max({width})]"

@@ -18,7 +18,6 @@ from cardsieve.sources.workspace import exists, stage
 # Inner quotes are doubled, a backslash means nothing, and text keeps its spaces.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
-_INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
 
 # A separator that no file uses, with which the reader hands over whole lines but still checks and skips the headers.
 _WHOLE_LINE = "\x1c\x1d\x1e\x1f"
@@ -47,7 +46,7 @@ def _exactly_typed(name: str, kind: str) -> str:
     field = quoted(name)
     if kind == "string":
         return field
-    infinity = f"if({field} RLIKE r'{_INFINITY}', double({field}), NULL)" if kind == "double" else "NULL"
+    infinity = f"if({field} RLIKE r'{csv_fields.INFINITY}', double({field}), NULL)" if kind == "double" else "NULL"
     refusal = f"if({field} IS NULL, NULL, raise_error({literal(f'not a {kind} in {name}: ')} || {field}))"
     return f"coalesce({csv_fields.typed(field, kind)}, {infinity}, {refusal}) AS {field}"
 
@@ -62,13 +61,15 @@ def read_csv(
     fields, at the price that each file is read by one task.
     """
     fields = _read_fields(spark, path, multi_line)
-    if types is None:
-        values = fields.selectExpr(f"posexplode_outer({array_of(map(quoted, fields.columns))}) AS (column_no, field)")
-        # An infinity asks for the same type as any other number that is not an integer.
-        numbers = values.withColumn("field", F.regexp_replace("field", _INFINITY, "0.5"))
-        inferred = dict(numbers.groupBy("column_no").agg(F.expr(csv_fields.inferred_type("field"))).collect())
-        types = {name: inferred.get(no, csv_fields.TYPE_WITHOUT_VALUES) for no, name in enumerate(fields.columns)}
-    return require_columns(fields, types, path).selectExpr(*(_exactly_typed(*column) for column in types.items()))
+    if types is not None:
+        return require_columns(fields, types, path).selectExpr(*(_exactly_typed(*column) for column in types.items()))
+    names = list(map(quoted, fields.columns))
+    values = fields.selectExpr(f"posexplode_outer({array_of(names)}) AS (column_no, field)")
+    narrowest = F.expr(csv_fields.inferred_type("field", with_infinities=True))
+    inferred = dict(values.groupBy("column_no").agg(narrowest).collect())
+    # Inference has tested every value against its column's type, so none is tested again.
+    kinds = (inferred.get(column_no, csv_fields.TYPE_WITHOUT_VALUES) for column_no in range(len(names)))
+    return fields.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(names, kinds)))
 
 
 def read_scored_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
