@@ -23,7 +23,7 @@ from cardsieve.session import concurrently
 from cardsieve.sources.schemas import COLUMN_FAMILIES, ID, LABEL
 from cardsieve.sources.splits import Split, read_payments, read_raw_table, read_split
 from cardsieve.sources.tables import local_table, write_table
-from cardsieve.sources.workspace import new_folder
+from cardsieve.sources.workspace import new_folder, stage
 
 # Reports round the sine and cosine of the hour, so that noon shows as 0 and not as 1.2e-16.
 _SHOWN_DECIMALS = 9
@@ -115,9 +115,10 @@ def pca_fit(
 
 def pca_projection(spark: SparkSession, data_dir: str, n_components: int = TrainingConfig.n_components) -> DataFrame:
     """Every training payment on the leading principal axes, and how much of it they leave unexplained."""
-    train = read_split(spark, data_dir, "train")
-    preprocessor = Preprocessor.from_moments(*_training_moments(train), n_components)
-    features = preprocessor.transform(train.joined(spread_out=True))
+    # Stored, the joined rows take a fraction of the disk that shuffling them a second time would.
+    rows = stage(read_payments(spark, data_dir, "train"))
+    preprocessor = Preprocessor.fit(rows, FeatureEncoder.fit(rows), n_components)
+    features = preprocessor.transform(rows)
     return features.select(ID, preprocessor.projection().alias("projection")).select(ID, "projection.*")
 
 

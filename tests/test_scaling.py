@@ -8,7 +8,7 @@ from cardsieve.operators.folding import Deal, fold
 from cardsieve.plans import preparation, preparation_sql
 from tests import brute_force
 from tests.brute_force import by_id
-from tests.building import blobs_with_outliers, vector_table
+from tests.building import blobs_with_outliers, plan_of, vector_table
 from tests.comparing import run_sql
 
 
@@ -134,3 +134,8 @@ def test_written_matrices_are_scaled_and_follow_from_the_saved_preprocessors(spa
     assert_allclose(expected_components.mean(axis=0), 0, atol=1e-10)
     assert_allclose(expected_minmax.min(axis=0), 0, atol=1e-12)
     assert set(expected_minmax.max(axis=0).round(12)) == {0, 1}
+
+
+def test_the_projection_reads_the_rows_that_were_joined_for_its_fit(spark, awkward_dir, capsys):
+    plan = plan_of(preparation.pca_projection(spark, awkward_dir), capsys)
+    assert "Join" not in plan and "Exchange" not in plan
