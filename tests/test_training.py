@@ -167,3 +167,21 @@ def test_the_labels_of_all_payments_are_never_broadcast(spark, awkward_dir, monk
     monkeypatch.setattr(training, "train_table", stop_with_plan)
     with pytest.raises(InterruptedError, match="SortMergeJoin"):
         training.train_score_custom_table(spark, awkward_dir)
+
+
+def test_training_rows_are_scored_only_once_before_the_save(spark, awkward_dir, tmp_path, monkeypatch):
+    sizes, score = [], Ensemble.score
+    monkeypatch.setattr(Ensemble, "score", lambda model, rows: sizes.append(rows.count()) or score(model, rows))
+    scores = by_id(training.train_reload_score(spark, awkward_dir, tmp_path, QUICK_TRAINING))
+    assert sorted(sizes) == [120, 120, 400]
+    assert_array_equal(scores.ensemble_score, scores.score_before_save)
+
+
+def test_training_rows_that_share_an_id_keep_their_own_score_before_the_save(spark, awkward_dir, tmp_path):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
+    payments = brute_force.table(awkward_dir, "train_transaction").to_dict("records")
+    payments.append(payments[0] | {"transaction_amt": 1e5})
+    write_rows(data_dir / "train_transaction.parquet", payments, SCHEMAS["train_transaction"])
+    scores = by_id(training.train_reload_score(spark, data_dir, tmp_path, QUICK_TRAINING))
+    assert scores.split_name.value_counts().to_dict() == {"train": 401, "test": 120}
+    assert_array_equal(scores.ensemble_score, scores.score_before_save)
