@@ -144,9 +144,18 @@ class Preprocessor:
         """The principal components of the standardised features: the input of the forest and the mixture."""
         return matrix_udf(self.scaling.components, "array<double>")(FEATURES)
 
-    def minmax_features(self) -> Column:
-        """The features with their training range moved to 0 to 1, unclipped: the input of the autoencoder."""
-        return matrix_udf(self.scaling.minmax, "array<double>")(FEATURES)
+    def minmax_features(self, in_python: bool = True) -> Column:
+        """The features with their training range moved to 0 to 1, unclipped: the input of the autoencoder.
+
+        Python suits vectors that go on to a detector there. Spark expressions give the same bits without the trip.
+        """
+        if in_python:
+            return matrix_udf(self.scaling.minmax, "array<double>")(FEATURES)
+        scaled = (
+            f"(({FEATURES}[{place}] - {literal(mean)}) / {literal(std)} - {literal(low)}) / {literal(high - low)}"
+            for place, (mean, std, low, high, _) in enumerate(zip(*self.scaling))
+        )
+        return F.expr(array_of(scaled))
 
     def projection(self) -> Column:
         """A struct of the ``components``, their ``squared_norm``, and the ``residual`` that they leave unexplained."""

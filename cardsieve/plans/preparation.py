@@ -159,7 +159,8 @@ def prepare_training_features(
     preprocessor = Preprocessor.fit(cleaned, encoder, config.n_components)
     features = preprocessor.transform(cleaned)
     components = features.select(ID, config.label, preprocessor.components().alias("components"))
-    minmax_features = features.select(ID, config.label, preprocessor.minmax_features().alias("minmax_features"))
+    scaled = preprocessor.minmax_features(in_python=False)
+    minmax_features = features.select(ID, config.label, scaled.alias("minmax_features"))
     concurrently(
         spark,
         lambda: preprocessor.save(spark, f"{work_dir}/preprocessors"),

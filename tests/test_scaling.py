@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from cardsieve import cli
+from cardsieve.features.preprocessor import Preprocessor
 from cardsieve.features.scaling import Scaler
 from cardsieve.operators.folding import Deal, fold
 from cardsieve.plans import preparation, preparation_sql
@@ -139,3 +140,21 @@ def test_written_matrices_are_scaled_and_follow_from_the_saved_preprocessors(spa
 def test_the_projection_reads_the_rows_that_were_joined_for_its_fit(spark, awkward_dir, capsys):
     plan = plan_of(preparation.pca_projection(spark, awkward_dir), capsys)
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_the_minmax_matrix_is_built_without_python_to_the_same_bits(spark, awkward_dir, tmp_path, monkeypatch, capsys):
+    plans, write_table = {}, preparation.write_table
+
+    def noting_write(rows, folder, name):
+        plans[name] = rows
+        return write_table(rows, folder, name)
+
+    monkeypatch.setattr(preparation, "write_table", noting_write)
+    preparation.prepare_training_features(spark, awkward_dir, str(tmp_path))
+    assert "ArrowEvalPython" not in plan_of(plans["minmax_matrix"], capsys)
+
+    preprocessor = Preprocessor.load(spark, tmp_path / "preprocessors")
+    features = preprocessor.transform(spark.read.parquet(str(tmp_path / "cleaned_train.parquet")))
+    expected = by_id(features.select("transaction_id", preprocessor.minmax_features().alias("scaled")))
+    written = brute_force.table(tmp_path, "minmax_matrix").sort_values("transaction_id")
+    assert_array_equal(np.stack(written.minmax_features), np.stack(expected.scaled))
