@@ -18,11 +18,11 @@ from cardsieve.functions.calendar import TIME_FEATURES, payment_time, with_time_
 from cardsieve.operators.cleaning import MedianImputer, widen_integers
 from cardsieve.operators.joins import one_per_id, with_group_summary
 from cardsieve.operators.reshape import pack_families
-from cardsieve.plans.etl import build_cleaned
+from cardsieve.plans.etl import build_cleaned, read_cleaned
 from cardsieve.session import concurrently
 from cardsieve.sources.schemas import COLUMN_FAMILIES, ID, LABEL
 from cardsieve.sources.splits import Split, read_payments, read_raw_table, read_split
-from cardsieve.sources.tables import local_table, write_table
+from cardsieve.sources.tables import for_matrices, local_table, write_table
 from cardsieve.sources.workspace import new_folder, stage
 
 # Reports round the sine and cosine of the hour, so that noon shows as 0 and not as 1.2e-16.
@@ -156,9 +156,11 @@ def prepare_training_features(
     work_dir = work_dir or new_folder(spark, "features")
     cleaned, imputer = build_cleaned(spark, data_dir, work_dir, "train", config)
     encoder = FeatureEncoder.fit(cleaned.drop(config.label), config.rare_share, imputer, config.missing_level)
-    preprocessor = Preprocessor.fit(cleaned, encoder, config.n_components)
-    features = preprocessor.transform(cleaned)
-    components = features.select(ID, config.label, preprocessor.components().alias("components"))
+    # The returned rows stay out of this session, so that its file format does not reach the caller's own writes.
+    rows = read_cleaned(for_matrices(cleaned.sparkSession), work_dir, "train")
+    preprocessor = Preprocessor.fit(rows, encoder, config.n_components)
+    features = preprocessor.transform(rows)
+    components = features.select(ID, config.label, preprocessor.components(contains_null=False).alias("components"))
     scaled = preprocessor.minmax_features(in_python=False)
     minmax_features = features.select(ID, config.label, scaled.alias("minmax_features"))
     concurrently(

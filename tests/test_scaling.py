@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -158,3 +159,31 @@ def test_the_minmax_matrix_is_built_without_python_to_the_same_bits(spark, awkwa
     expected = by_id(features.select("transaction_id", preprocessor.minmax_features().alias("scaled")))
     written = brute_force.table(tmp_path, "minmax_matrix").sort_values("transaction_id")
     assert_array_equal(np.stack(written.minmax_features), np.stack(expected.scaled))
+
+
+def test_prepared_tables_are_stored_with_little_work_per_number_and_the_callers_as_usual(spark, small_dir, tmp_path):
+    def stored_columns(name):
+        footer = pq.read_metadata(max((tmp_path / f"{name}.parquet").glob("*.parquet")))
+        return {
+            column.path.split(".")[0]: (column, footer.row_group(0).column(place))
+            for place, column in enumerate(footer.schema)
+        }
+
+    result = preparation.prepare_training_features(spark, small_dir, str(tmp_path))
+    numbers = {"interim_train": "c1", "cleaned_train": "c1"}
+    lists = {"component_matrix": "components", "minmax_matrix": "minmax_features"}
+    for table, name in (numbers | lists).items():
+        columns = stored_columns(table)
+        column, pages = columns[name]
+        assert not pages.has_dictionary_page and not pages.is_stats_set and pages.compression == "ZSTD"
+        assert column.path == (f"{name}.array" if table in lists else name)
+        assert columns["transaction_id"][1].statistics.has_min_max
+    assert stored_columns("cleaned_train")["card4"][1].has_dictionary_page
+
+    for table, name in lists.items():
+        read_by_spark = by_id(spark.read.parquet(str(tmp_path / f"{table}.parquet")))
+        assert_array_equal(np.stack(read_by_spark[name]), np.stack(brute_force.table(tmp_path, table)[name]))
+
+    result.write.parquet(str(tmp_path / "result.parquet"))
+    column, pages = stored_columns("result")["c_values"]
+    assert column.path == "c_values.list.element" and pages.has_dictionary_page and pages.is_stats_set
